@@ -21,7 +21,8 @@ def day_name(c) -> Column:
     """Full English day name, built from the weekday index so it never
     depends on the JVM locale."""
     names = F.array(*[F.lit(n) for n in DAY_NAMES])
-    return F.element_at(names, weekday_index(c) + 1)
+    idx = weekday_index(c)
+    return F.when(idx.isNotNull(), F.element_at(names, idx + 1))
 
 
 def month_name(c) -> Column:
@@ -29,7 +30,8 @@ def month_name(c) -> Column:
     names = F.array(*[F.lit(n) for n in (
         "January", "February", "March", "April", "May", "June", "July",
         "August", "September", "October", "November", "December")])
-    return F.element_at(names, F.month(_col(c)))
+    m = F.month(_col(c))
+    return F.when(m.isNotNull(), F.element_at(names, m))
 
 
 def season_of_month(m, labels=SEASONS) -> Column:

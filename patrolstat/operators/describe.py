@@ -22,7 +22,11 @@ from patrolstat.operators.ranking import (
 )
 from patrolstat.presets import DAY_NAMES
 
-ALL = Window.partitionBy()  # used only over aggregated rows
+
+
+def _all() -> Window:
+    """A window over all rows; used only on aggregated (group-sized) rows."""
+    return Window.partitionBy()
 
 
 def _flag(c: str):
@@ -33,7 +37,7 @@ def annual_counts(df: DataFrame, drop_last: bool = False) -> DataFrame:
     """Incidents per year; `drop_last` leaves out the greatest (incomplete) year."""
     out = value_counts(df, "year")
     if drop_last:
-        out = out.withColumn("_max", F.max("year").over(ALL)).where("year < _max").drop("_max")
+        out = out.withColumn("_max", F.max("year").over(_all())).where("year < _max").drop("_max")
     return out.select(F.col("year").cast("int"), F.col("n").cast("bigint"))
 
 
@@ -72,7 +76,7 @@ def arrest_rate_by_type(df: DataFrame, k: int = 20) -> DataFrame:
                 .groupBy("primary_type")
                 .agg(F.count(F.lit(1)).alias("n"), F.count_if("arrest").alias("arrests")))
     with_all = per_type.withColumns({
-        "overall_pct": F.round(100.0 * F.sum("arrests").over(ALL) / F.sum("n").over(ALL), 1),
+        "overall_pct": F.round(100.0 * F.sum("arrests").over(_all()) / F.sum("n").over(_all()), 1),
         "_rate": F.col("arrests") / F.col("n"),
     })
     return (with_all.orderBy(F.col("_rate").desc(), F.col("primary_type").asc()).limit(k)
@@ -94,7 +98,7 @@ def domestic_by_year(df: DataFrame, drop_last: bool = False) -> DataFrame:
     out = (df.where(F.col("year").isNotNull() & F.col("domestic").isNotNull()).groupBy("year")
            .agg(F.count_if("domestic").alias("domestic_n"), F.count_if(~F.col("domestic")).alias("other_n")))
     if drop_last:
-        out = out.withColumn("_max", F.max("year").over(ALL)).where("year < _max").drop("_max")
+        out = out.withColumn("_max", F.max("year").over(_all())).where("year < _max").drop("_max")
     return out.select(
         F.col("year").cast("int"), F.col("domestic_n").cast("bigint"), F.col("other_n").cast("bigint"),
         (100.0 * F.col("domestic_n") / (F.col("domestic_n") + F.col("other_n"))).alias("domestic_pct"))
@@ -128,7 +132,7 @@ def district_profile(df: DataFrame) -> DataFrame:
            .agg(F.count("arrest").alias("n"), F.avg(_flag("arrest")).alias("arrest_rate"),
                 F.avg(severity_tier_expr()).alias("avg_severity")))
     return per.select(F.col("district").cast("int"), F.col("n").cast("bigint"), "arrest_rate",
-                      "avg_severity", F.avg("arrest_rate").over(ALL).alias("city_avg_rate"))
+                      "avg_severity", F.avg("arrest_rate").over(_all()).alias("city_avg_rate"))
 
 
 def district_month_panel(df: DataFrame) -> DataFrame:
@@ -288,8 +292,8 @@ def type_share_change(df: DataFrame, top_n: int = 10, years: int = 5) -> DataFra
     per = tagged.groupBy("primary_type").agg(
         F.sum(F.when(early, F.col("n")).otherwise(0)).alias("_e"),
         F.sum(F.when(recent, F.col("n")).otherwise(0)).alias("_r"))
-    per = per.withColumns({"early_share": 100.0 * F.col("_e") / F.sum("_e").over(ALL),
-                           "recent_share": F.coalesce(100.0 * F.col("_r") / F.sum("_r").over(ALL), F.lit(0.0))})
+    per = per.withColumns({"early_share": 100.0 * F.col("_e") / F.sum("_e").over(_all()),
+                           "recent_share": F.coalesce(100.0 * F.col("_r") / F.sum("_r").over(_all()), F.lit(0.0))})
     return (per.orderBy(F.desc("early_share"), "primary_type").limit(top_n)
             .select("primary_type", "early_share", "recent_share"))
 
@@ -300,7 +304,7 @@ def top_types_per_season(df: DataFrame, k: int = 5) -> DataFrame:
     w = Window.partitionBy("season").orderBy(F.desc("n"), "primary_type")
     st = st.withColumns({"_rn": F.row_number().over(w),
                          "season_total": F.sum("n").over(Window.partitionBy("season"))})
-    st = st.withColumn("season_share", 100.0 * F.col("season_total") / F.sum("n").over(ALL))
+    st = st.withColumn("season_share", 100.0 * F.col("season_total") / F.sum("n").over(_all()))
     return st.where(F.col("_rn") <= k).select(
         "season", "primary_type", F.col("n").cast("bigint"), F.col("season_total").cast("bigint"),
         "season_share")
@@ -333,7 +337,7 @@ def yoy_change(df: DataFrame, k_types: int = 15, keep: int = 8) -> DataFrame:
     """Year-over-year % change for the types that changed most (latest year dropped)."""
     base = df.where(F.col("primary_type").isNotNull() & F.col("year").isNotNull())
     yt = base.groupBy("year", "primary_type").agg(F.count(F.lit(1)).alias("n"))
-    yt = yt.withColumn("_max", F.max("year").over(ALL)).where("year < _max").drop("_max")
+    yt = yt.withColumn("_max", F.max("year").over(_all())).where("year < _max").drop("_max")
     totals = yt.groupBy("primary_type").agg(F.sum("n").alias("n"))
     types = top_k(totals, "primary_type", k_types).select("primary_type")
     grid = yt.select("year").distinct().join(F.broadcast(types), how="cross")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from patrolstat.operators import describe as D
 from patrolstat.operators import ranking as R
-from patrolstat.plans.tables import clean
+from patrolstat.operators.describe import CORRELATION_COLUMNS
+from patrolstat.plans.tables import SEVERITY_TIER_SQL, _over_clean, clean
 
 
 def annual_counts(spark, tables_dir, drop_last: bool = False):
@@ -141,3 +142,189 @@ def temporal_split(spark, tables_dir, frac: float = 0.8):
 
 def sample_rows(spark, tables_dir, n: int = 1000, seed: int = 42):
     return R.sample_rows(clean(spark, tables_dir), n, seed).select("id")
+
+
+# ---- reference SQL ---------------------------------------------------------
+# DuckDB statements over the raw tables stating what each descriptive job
+# returns; tests compare them with the Spark results.
+
+
+ANNUAL_COUNTS_SQL = _over_clean(
+    "SELECT CAST(year AS INTEGER) AS year, count(*) AS n FROM clean WHERE year IS NOT NULL GROUP BY year")
+
+MONTHLY_SEASONALITY_SQL = _over_clean(
+    "SELECT CAST(month AS INTEGER) AS month, count(*) AS n, "
+    "count(*) / (SELECT count(DISTINCT year) FROM clean WHERE year IS NOT NULL) AS avg_count "
+    "FROM clean WHERE month IS NOT NULL GROUP BY month")
+
+WEEKDAY_COUNTS_SQL = _over_clean(
+    "SELECT CAST(d.i AS INTEGER) AS day_of_week, "
+    "['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'][d.i + 1] AS day_name, "
+    "coalesce(c.n, 0) AS n FROM range(7) d(i) "
+    "LEFT JOIN (SELECT day_of_week, count(*) AS n FROM clean WHERE day_of_week IS NOT NULL "
+    "GROUP BY 1) c ON c.day_of_week = d.i")
+
+HOURLY_COUNTS_SQL = _over_clean(
+    "SELECT CAST(hour AS INTEGER) AS hour, count(*) AS n FROM clean WHERE hour IS NOT NULL GROUP BY hour")
+
+ARREST_RATE_BY_TYPE_SQL = _over_clean("""
+SELECT primary_type, n, arrests, round(100.0 * arrests / n, 1) AS rate_pct,
+       round(100.0 * sum(arrests) OVER () / sum(n) OVER (), 1) AS overall_pct
+FROM (SELECT primary_type, count(*) AS n, count(*) FILTER (WHERE arrest) AS arrests
+      FROM clean WHERE primary_type IS NOT NULL AND arrest IS NOT NULL GROUP BY primary_type)
+ORDER BY arrests / n DESC, primary_type LIMIT 20""")
+
+ARREST_SPLIT_BY_TYPE_SQL = _over_clean("""
+SELECT primary_type, arrested, not_arrested FROM (
+  SELECT primary_type, count(*) AS n, count(*) FILTER (WHERE arrest) AS arrested,
+         count(*) FILTER (WHERE NOT arrest) AS not_arrested
+  FROM clean WHERE primary_type IS NOT NULL GROUP BY primary_type)
+ORDER BY n DESC, primary_type LIMIT 12""")
+
+DOMESTIC_BY_YEAR_SQL = _over_clean("""
+SELECT CAST(year AS INTEGER) AS year, count(*) FILTER (WHERE domestic) AS domestic_n,
+       count(*) FILTER (WHERE NOT domestic) AS other_n,
+       100.0 * count(*) FILTER (WHERE domestic) / count(*) AS domestic_pct
+FROM clean WHERE year IS NOT NULL AND domestic IS NOT NULL GROUP BY year""")
+
+HOUR_WEEKDAY_MATRIX_SQL = _over_clean("""
+SELECT CAST(h.i AS INTEGER) AS hour, CAST(d.i AS INTEGER) AS day_of_week, coalesce(c.n, 0) AS n
+FROM range(24) h(i) CROSS JOIN range(7) d(i)
+LEFT JOIN (SELECT hour, day_of_week, count(*) AS n FROM clean WHERE ts IS NOT NULL GROUP BY 1, 2) c
+  ON c.hour = h.i AND c.day_of_week = d.i""")
+
+YEAR_MONTH_MATRIX_SQL = _over_clean("""
+SELECT CAST(y.year AS INTEGER) AS year, CAST(m.i AS INTEGER) AS month, coalesce(c.n, 0) AS n
+FROM (SELECT DISTINCT year FROM clean WHERE ts IS NOT NULL) y CROSS JOIN range(1, 13) m(i)
+LEFT JOIN (SELECT year, month, count(*) AS n FROM clean WHERE ts IS NOT NULL GROUP BY 1, 2) c
+  ON c.year = y.year AND c.month = m.i""")
+
+DISTRICT_PROFILE_SQL = _over_clean(f"""
+SELECT CAST(district AS INTEGER) AS district, n, arrest_rate, avg_severity,
+       avg(arrest_rate) OVER () AS city_avg_rate
+FROM (SELECT district, count(arrest) AS n, avg(CAST(arrest AS INTEGER)) AS arrest_rate,
+             avg({SEVERITY_TIER_SQL}) AS avg_severity
+      FROM clean WHERE district IS NOT NULL GROUP BY district)""")
+
+DISTRICT_MONTH_PANEL_SQL = _over_clean("""
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       CAST(district AS INTEGER) AS district, count(*) AS n
+FROM clean WHERE year IS NOT NULL AND month IS NOT NULL AND district IS NOT NULL GROUP BY 1, 2, 3""")
+
+_DAILY = ("SELECT CAST(ts AS DATE) AS date, count(*) AS n FROM clean WHERE ts IS NOT NULL GROUP BY 1")
+
+DAILY_COUNTS_SQL = _over_clean(f"""
+SELECT date, n, month(date) AS month, isodow(date) - 1 AS day_of_week, year(date) AS year,
+       isodow(date) >= 6 AS is_weekend FROM ({_DAILY})""")
+
+WEEKEND_VS_WEEKDAY_SQL = _over_clean(f"""
+SELECT isodow(date) >= 6 AS is_weekend, count(*) AS days, avg(n) AS avg_daily
+FROM ({_DAILY}) GROUP BY 1""")
+
+SEVERITY_DISTRIBUTION_SQL = _over_clean(f"""
+, top AS (SELECT primary_type FROM clean WHERE primary_type IS NOT NULL
+             GROUP BY 1 ORDER BY count(*) DESC, primary_type LIMIT 6),
+s AS (SELECT primary_type, CAST({SEVERITY_TIER_SQL} AS DOUBLE) AS s FROM clean
+      WHERE primary_type IN (SELECT primary_type FROM top))
+SELECT primary_type, count(*) AS n, avg(s) AS mean, min(s) AS min, quantile_cont(s, 0.25) AS q1,
+       quantile_cont(s, 0.5) AS median, quantile_cont(s, 0.75) AS q3, max(s) AS max
+FROM s GROUP BY primary_type""")
+
+SEASON_DAILY_DISTRIBUTION_SQL = _over_clean(f"""
+, d AS (SELECT *, CASE WHEN month(date) IN (12, 1, 2) THEN 'Winter' WHEN month(date) IN (3, 4, 5)
+        THEN 'Spring' WHEN month(date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season
+        FROM ({_DAILY})),
+st AS (SELECT season, count(*) AS days, avg(n) AS mean, quantile_cont(n, 0.25) AS q1,
+       quantile_cont(n, 0.5) AS median, quantile_cont(n, 0.75) AS q3, quantile_cont(n, 0.95) AS p95
+       FROM d GROUP BY season),
+w AS (SELECT st.*, q3 - q1 AS iqr,
+        (SELECT min(n) FROM d WHERE d.season = st.season AND n >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+        (SELECT max(n) FROM d WHERE d.season = st.season AND n <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+      FROM st)
+SELECT season, days, mean, q1, median, q3, iqr, p95, lower_whisker, upper_whisker,
+  (SELECT count(*) FROM d WHERE d.season = w.season AND (n < lower_whisker OR n > upper_whisker))
+  AS n_outliers FROM w""")
+
+
+def _correlation_sql() -> str:
+    from itertools import combinations
+    cols = CORRELATION_COLUMNS
+    pairs = list(combinations(cols, 2))
+    sel = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in cols if c != "severity_tier")
+    arms = " UNION ALL ".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+        f"CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 THEN corr({b}, {a}) END AS r FROM v"
+        for a, b in pairs)
+    where = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    return _over_clean(f", v AS (SELECT * FROM (SELECT {sel}, CAST({SEVERITY_TIER_SQL} AS DOUBLE) "
+                       f"AS severity_tier FROM clean) WHERE {where})\n{arms}")
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()
+
+SEVERITY_HOUR_TREND_SQL = _over_clean(f"""
+, b AS (SELECT CAST(hour AS DOUBLE) AS x, CAST({SEVERITY_TIER_SQL} AS DOUBLE) AS y, arrest
+        FROM clean WHERE hour IS NOT NULL AND arrest IS NOT NULL),
+g AS (SELECT 'all' AS grp, * FROM b UNION ALL
+      SELECT CASE WHEN arrest THEN 'arrested' ELSE 'other' END, * FROM b)
+SELECT grp, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       regr_r2(y, x) AS r2, avg(CAST(arrest AS INTEGER)) AS arrest_rate
+FROM g GROUP BY grp HAVING count(*) > 50""")
+
+ARREST_RATE_CHANGE_SQL = _over_clean("""
+SELECT primary_type, early_pct, late_pct, late_pct - early_pct AS change_pp FROM (
+  SELECT primary_type,
+         100.0 * avg(CAST(arrest AS INTEGER)) FILTER (WHERE year <= 2015) AS early_pct,
+         100.0 * avg(CAST(arrest AS INTEGER)) FILTER (WHERE year >= 2020) AS late_pct
+  FROM clean WHERE primary_type IS NOT NULL AND year IS NOT NULL AND arrest IS NOT NULL
+  GROUP BY primary_type)
+WHERE early_pct IS NOT NULL AND late_pct IS NOT NULL
+ORDER BY (early_pct + late_pct) / 2 DESC, primary_type LIMIT 12""")
+
+TYPE_SHARE_CHANGE_SQL = _over_clean("""
+, yt AS (SELECT year, primary_type, count(*) AS n FROM clean
+         WHERE primary_type IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2),
+yr AS (SELECT year, dense_rank() OVER (ORDER BY year) AS up, dense_rank() OVER (ORDER BY year DESC) AS down
+       FROM (SELECT DISTINCT year FROM yt)),
+per AS (SELECT primary_type, sum(CASE WHEN up <= 5 THEN n ELSE 0 END) AS e,
+               sum(CASE WHEN down <= 5 THEN n ELSE 0 END) AS r
+        FROM yt JOIN yr USING (year) GROUP BY primary_type)
+SELECT primary_type, 100.0 * e / sum(e) OVER () AS early_share,
+       coalesce(100.0 * r / sum(r) OVER (), 0.0) AS recent_share
+FROM per ORDER BY early_share DESC, primary_type LIMIT 10""")
+
+TOP_TYPES_PER_SEASON_SQL = _over_clean("""
+, st AS (SELECT season, primary_type, count(*) AS n FROM clean
+         WHERE season IS NOT NULL AND primary_type IS NOT NULL GROUP BY 1, 2)
+SELECT season, primary_type, n, season_total, season_share FROM (
+  SELECT *, row_number() OVER (PARTITION BY season ORDER BY n DESC, primary_type) AS rn,
+         sum(n) OVER (PARTITION BY season) AS season_total,
+         100.0 * sum(n) OVER (PARTITION BY season) / sum(n) OVER () AS season_share
+  FROM st) WHERE rn <= 5""")
+
+ATTACH_TYPE_ARREST_RATE_SQL = _over_clean("""
+SELECT c.id, c.primary_type, r.type_arrest_rate FROM clean c LEFT JOIN (
+  SELECT primary_type, avg(CAST(arrest AS INTEGER)) AS type_arrest_rate FROM clean
+  WHERE primary_type IS NOT NULL GROUP BY 1) r ON c.primary_type = r.primary_type""")
+
+CYCLICAL_FEATURES_SQL = _over_clean("""
+SELECT id, sin(2 * pi() * coalesce(hour, 0) / 24) AS hour_sin, cos(2 * pi() * coalesce(hour, 0) / 24) AS hour_cos,
+       sin(2 * pi() * coalesce(day_of_week, 0) / 7) AS dow_sin, cos(2 * pi() * coalesce(day_of_week, 0) / 7) AS dow_cos,
+       sin(2 * pi() * coalesce(month, 0) / 12) AS month_sin, cos(2 * pi() * coalesce(month, 0) / 12) AS month_cos
+FROM clean""")
+
+KEEP_TOP_CATEGORIES_SQL = _over_clean("""
+SELECT id, primary_type FROM clean WHERE primary_type IN (
+  SELECT primary_type FROM clean WHERE primary_type IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, primary_type LIMIT 10)""")
+
+TOP_VALUES_SQL = _over_clean("""
+SELECT primary_type AS value, n, 100.0 * n / (SELECT count(*) FROM clean) AS pct,
+       CAST(row_number() OVER (ORDER BY n DESC, primary_type) AS INTEGER) AS rank
+FROM (SELECT primary_type, count(*) AS n FROM clean WHERE primary_type IS NOT NULL GROUP BY 1)
+ORDER BY n DESC, primary_type LIMIT 15""")
+
+TEMPORAL_SPLIT_SQL = _over_clean("""
+SELECT id, ts, CASE WHEN row_number() OVER (ORDER BY ts NULLS LAST, id)
+                         <= floor(0.8 * count(*) OVER ()) THEN 'train' ELSE 'test' END AS split
+FROM clean""")

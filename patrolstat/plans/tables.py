@@ -156,3 +156,171 @@ def spatial_impute(spark, tables_dir):
 
 def area_counts(spark, tables_dir, layer: str = "community"):
     return S.area_counts(clean(spark, tables_dir), features(spark, tables_dir), layer)
+
+
+# ---- reference SQL ---------------------------------------------------------
+# DuckDB statements over the raw tables (views named incident_raw and
+# area_shape) that state what the typing and cleaning jobs return. Tests
+# compare the Spark results with them. Spatial imputation has no SQL
+# counterpart here, so the cleaned view leaves ward, community area and beat
+# as typed; statements over it avoid those columns.
+
+def _t(c: str) -> str:
+    return f"NULLIF(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+def _ts(c: str) -> str:
+    t = _t(c)
+    return (f"CAST(coalesce(try_strptime({t}, '%m/%d/%Y %I:%M:%S %p'), "
+            f"try_strptime({t}, '%Y-%m-%dT%H:%M:%S'), try_strptime({t}, '%Y-%m-%d %H:%M:%S')) AS TIMESTAMP)")
+
+
+def _int(c: str) -> str:
+    t = _t(c)
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.]0*)?') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?[0-9]+)', 1) AS INTEGER) END")
+
+
+def _flag(c: str) -> str:
+    t = _t(c)
+    return f"CASE WHEN {t} IN ('true', 'True') THEN true WHEN {t} IN ('false', 'False') THEN false END"
+
+
+def _category_sql(c: str) -> str:
+    from patrolstat.presets import LOCATION_CATEGORY_RULES
+    arms = " ".join(f"WHEN regexp_matches(lower({c}), '{p}') THEN '{label}'"
+                    for p, label in LOCATION_CATEGORY_RULES)
+    return f"CASE WHEN {c} IS NULL THEN 'UNKNOWN' {arms} ELSE 'OTHER' END"
+
+
+def _map_sql(key: str, mapping: dict, default) -> str:
+    arms = " ".join(f"WHEN '{k}' THEN {v!r}" for k, v in mapping.items())
+    return f"coalesce(CASE {key} {arms} END, {default!r})"
+
+
+TYPED_CTE_SQL = f"""
+typed AS (
+  SELECT CAST(id AS BIGINT) AS id, {_t('case_number')} AS case_number, {_ts('date')} AS ts,
+    {_t('block')} AS block, {_t('iucr')} AS iucr, {_t('primary_type')} AS primary_type,
+    {_t('description')} AS description, {_t('location_description')} AS location_description,
+    {_flag('arrest')} AS arrest, {_flag('domestic')} AS domestic,
+    {_int('beat')} AS beat, {_int('district')} AS district, {_int('ward')} AS ward,
+    {_int('community_area')} AS community_area, {_t('fbi_code')} AS fbi_code,
+    {_int('x_coordinate')} AS x_coordinate, {_int('y_coordinate')} AS y_coordinate,
+    {_int('year')} AS year, {_ts('updated_on')} AS updated_on,
+    CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+    CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude,
+    {_t('location')} AS location
+  FROM incident_raw
+)"""
+
+CLEAN_CTE_SQL = TYPED_CTE_SQL + f""",
+per_id AS (
+  SELECT * FROM typed
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_on DESC NULLS LAST) = 1
+), per_case AS (
+  SELECT * FROM per_id
+  QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY id, updated_on DESC NULLS LAST) = 1
+), boxed AS (
+  SELECT * FROM per_case
+  WHERE NOT ((latitude IS NOT NULL AND (latitude = 0 OR latitude NOT BETWEEN 41.60 AND 42.05))
+          OR (longitude IS NOT NULL AND (longitude = 0 OR longitude NOT BETWEEN -87.95 AND -87.50)))
+), clean AS (
+  SELECT * REPLACE (coalesce(district, beat // 100) AS district, year(ts) AS year),
+    {_category_sql('location_description')} AS location_category,
+    coalesce(starts_with(iucr, '9') AND upper(primary_type) = 'HOMICIDE', false) AS code_mismatch,
+    quarter(ts) AS quarter, month(ts) AS month, monthname(ts) AS month_name, day(ts) AS day,
+    hour(ts) AS hour, isodow(ts) - 1 AS day_of_week, dayname(ts) AS day_name,
+    isodow(ts) >= 6 AS is_weekend,
+    CASE WHEN month(ts) IN (12, 1, 2) THEN 'Winter' WHEN month(ts) IN (3, 4, 5) THEN 'Spring'
+         WHEN month(ts) IN (6, 7, 8) THEN 'Summer' WHEN month(ts) IN (9, 10, 11) THEN 'Fall' END AS season
+  FROM boxed
+)"""
+
+
+def _over_typed(body: str) -> str:
+    return f"WITH {TYPED_CTE_SQL}\n{body}"
+
+
+def _over_clean(body: str) -> str:
+    return f"WITH {CLEAN_CTE_SQL}\n{body}"
+
+
+TYPED_INCIDENTS_SQL = _over_typed("SELECT * FROM typed")
+
+DROP_UNLOCATED_SQL = _over_typed(
+    "SELECT id, case_number, latitude, longitude, location FROM typed "
+    "WHERE location IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
+
+DEDUP_FIRST_CASE_SQL = _over_typed(
+    "SELECT case_number, id, ts, primary_type, updated_on FROM typed "
+    "QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY id, updated_on DESC NULLS LAST) = 1")
+
+PARSE_TIMESTAMPS_SQL = f"SELECT id, date AS date_text, {_ts('date')} AS ts FROM incident_raw"
+
+FILTER_CITY_BOX_SQL = _over_typed(
+    "SELECT id, latitude, longitude FROM typed "
+    "WHERE NOT ((latitude IS NOT NULL AND (latitude = 0 OR latitude NOT BETWEEN 41.60 AND 42.05)) "
+    "OR (longitude IS NOT NULL AND (longitude = 0 OR longitude NOT BETWEEN -87.95 AND -87.50)))")
+
+IMPUTE_DISTRICT_SQL = _over_typed(
+    "SELECT id, beat, district, coalesce(district, beat // 100) AS district_filled FROM typed")
+
+
+def _location_group_library_sql() -> str:
+    from patrolstat.presets import LOCATION_GROUP_LIBRARY
+    key = f"upper({_t('location_description')})"
+    return _over_typed(f"SELECT id, location_description, "
+                       f"{_map_sql(key.replace(_t('location_description'), 'location_description'), LOCATION_GROUP_LIBRARY, 'Other')} "
+                       f"AS location_group FROM typed")
+
+
+LOCATION_GROUP_SQL = _location_group_library_sql()
+
+LOCATION_CATEGORY_SQL = _over_typed(
+    f"SELECT id, location_description, {_category_sql('location_description')} AS location_category FROM typed")
+
+CODE_MISMATCH_FLAG_SQL = _over_typed(
+    "SELECT id, iucr, primary_type, "
+    "coalesce(starts_with(iucr, '9') AND upper(primary_type) = 'HOMICIDE', false) AS code_mismatch FROM typed")
+
+CALENDAR_FEATURES_SQL = _over_clean(
+    "SELECT t.id, t.ts, year(t.ts) AS year, quarter(t.ts) AS quarter, month(t.ts) AS month, "
+    "monthname(t.ts) AS month_name, day(t.ts) AS day, hour(t.ts) AS hour, isodow(t.ts) - 1 AS day_of_week, "
+    "dayname(t.ts) AS day_name, isodow(t.ts) >= 6 AS is_weekend, "
+    "CASE WHEN month(t.ts) IN (12, 1, 2) THEN 'Winter' WHEN month(t.ts) IN (3, 4, 5) THEN 'Spring' "
+    "WHEN month(t.ts) IN (6, 7, 8) THEN 'Summer' WHEN month(t.ts) IN (9, 10, 11) THEN 'Fall' END AS season "
+    "FROM typed t")
+
+
+def _severity_sql() -> tuple[str, str]:
+    from patrolstat import presets as P
+    return (_map_sql("primary_type", P.SEVERITY_TIER, P.SEVERITY_TIER_DEFAULT),
+            _map_sql("fbi_code", P.SEVERITY_RANK, P.SEVERITY_RANK_DEFAULT))
+
+
+SEVERITY_TIER_SQL, SEVERITY_RANK_SQL = _severity_sql()
+
+SEVERITY_SCORES_SQL = _over_clean(
+    f"SELECT id, primary_type, fbi_code, CAST({SEVERITY_TIER_SQL} AS INTEGER) AS severity_tier, "
+    f"CAST({SEVERITY_RANK_SQL} AS INTEGER) AS severity_rank FROM clean")
+
+SEGMENT_FLAGS_SQL = _over_clean(
+    "SELECT id, hour, primary_type, coalesce(hour IN (22, 23, 0, 1, 2, 3), false) AS is_night, "
+    "coalesce(primary_type IN ('ASSAULT', 'BATTERY', 'ROBBERY', 'HOMICIDE', 'CRIM SEXUAL ASSAULT'), false) "
+    "AS is_violent FROM clean")
+
+
+def _null_summary_sql() -> str:
+    from patrolstat.sources.incidents import TYPED_COLUMNS
+    arms = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null FROM typed"
+        for c in TYPED_COLUMNS)
+    return _over_typed(
+        f"SELECT column_name, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_null AS BIGINT) AS n_null, "
+        f"100.0 * n_null / n_rows AS pct_null, "
+        f"CASE WHEN 100.0 * n_null / n_rows > 20 THEN 'bad' WHEN 100.0 * n_null / n_rows > 5 THEN 'warn' "
+        f"ELSE 'good' END AS grade FROM ({arms})")
+
+
+NULL_SUMMARY_SQL = _null_summary_sql()
