@@ -29,9 +29,12 @@ def drop_unlocated(df: DataFrame, columns=("location", "latitude", "longitude"))
     return df.dropna(how="any", subset=cols)
 
 
-def latest_version_per_id(df: DataFrame, key="id", version="updated_on") -> DataFrame:
-    """One row per id: the latest `updated_on` (NULL is oldest); exact copies collapse."""
-    w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last(), _row_hash(df).desc())
+def latest_version_per_id(df: DataFrame, key="id", version="updated_on", tiebreak=()) -> DataFrame:
+    """One row per id: the latest `updated_on` (NULL is oldest), then the
+    latest of the `tiebreak` columns (for example the export date);
+    exact copies collapse."""
+    order = [F.col(version).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tiebreak]
+    w = Window.partitionBy(key).orderBy(*order, _row_hash(df).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 

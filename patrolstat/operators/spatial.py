@@ -11,6 +11,7 @@ ray casting in Spark higher-order functions, so nothing leaves the JVM.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -151,3 +152,139 @@ def area_counts(incidents: DataFrame, features: DataFrame, layer: str = "communi
     out = feats.join(counts, "area_id", "left")
     n = F.coalesce("n", F.lit(0)) if layer == "district" else F.col("n")
     return out.select("layer", "shape_id", "area_id", "name", n.cast("bigint").alias("n"))
+
+
+def area_profile(incidents: DataFrame, features: DataFrame, layer: str = "community") -> DataFrame:
+    """Per boundary feature of a layer: incident count, arrest rate (3 dp),
+    most common type (ties by name), vertex-mean centre, rank by count
+    (ties by area id) and rank band. Areas without incidents have n 0 and
+    NULL rate, type, rank and band."""
+    from pyspark.sql import Window
+
+    col = LAYER_COLUMNS[layer]
+    base = incidents.where(F.col(col).isNotNull()).withColumn("area_id", F.col(col))
+    per_type = base.where(F.col("primary_type").isNotNull()).groupBy("area_id", "primary_type").agg(
+        F.count(F.lit(1)).alias("_tn"))
+    top = per_type.groupBy("area_id").agg(
+        F.min_by("primary_type", F.struct((-F.col("_tn")).alias("k"), F.col("primary_type").alias("t")))
+        .alias("top_type"))
+    stats = base.groupBy("area_id").agg(F.count(F.lit(1)).alias("n"),
+                                        F.round(F.avg(F.col("arrest").cast("int")), 3).alias("arrest_rate"))
+    feats = features.where(F.col("layer") == layer)
+    centres = boundary_centroids(feats).select("shape_id", "center_lon", "center_lat")
+    out = (feats.select("shape_id", "area_id", "name").join(centres, "shape_id")
+           .join(stats, "area_id", "left").join(top, "area_id", "left"))
+    has = F.col("n").isNotNull()
+    w = Window.orderBy(F.desc("_n_rank"), "area_id", "shape_id")
+    out = out.withColumn("_n_rank", F.when(has, F.col("n")).otherwise(F.lit(-1)))
+    rank = F.when(has, F.row_number().over(w))
+    out = out.withColumn("rank", rank.cast("int"))
+    band = (F.when(F.col("rank") <= 10, "1-10").when(F.col("rank") <= 25, "11-25")
+            .when(F.col("rank") <= 50, "26-50").when(F.col("rank").isNotNull(), "51+"))
+    return out.select("shape_id", "area_id", "name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+                      "arrest_rate", "top_type", "center_lon", "center_lat", "rank", band.alias("band"))
+
+
+def hexbin_counts(points: DataFrame, nx: int = 55, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """Counts in non-empty hexagonal cells over the points' extent.
+
+    The extent is cut into nx columns and floor(nx / sqrt 3) rows; a point
+    goes to the nearer centre of two offset lattices under dx^2 + 3 dy^2 in
+    cell units (ties to the integer lattice). One global min/max aggregate,
+    then one grouped count: no per-point Python.
+    """
+    from patrolstat.operators.ranking import attach_scalar
+
+    ny = int(nx // math.sqrt(3))
+    ext = points.agg(F.min(lon).alias("_x0"), F.max(lon).alias("_x1"), F.min(lat).alias("_y0"), F.max(lat).alias("_y1"))
+    p = attach_scalar(points.select(lon, lat), ext)
+    sx = (F.col("_x1") - F.col("_x0")) / nx
+    sy = (F.col("_y1") - F.col("_y0")) / ny
+    x = (F.col(lon) - F.col("_x0")) / sx
+    y = (F.col(lat) - F.col("_y0")) / sy
+    p = p.select("_x0", "_y0", sx.alias("_sx"), sy.alias("_sy"), x.alias("_x"), y.alias("_y"))
+    ix1, iy1 = F.bround("_x", 0), F.bround("_y", 0)
+    ix2, iy2 = F.floor("_x"), F.floor("_y")
+    d1 = (F.col("_x") - ix1) ** 2 + 3.0 * (F.col("_y") - iy1) ** 2
+    d2 = (F.col("_x") - ix2 - 0.5) ** 2 + 3.0 * (F.col("_y") - iy2 - 0.5) ** 2
+    first = d1 <= d2
+    cx = F.when(first, F.col("_x0") + ix1 * F.col("_sx")).otherwise(F.col("_x0") + (ix2 + 0.5) * F.col("_sx"))
+    cy = F.when(first, F.col("_y0") + iy1 * F.col("_sy")).otherwise(F.col("_y0") + (iy2 + 0.5) * F.col("_sy"))
+    return p.groupBy(cx.alias("cx"), cy.alias("cy")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _reflect_targets(j, o, g):
+    """Target indices i whose reflected source index reflect(i + o) is j."""
+    direct = j - o
+    low = -j - 1 - o
+    high = 2 * g - j - 1 - o
+    return F.array(
+        F.when((direct >= 0) & (direct < g), direct),
+        F.when((low >= 0) & (low < g) & (low + o < 0), low),
+        F.when((high >= 0) & (high < g) & (high + o >= g), high))
+
+
+def density_grid(points: DataFrame, box=None, g: int = 400, bandwidth: float = 0.04, blur_sigma: float = 3.5,
+                 gamma: float = 0.45, truncate: float = 4.0, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """Smoothed, normalised density raster over a box.
+
+    Points are binned to the g x g cells (so the cost after one partial
+    aggregate is bounded by the grid, not by the data). The Gaussian kernel
+    estimate uses covariance bandwidth^2 times the points' sample
+    covariance, truncated at `truncate` sigma, evaluated at cell centres by
+    an offset join; the result is blurred by a separable Gaussian of
+    `blur_sigma` cells with mirrored edges, divided by its maximum and
+    raised to `gamma`.
+    """
+    from patrolstat.operators.ranking import attach_scalar
+    from patrolstat.presets import DENSITY_BOX
+
+    lat_min, lat_max, lon_min, lon_max = box or DENSITY_BOX
+    dx, dy = (lon_max - lon_min) / g, (lat_max - lat_min) / g
+    spark = points.sparkSession
+    ix = F.least(F.greatest(F.floor((F.col(lon) - lon_min) / dx), F.lit(0)), F.lit(g - 1)).cast("int")
+    iy = F.least(F.greatest(F.floor((F.col(lat) - lat_min) / dy), F.lit(0)), F.lit(g - 1)).cast("int")
+    cells = points.groupBy(ix.alias("sx"), iy.alias("sy")).agg(F.count(F.lit(1)).alias("c"))
+    cov = points.agg(F.var_samp(lon).alias("vxx"), F.var_samp(lat).alias("vyy"),
+                     F.covar_samp(lon, lat).alias("vxy")).first()
+    f2 = bandwidth ** 2
+    a, b, c = cov["vxx"] * f2 / dx ** 2, cov["vxy"] * f2 / (dx * dy), cov["vyy"] * f2 / dy ** 2
+    det = a * c - b * b
+    rx = int(math.ceil(truncate * math.sqrt(a)))
+    ry = int(math.ceil(truncate * math.sqrt(c)))
+    # kernel offsets in cell units within `truncate` Mahalanobis distance;
+    # their number depends on the bandwidth in cells, not on the data
+    offsets = []
+    for oy in range(-ry, ry + 1):
+        for ox in range(-rx, rx + 1):
+            m2 = (c * ox * ox - 2 * b * ox * oy + a * oy * oy) / det
+            if m2 <= truncate ** 2:
+                offsets.append(F.struct(F.lit(ox).alias("ox"), F.lit(oy).alias("oy"),
+                                        F.lit(math.exp(-0.5 * m2)).alias("w")))
+    kde = (cells.withColumn("_o", F.explode(F.array(*offsets)))
+           .select((F.col("sx") + F.col("_o.ox")).alias("ix"), (F.col("sy") + F.col("_o.oy")).alias("iy"),
+                   (F.col("c") * F.col("_o.w")).alias("v"))
+           .where((F.col("ix") >= 0) & (F.col("ix") < g) & (F.col("iy") >= 0) & (F.col("iy") < g))
+           .groupBy("ix", "iy").agg(F.sum("v").alias("v")))
+    r = int(math.ceil(truncate * blur_sigma))
+    weights = [math.exp(-0.5 * (o / blur_sigma) ** 2) for o in range(-r, r + 1)]
+    norm = sum(weights)
+    taps = F.array(*[F.struct(F.lit(o).alias("o"), F.lit(wt / norm).alias("k"))
+                     for o, wt in zip(range(-r, r + 1), weights)])
+
+    def blur(df, axis):
+        j = F.col(axis)
+        spread = (df.withColumn("_tap", F.explode(taps))
+                  .withColumns({"o": F.col("_tap.o"), "k": F.col("_tap.k")})
+                  .withColumn("_t", F.explode(_reflect_targets(j, F.col("o"), g))).where(F.col("_t").isNotNull()))
+        other = "iy" if axis == "ix" else "ix"
+        return (spread.groupBy(F.col("_t").alias(axis), other).agg(F.sum(F.col("v") * F.col("k")).alias("v")))
+
+    blurred = blur(blur(kde, "ix"), "iy")
+    top = blurred.agg(F.max("v").alias("_max"))
+    spine = spark.range(g * g).select((F.col("id") % g).cast("int").alias("ix"),
+                                      (F.floor(F.col("id") / g)).cast("int").alias("iy"))
+    full = spine.join(blurred, ["ix", "iy"], "left")
+    out = attach_scalar(full, top)
+    dens = F.when(F.col("_max") > 0, F.pow(F.coalesce(F.col("v"), F.lit(0.0)) / F.col("_max"), gamma)).otherwise(0.0)
+    return out.select("ix", "iy", dens.alias("density"))

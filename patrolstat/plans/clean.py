@@ -43,7 +43,14 @@ def clean_incidents(typed: DataFrame, features: DataFrame, observations: dict |
     obs = observations or {}
     df = _count(typed.select(*TYPED_COLUMNS), obs.get("input"))
     df = _count(C.latest_version_per_id(df), obs.get("per_id"))
-    df = _count(C.dedup_first_case(df), obs.get("per_case"))
+    return clean_latest_versions(df, features, obs)
+
+
+def clean_latest_versions(df: DataFrame, features: DataFrame, observations: dict | None = None) -> DataFrame:
+    """The cleaning steps after the per-id reduction: lowest id per case,
+    box filter, imputation and enrichment. Takes one typed row per id."""
+    obs = observations or {}
+    df = _count(C.dedup_first_case(df.select(*TYPED_COLUMNS)), obs.get("per_case"))
     df = _count(C.filter_city_box(df, "cleaner"), obs.get("in_box"))
     df = C.impute_district(df)
     df = spatial_impute(df, features)

@@ -71,13 +71,14 @@ def require_columns(df: DataFrame, required=REQUIRED_RAW_COLUMNS) -> None:
         raise ValueError(f"incident table lacks required columns: {missing}")
 
 
-def typed_incidents(raw: DataFrame) -> DataFrame:
+def typed_incidents(raw: DataFrame, keep=()) -> DataFrame:
     """Give raw export rows the declared schema; unreadable values become NULL.
 
     One output row per input row (repeats kept). Text loses outer white
     space and empty text is NULL; flags accept only true/True/false/False;
     area ids accept whole numbers such as '0111' or '35.0'; NaN coordinates
-    are NULL. Missing optional columns come out as NULL.
+    are NULL. Missing optional columns come out as NULL. Columns named in
+    `keep` are passed through unchanged after the typed ones.
     """
     require_columns(raw)
     have = set(raw.columns)
@@ -98,7 +99,7 @@ def typed_incidents(raw: DataFrame) -> DataFrame:
         exprs[c] = clean_text(src(c).cast("string"))
     for c in INT_COLUMNS:
         exprs[c] = whole_number(src(c).cast("string"))
-    return raw.select(*[exprs[c].cast(TYPED_SCHEMA[c].dataType).alias(c) for c in TYPED_COLUMNS])
+    return raw.select(*[exprs[c].cast(TYPED_SCHEMA[c].dataType).alias(c) for c in TYPED_COLUMNS], *keep)
 
 
 def read_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
