@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier,
 )
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -26,13 +26,19 @@ from pyspark.sql import functions as F
 from patrolstat.session import scratch_path
 
 
+# Tree ensembles grow many nodes per pass over the data when given more
+# aggregation memory, and remember node ids instead of re-walking trees.
+FOREST_TUNING = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+
+
 def classifier(preset: str, weight_col: str | None = "weight", seed: int = 42):
     """Classifier presets; `weight_col` carries balanced class weights."""
     w = {"weightCol": weight_col} if weight_col else {}
+    w_forest = {**w, **FOREST_TUNING}
     if preset == "forest":
-        return RandomForestClassifier(numTrees=300, maxDepth=12, seed=seed, **w)
+        return RandomForestClassifier(numTrees=300, maxDepth=12, seed=seed, **w_forest)
     if preset == "forest_small":
-        return RandomForestClassifier(numTrees=100, maxDepth=8, seed=seed, **w)
+        return RandomForestClassifier(numTrees=100, maxDepth=8, seed=seed, **w_forest)
     if preset == "logistic":
         return LogisticRegression(maxIter=1000, **w)
     if preset == "boosting":
@@ -40,13 +46,13 @@ def classifier(preset: str, weight_col: str | None = "weight", seed: int = 42):
     if preset == "domestic_boosting":
         return GBTClassifier(maxIter=200, maxDepth=5, stepSize=0.05, seed=seed, **w)
     if preset == "hotspot_forest":
-        return RandomForestClassifier(numTrees=80, maxDepth=6, seed=seed, **w)
+        return RandomForestClassifier(numTrees=80, maxDepth=6, seed=seed, **w_forest)
     if preset == "night_logistic":
         return LogisticRegression(maxIter=500, **w)
     if preset == "type_forest":
-        return RandomForestClassifier(numTrees=300, maxDepth=15, seed=seed, **w)
+        return RandomForestClassifier(numTrees=300, maxDepth=15, seed=seed, **w_forest)
     if preset == "location_forest":
-        return RandomForestClassifier(numTrees=200, maxDepth=10, seed=seed, **w)
+        return RandomForestClassifier(numTrees=200, maxDepth=10, seed=seed, **w_forest)
     if preset == "season_tree":
         return DecisionTreeClassifier(maxDepth=8, seed=seed, **w)
     raise ValueError(f"unknown classifier preset {preset!r}")
@@ -63,7 +69,7 @@ def regressor(preset: str, n_train: int | None = None, label_std: float | None =
     if preset == "lag_boosting":
         return GBTRegressor(maxIter=200, maxDepth=4, stepSize=0.05, seed=seed)
     if preset == "forest":
-        return RandomForestRegressor(numTrees=300, maxDepth=12, seed=seed)
+        return RandomForestRegressor(numTrees=300, maxDepth=12, seed=seed, **FOREST_TUNING)
     if preset == "linear":
         return LinearRegression(regParam=0.0, solver="normal")
     if preset == "ridge":

@@ -184,10 +184,13 @@ def district_count_regressor(spark, tables_dir, train_share: float = 0.8):
     d = lagged.withColumns({"split": F.when(F.col("ym") <= cut, "train").otherwise("test"),
                             "id": F.col("district").cast("bigint") * 100000 + F.col("ym")})
     numeric = ("district", "year", "month", "n_lag1", "n_lag2", "n_lag3", "n_lag12")
-    fm = M.to_vectors(FE.feature_matrix(d, "n", numeric, (), "drop", keep=("split", "district", "year", "month")))
+    fm = M.to_vectors(FE.feature_matrix(d, "n", numeric, (), "drop", keep=("split",)))
     model = M.fit(M.materialise(fm.where(F.col("split") == "train")), M.regressor("forest"))
+    ym = F.col("id") % 100000
     return model.transform(fm.where(F.col("split") == "test")).select(
-        "district", "year", "month", F.col("label").alias("actual"), F.col("prediction").cast("double"))
+        (F.col("id") / 100000).cast("int").alias("district"), (ym / 12).cast("int").alias("year"),
+        (ym % 12 + 1).cast("int").alias("month"), F.col("label").alias("actual"),
+        F.col("prediction").cast("double"))
 
 
 def feature_importance(spark, tables_dir, top_n: int = 20):

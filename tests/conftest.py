@@ -24,7 +24,8 @@ def spark():
 
     scratch = tempfile.mkdtemp(prefix="patrolstat-test-")
     session = build_session("patrolstat-tests", master="local[*]", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+                            extra={"spark.driver.memory": "8g",
+                                   "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                                    "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
