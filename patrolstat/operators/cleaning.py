@@ -18,11 +18,6 @@ from patrolstat.functions.lookup import (
 )
 
 
-def _row_hash(df: DataFrame) -> Column:
-    """A deterministic last tie-break, so reruns keep the same row."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
-
-
 def drop_unlocated(df: DataFrame, columns=("location", "latitude", "longitude")) -> DataFrame:
     """Keep rows whose location columns are all present."""
     cols = [c for c in columns if c in df.columns]
@@ -32,9 +27,11 @@ def drop_unlocated(df: DataFrame, columns=("location", "latitude", "longitude"))
 def latest_version_per_id(df: DataFrame, key="id", version="updated_on", tiebreak=()) -> DataFrame:
     """One row per id: the latest `updated_on` (NULL is oldest), then the
     latest of the `tiebreak` columns (for example the export date);
-    exact copies collapse."""
+    exact copies collapse. Rows still tied are copies, so any one will do;
+    no tie-break over all columns is added, which keeps column pruning
+    working for queries that read only a few columns."""
     order = [F.col(version).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tiebreak]
-    w = Window.partitionBy(key).orderBy(*order, _row_hash(df).desc())
+    w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
@@ -43,12 +40,12 @@ def dedup_first_case(df: DataFrame, key="case_number", order_by=("id",),
     """Keep the first row per case number: lowest id, then the latest version.
 
     All NULL case numbers form one group that keeps one row, as a pandas
-    `drop_duplicates` would.
+    `drop_duplicates` would. Rows still tied share id and version and are
+    copies of one record.
     """
     order = [F.col(c).asc_nulls_last() for c in order_by]
     if version in df.columns:
         order.append(F.col(version).desc_nulls_last())
-    order.append(_row_hash(df).desc())
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 

@@ -276,3 +276,22 @@ def class_weights(spark, tables_dir, mode: str = "balanced"):
 def assign_folds(spark, tables_dir, k: int = 5, seed: int = 42, stratified: bool = True):
     fm = FE.feature_matrix(clean(spark, tables_dir))
     return FE.assign_folds(fm, k, seed, stratified).select("id", "label", "fold")
+
+
+def knn_beat_classifier(spark, tables_dir, k: int = 5, q: float = 0.75):
+    """Beats labelled top-quartile by incident count, classified by a vote of
+    their k nearest other beats on standardised location and rates."""
+    from patrolstat.operators.neighbours import knn_vote, standardise
+
+    c = clean(spark, tables_dir).where(F.col("beat").isNotNull())
+    beats = c.groupBy("beat").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"),
+        F.avg(F.col("arrest").cast("int")).alias("arrest_rate"), F.avg(F.col("domestic").cast("int")).alias("domestic_rate"))
+    thr = beats.agg(F.percentile(F.col("n").cast("double"), F.lit(q)).alias("_t"))
+    from patrolstat.operators.ranking import attach_scalar
+    beats = attach_scalar(beats, thr).withColumn("label", (F.col("n") >= F.col("_t")).cast("int")).drop("_t")
+    feats = ("lat", "lon", "arrest_rate", "domestic_rate")
+    beats = standardise(beats.fillna(0.0, subset=list(feats)), feats)
+    beats = M.materialise(beats)
+    return knn_vote(beats, "beat", feats, "label", k).select(
+        F.col("beat").cast("int"), "label", "prediction", "probability")

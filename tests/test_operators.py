@@ -196,3 +196,18 @@ def test_top_types_per_season_window_is_per_season(spark):
     assert set(out) == {("Winter", "A"), ("Summer", "B")}
     assert out[("Winter", "A")]["season_total"] == 5
     assert out[("Summer", "B")]["season_share"] == pytest.approx(100 * 4 / 9)
+
+
+def test_grid_knn_equals_brute_force(spark):
+    from patrolstat.operators.neighbours import knn
+    rng = random.Random(4)
+    pts = [(i, rng.gauss(0, 1), rng.gauss(0, 1), rng.uniform(-3, 3)) for i in range(150)]
+    pts += [(500, 40.0, 40.0, 40.0), (501, 40.5, 40.0, 40.0)]  # far-away outliers need coarser rounds
+    df = spark.createDataFrame(pts, "id long, a double, b double, c double")
+    got = {}
+    for r in knn(df, "id", ("a", "b", "c"), k=4, cell=0.3).collect():
+        got.setdefault(r["id"], []).append((r["rank"], r["neighbour"]))
+    for i, *p in pts:
+        others = sorted(((sum((x - y) ** 2 for x, y in zip(p, q)) ** 0.5, j) for j, *q in pts if j != i))
+        want = [j for _, j in others[:4]]
+        assert [n for _, n in sorted(got[i])] == want, i
