@@ -100,25 +100,39 @@ def class_weights(df: DataFrame, label: str = "label", mode: str = "balanced") -
     return df.join(w, label, "left")
 
 
+def bucketed_rank(df: DataFrame, order_key: Column, group=(), key: str = "id",
+                  rows_per_bucket: int = 2_000_000, n_rows: int | None = None) -> DataFrame:
+    """Add `_rank`, a 0-based position of each row within its group, without
+    a window over a whole group. The order is by a hash bucket of
+    `order_key`, then `order_key` and `key` inside the bucket: a fixed,
+    repeatable order (not the sorted order of `order_key`), which is what
+    seeded folds and deals need.
+
+    Rows are spread over hash buckets of about `rows_per_bucket` rows; a
+    running sum over the small bucket-size table gives each bucket's offset,
+    and the rank is the offset plus the position inside the bucket.
+    """
+    n = n_rows if n_rows is not None else df.count()
+    buckets = max(1, math.ceil(n / rows_per_bucket))
+    grp = list(group)
+    d = df.withColumns({"_o": order_key, "_b": F.pmod(F.xxhash64(order_key), F.lit(buckets))})
+    sizes = d.groupBy(*grp, "_b").agg(F.count(F.lit(1)).alias("_size"))
+    w_off = Window.partitionBy(*grp).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_size").over(w_off), F.lit(0))).drop("_size")
+    d = d.join(offsets, [*grp, "_b"], "left")
+    w_in = Window.partitionBy(*grp, "_b").orderBy("_o", key)
+    return d.withColumn("_rank", F.col("_off") + F.row_number().over(w_in) - 1).drop("_o", "_b", "_off")
+
+
 def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, stratified: bool = True,
                  label: str = "label", key: str = "id", rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Seeded k-fold assignment; within each label (or overall) fold sizes
     differ by at most one, and the result does not depend on partitioning.
 
-    The order is a seeded hash of the key. Rows are spread over hash buckets
-    so that no window holds more than about `rows_per_bucket` rows; a
-    running sum over the (small) bucket count table gives each bucket's
-    offset, and rank = offset + position in bucket.
+    Rows are ranked within the label by a seeded hash of the key (see
+    `bucketed_rank`) and dealt to folds round-robin.
     """
-    n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
     h = F.xxhash64(F.lit(int(seed)), F.col(key))
     grp = [label] if stratified else []
-    d = df.withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets))})
-    sizes = d.groupBy(*grp, "_b").agg(F.count(F.lit(1)).alias("_size"))
-    w_off = Window.partitionBy(*grp).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_size").over(w_off), F.lit(0))).drop("_size")
-    d = d.join(offsets, [*grp, "_b"], "left")
-    w_in = Window.partitionBy(*grp, "_b").orderBy("_h", key)
-    rank = F.col("_off") + F.row_number().over(w_in) - 1
-    return d.withColumn("fold", F.pmod(rank, F.lit(k)).cast("int")).drop("_h", "_b", "_off")
+    ranked = bucketed_rank(df, h, grp, key, rows_per_bucket)
+    return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_rank")

@@ -21,31 +21,44 @@ def _cells(cols, h):
 
 
 def knn(points: DataFrame, key: str, features, k: int = 5, cell: float = 0.5,
-        exclude_self: bool = True, max_rounds: int = 40) -> DataFrame:
+        exclude_self: bool = True, max_rounds: int = 40, grid_dims: int = 3,
+        candidates: DataFrame | None = None) -> DataFrame:
     """(key, neighbour, dist, rank) for the k nearest points of every point,
-    Euclidean distance, ties by neighbour key ascending."""
+    Euclidean distance over all features, ties by neighbour key ascending.
+
+    Only the `grid_dims` features with the widest spread are gridded: a point
+    outside the searched block differs by more than one cell in a gridded
+    feature, so it is farther than the cell size whatever the other features
+    are, and the stopping rule stays exact. `candidates` (default: the
+    points themselves) is the set neighbours are drawn from."""
     from patrolstat.session import checkpoint_dir
 
     checkpoint_dir(points.sparkSession)
     feats = list(features)
     d = len(feats)
-    offsets = F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in itertools.product((-1, 0, 1), repeat=d)])
     pts = points.select(F.col(key).alias("_k"), *[F.col(c).cast("double").alias(f"_f{i}") for i, c in enumerate(feats)])
+    pool = pts if candidates is None else candidates.select(
+        F.col(key).alias("_k"), *[F.col(c).cast("double").alias(f"_f{i}") for i, c in enumerate(feats)])
     fcols = [f"_f{i}" for i in range(d)]
-    spread = pts.agg(*[(F.max(c) - F.min(c)).alias(c) for c in fcols]).first()
-    extent = max([spread[c] or 0.0 for c in fcols] + [0.0])
-    n_points = pts.count()
-    wanted = min(k, n_points - (1 if exclude_self else 0))
+    spread = pool.unionByName(pts).agg(*[(F.max(c) - F.min(c)).alias(c) for c in fcols]).first()
+    widths = {c: spread[c] or 0.0 for c in fcols}
+    gcols = sorted(fcols, key=lambda c: -widths[c])[:max(1, min(grid_dims, d))]
+    gcols = [c for c in fcols if c in gcols]
+    g = len(gcols)
+    offsets = F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in itertools.product((-1, 0, 1), repeat=g)])
+    extent = max([widths[c] for c in gcols] + [0.0])
+    n_points = pool.count()
+    wanted = min(k, n_points - (1 if exclude_self and candidates is None else 0))
     pending = pts
     results = None
     h = cell
     for _ in range(max_rounds):
         last = h > extent
-        cand = pts.select(F.col("_k").alias("_n"), *[F.col(c).alias(f"_n{c}") for c in fcols],
-                          *[x.alias(f"_c{i}") for i, x in enumerate(_cells(fcols, h))])
+        cand = pool.select(F.col("_k").alias("_n"), *[F.col(c).alias(f"_n{c}") for c in fcols],
+                           *[x.alias(f"_c{i}") for i, x in enumerate(_cells(gcols, h))])
         q = pending.withColumn("_off", F.explode(offsets)).select(
-            "_k", *fcols, *[(x + F.col("_off")[i]).alias(f"_c{i}") for i, x in enumerate(_cells(fcols, h))])
-        pairs = q.join(cand, [f"_c{i}" for i in range(d)])
+            "_k", *fcols, *[(x + F.col("_off")[i]).alias(f"_c{i}") for i, x in enumerate(_cells(gcols, h))])
+        pairs = q.join(cand, [f"_c{i}" for i in range(g)])
         if exclude_self:
             pairs = pairs.where(F.col("_k") != F.col("_n"))
         dist = F.sqrt(sum(((F.col(c) - F.col(f"_n{c}")) ** 2 for c in fcols), F.lit(0.0)))

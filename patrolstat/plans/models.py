@@ -295,3 +295,13 @@ def knn_beat_classifier(spark, tables_dir, k: int = 5, q: float = 0.75):
     beats = M.materialise(beats)
     return knn_vote(beats, "beat", feats, "label", k).select(
         F.col("beat").cast("int"), "label", "prediction", "probability")
+
+
+def smote_oversample(spark, tables_dir, k: int = 5, seed: int = 42):
+    """The chronological training rows of the arrest feature matrix, with
+    each smaller class raised to the largest by SMOTE."""
+    from patrolstat.operators.oversample import smote
+
+    c = prepared(spark, tables_dir)
+    fm = _matrix(c, "arrest", ARREST_NUMERIC, CODES, "fill").where(F.col("split") == "train").drop("split")
+    return smote(M.materialise(fm), k, seed)

@@ -211,3 +211,28 @@ def test_grid_knn_equals_brute_force(spark):
         others = sorted(((sum((x - y) ** 2 for x, y in zip(p, q)) ** 0.5, j) for j, *q in pts if j != i))
         want = [j for _, j in others[:4]]
         assert [n for _, n in sorted(got[i])] == want, i
+
+
+def test_smote_balances_classes_on_segments(spark):
+    from patrolstat.operators.oversample import smote
+    rng = random.Random(8)
+    rows = [(i, [rng.uniform(0, 1), rng.uniform(0, 1)], 1.0 if i % 4 == 0 else 0.0) for i in range(80)]
+    fm = spark.createDataFrame(rows, "id long, features array<double>, label double")
+    out = smote(fm, k=3, seed=5).collect()
+    counts = {}
+    for r in out:
+        counts[r["label"]] = counts.get(r["label"], 0) + 1
+    assert counts[0.0] == counts[1.0] == 60
+    minority = [r["features"] for r in rows_of(rows, 1.0)]
+    xs = [p[0] for p in minority]
+    ys = [p[1] for p in minority]
+    for r in out:
+        if r["synthetic"]:
+            x, y = r["features"]
+            assert min(xs) <= x <= max(xs) and min(ys) <= y <= max(ys)
+    again = sorted((r["id"], r["sample"], tuple(r["features"])) for r in smote(fm.repartition(5), k=3, seed=5).collect())
+    assert again == sorted((r["id"], r["sample"], tuple(r["features"])) for r in out)
+
+
+def rows_of(rows, label):
+    return [{"features": f} for _, f, lab in rows if lab == label]
