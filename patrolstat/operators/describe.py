@@ -23,7 +23,6 @@ from patrolstat.operators.ranking import (
 from patrolstat.presets import DAY_NAMES
 
 
-
 def _all() -> Window:
     """A window over all rows; used only on aggregated (group-sized) rows."""
     return Window.partitionBy()
@@ -339,8 +338,10 @@ def yoy_change(df: DataFrame, k_types: int = 15, keep: int = 8) -> DataFrame:
     yt = base.groupBy("year", "primary_type").agg(F.count(F.lit(1)).alias("n"))
     yt = yt.withColumn("_max", F.max("year").over(_all())).where("year < _max").drop("_max")
     totals = yt.groupBy("primary_type").agg(F.sum("n").alias("n"))
-    types = top_k(totals, "primary_type", k_types).select("primary_type")
-    grid = yt.select("year").distinct().join(F.broadcast(types), how="cross")
+    # at most k_types names: the grid is the observed years times this short list
+    types = [r["primary_type"] for r in top_k(totals, "primary_type", k_types).collect()]
+    grid = yt.select("year").distinct().withColumn(
+        "primary_type", F.explode(F.array(*[F.lit(t) for t in types]) if types else F.array().cast("array<string>")))
     full = grid.join(yt, ["year", "primary_type"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
     w = Window.partitionBy("primary_type").orderBy("year")
     prev = F.lag("n").over(w)
@@ -358,12 +359,15 @@ def stacked_bands(df: DataFrame, k: int = 6) -> DataFrame:
     order from a baseline of minus half the month's total."""
     base = df.where(F.col("ts").isNotNull() & F.col("primary_type").isNotNull())
     base = base.withColumn("month_start", F.trunc(F.to_date("ts"), "month"))
-    top = top_k(value_counts(base, "primary_type"), "primary_type", k)
-    top = top.select("primary_type", F.row_number().over(Window.orderBy(F.desc("n"), "primary_type")).alias("_rank"))
+    # at most k names, in frequency order
+    types = top_values_list(base, "primary_type", k)
+    ranks = F.array(*[F.struct(F.lit(t).alias("primary_type"), F.lit(i + 1).alias("_rank"))
+                      for i, t in enumerate(types)]) if types else F.array().cast(
+        "array<struct<primary_type:string,_rank:int>>")
     months = base.select("month_start").distinct()
-    counts = (base.join(F.broadcast(top.select("primary_type")), "primary_type", "left_semi")
+    counts = (base.where(F.col("primary_type").isin(*types))
               .groupBy("month_start", "primary_type").agg(F.count(F.lit(1)).alias("n")))
-    grid = months.join(F.broadcast(top), how="cross")
+    grid = months.withColumn("_t", F.explode(ranks)).select("month_start", "_t.primary_type", "_t._rank")
     full = grid.join(counts, ["month_start", "primary_type"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
     wm = Window.partitionBy("month_start")
     below = F.sum("n").over(wm.orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1))

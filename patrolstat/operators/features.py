@@ -41,8 +41,10 @@ def one_hot_long(df: DataFrame, column: str, key: str = "id") -> DataFrame:
     (sorted) level, value 1 when the row has that level; NULL is 0 everywhere."""
     levels = (df.where(F.col(column).isNotNull())
               .agg(F.array_sort(F.collect_set(F.col(column).cast("string"))).alias("_lv")))
+    from patrolstat.operators.ranking import attach_scalar
+
     kept = levels.select(F.slice("_lv", 2, F.greatest(F.size("_lv") - 1, F.lit(0))).alias("_lv"))
-    j = df.select(key, F.col(column).cast("string").alias("_v")).join(F.broadcast(kept), how="cross")
+    j = attach_scalar(df.select(key, F.col(column).cast("string").alias("_v")), kept)
     return j.select(key, F.explode("_lv").alias("level"), "_v").select(
         key, "level", F.coalesce((F.col("_v") == F.col("level")).cast("int"), F.lit(0)).alias("value"))
 
@@ -87,10 +89,10 @@ def class_weights(df: DataFrame, label: str = "label", mode: str = "balanced") -
     """Per-row training weight: balanced n / (classes * n_label), or with
     mode='ratio' negatives/positives on positives and 1 on negatives."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    totals = counts.agg(F.sum("_n").alias("_total"), F.count(F.lit(1)).alias("_k"),
-                        F.sum(F.when(F.col(label) == 1, F.col("_n"))).alias("_pos"),
-                        F.sum(F.when(F.col(label) == 0, F.col("_n"))).alias("_neg"))
-    w = counts.join(F.broadcast(totals), how="cross")
+    every = Window.partitionBy()  # over the per-class counts only
+    w = counts.withColumns({"_total": F.sum("_n").over(every), "_k": F.count(F.lit(1)).over(every),
+                            "_pos": F.sum(F.when(F.col(label) == 1, F.col("_n"))).over(every),
+                            "_neg": F.sum(F.when(F.col(label) == 0, F.col("_n"))).over(every)})
     if mode == "balanced":
         w = w.select(label, (F.col("_total") / (F.col("_k") * F.col("_n"))).alias("weight"))
     elif mode == "ratio":
