@@ -328,3 +328,55 @@ TEMPORAL_SPLIT_SQL = _over_clean("""
 SELECT id, ts, CASE WHEN row_number() OVER (ORDER BY ts NULLS LAST, id)
                          <= floor(0.8 * count(*) OVER ()) THEN 'train' ELSE 'test' END AS split
 FROM clean""")
+
+STANDARD_SCALE_SQL = _over_clean("""
+, b AS (SELECT id, CAST(hour AS DOUBLE) AS hour, CAST(month AS DOUBLE) AS month,
+               CAST(day_of_week AS DOUBLE) AS day_of_week, CAST(district AS DOUBLE) AS district FROM clean
+        WHERE hour IS NOT NULL AND month IS NOT NULL AND day_of_week IS NOT NULL AND district IS NOT NULL)
+SELECT id,
+  CASE WHEN stddev_pop(hour) OVER () > 0 THEN (hour - avg(hour) OVER ()) / stddev_pop(hour) OVER () ELSE 0.0 END AS hour_z,
+  CASE WHEN stddev_pop(month) OVER () > 0 THEN (month - avg(month) OVER ()) / stddev_pop(month) OVER () ELSE 0.0 END AS month_z,
+  CASE WHEN stddev_pop(day_of_week) OVER () > 0
+       THEN (day_of_week - avg(day_of_week) OVER ()) / stddev_pop(day_of_week) OVER () ELSE 0.0 END AS day_of_week_z,
+  CASE WHEN stddev_pop(district) OVER () > 0
+       THEN (district - avg(district) OVER ()) / stddev_pop(district) OVER () ELSE 0.0 END AS district_z
+FROM b""")
+
+MINMAX_PROFILE_SQL = _over_clean(f"""
+, rates AS (SELECT primary_type, avg(CAST(arrest AS INTEGER)) AS rate FROM clean
+            WHERE primary_type IS NOT NULL GROUP BY 1),
+top AS (SELECT primary_type FROM clean WHERE primary_type IS NOT NULL
+        GROUP BY 1 ORDER BY count(*) DESC, primary_type LIMIT 5),
+b AS (SELECT c.id, c.primary_type, CAST(c.hour AS DOUBLE) AS h, CAST(c.month AS DOUBLE) AS m,
+             CAST({SEVERITY_TIER_SQL.replace("primary_type", "c.primary_type")} AS DOUBLE) AS s,
+             r.rate AS r, CAST(c.district AS DOUBLE) AS d
+      FROM clean c JOIN rates r ON c.primary_type = r.primary_type
+      WHERE c.primary_type IN (SELECT primary_type FROM top)
+        AND c.hour IS NOT NULL AND c.month IS NOT NULL AND c.district IS NOT NULL)
+SELECT id, primary_type,
+  (h - min(h) OVER ()) / (max(h) OVER () - min(h) OVER () + 1e-9) AS hour_s,
+  (m - min(m) OVER ()) / (max(m) OVER () - min(m) OVER () + 1e-9) AS month_s,
+  (s - min(s) OVER ()) / (max(s) OVER () - min(s) OVER () + 1e-9) AS severity_s,
+  (r - min(r) OVER ()) / (max(r) OVER () - min(r) OVER () + 1e-9) AS rate_s,
+  (d - min(d) OVER ()) / (max(d) OVER () - min(d) OVER () + 1e-9) AS district_s
+FROM b""")
+
+
+def _fixed_holiday_sql(d: str) -> str:
+    return (f"((month({d}) = 1 AND day({d}) = 1) OR (month({d}) = 6 AND day({d}) = 19 AND year({d}) >= 2021) "
+            f"OR (month({d}) = 7 AND day({d}) = 4) OR (month({d}) = 11 AND day({d}) = 11) "
+            f"OR (month({d}) = 12 AND day({d}) = 25))")
+
+
+HOLIDAY_FLAG_SQL = _over_clean(f"""
+, d AS (SELECT id, ts, CAST(ts AS DATE) AS d FROM clean)
+SELECT id, ts, CASE WHEN d IS NULL THEN NULL ELSE (
+  {_fixed_holiday_sql('d')}
+  OR (isodow(d) = 5 AND {_fixed_holiday_sql("CAST(d + INTERVAL 1 DAY AS DATE)")})
+  OR (isodow(d) = 1 AND {_fixed_holiday_sql("CAST(d - INTERVAL 1 DAY AS DATE)")})
+  OR (isodow(d) = 1 AND month(d) IN (1, 2) AND day(d) BETWEEN 15 AND 21)
+  OR (isodow(d) = 1 AND month(d) = 5 AND day(d) >= 25)
+  OR (isodow(d) = 1 AND month(d) = 9 AND day(d) <= 7)
+  OR (isodow(d) = 1 AND month(d) = 10 AND day(d) BETWEEN 8 AND 14)
+  OR (isodow(d) = 4 AND month(d) = 11 AND day(d) BETWEEN 22 AND 28)) END AS is_holiday
+FROM d""")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from patrolstat.plans import descriptive as D
+from patrolstat.plans import series as SE
 from patrolstat.plans import tables as T
 from sqlcheck import assert_same
 
@@ -47,6 +48,17 @@ CASES = {
     "keep_top_categories": (D.keep_top_categories, D.KEEP_TOP_CATEGORIES_SQL),
     "top_values": (D.top_values, D.TOP_VALUES_SQL),
     "temporal_split": (D.temporal_split, D.TEMPORAL_SPLIT_SQL),
+    "standard_scale": (D.standard_scale, D.STANDARD_SCALE_SQL),
+    "minmax_profile": (D.minmax_profile, D.MINMAX_PROFILE_SQL),
+    "holiday_flag": (T.holiday_flag, D.HOLIDAY_FLAG_SQL),
+    "lag_features": (SE.lag_features, SE.LAG_FEATURES_SQL),
+    "rolling_features": (SE.rolling_features, SE.ROLLING_FEATURES_SQL),
+    "resample_counts": (SE.resample_counts, SE.RESAMPLE_COUNTS_SQL),
+    "moving_average": (SE.moving_average, SE.MOVING_AVERAGE_SQL),
+    "forecast_features": (SE.forecast_features, SE.FORECAST_FEATURES_SQL),
+    "regression_metrics": (SE.regression_metrics, SE.REGRESSION_METRICS_SQL),
+    "confusion_matrix": (SE.confusion_matrix, SE.CONFUSION_MATRIX_SQL),
+    "roc_auc": (SE.roc_auc, SE.ROC_AUC_SQL),
 }
 
 
