@@ -380,3 +380,37 @@ SELECT id, ts, CASE WHEN d IS NULL THEN NULL ELSE (
   OR (isodow(d) = 1 AND month(d) = 10 AND day(d) BETWEEN 8 AND 14)
   OR (isodow(d) = 4 AND month(d) = 11 AND day(d) BETWEEN 22 AND 28)) END AS is_holiday
 FROM d""")
+
+HOTSPOT_LABEL_SQL = _over_clean("""
+, beats AS (SELECT beat, count(*) AS beat_count FROM clean WHERE beat IS NOT NULL GROUP BY 1),
+thr AS (SELECT quantile_cont(beat_count, 0.8) AS threshold FROM beats)
+SELECT c.id, c.beat, b.beat_count, t.threshold,
+       CAST(CASE WHEN b.beat_count >= t.threshold THEN 1 ELSE 0 END AS INTEGER) AS is_hotspot
+FROM clean c LEFT JOIN beats b ON c.beat = b.beat CROSS JOIN thr t""")
+
+EXTREME_GROUPS_SQL = _over_clean("""
+, m AS (SELECT strftime(ts, '%Y-%m') AS k, count(*) AS n FROM clean WHERE ts IS NOT NULL GROUP BY 1),
+d AS (SELECT district AS k, count(*) AS n FROM clean WHERE district IS NOT NULL GROUP BY 1),
+a AS (SELECT community_area AS k, count(*) AS n FROM clean WHERE community_area IS NOT NULL GROUP BY 1)
+SELECT * FROM (SELECT 'peak_month' AS kind, 1 AS rank, k AS key_value, n FROM m ORDER BY n DESC, k LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'busiest_district', 1, CAST(k AS VARCHAR), n FROM d ORDER BY n DESC, k LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'quietest_district', 1, CAST(k AS VARCHAR), n FROM d ORDER BY n, k LIMIT 1)
+UNION ALL SELECT 'top_area', CAST(row_number() OVER (ORDER BY n DESC, k) AS INTEGER), CAST(k AS VARCHAR), n
+  FROM (SELECT * FROM a ORDER BY n DESC, k LIMIT 5)
+UNION ALL SELECT 'bottom_area', CAST(row_number() OVER (ORDER BY n, k) AS INTEGER), CAST(k AS VARCHAR), n
+  FROM (SELECT * FROM a ORDER BY n, k LIMIT 5)""")
+
+TYPE_COLOCATION_SQL = _over_clean("""
+, top AS (SELECT primary_type, count(*) AS n FROM clean WHERE beat IS NOT NULL AND primary_type IS NOT NULL
+          GROUP BY 1 ORDER BY n DESC, primary_type LIMIT 8),
+bt AS (SELECT beat, primary_type, count(*) AS c FROM clean
+       WHERE beat IS NOT NULL AND primary_type IN (SELECT primary_type FROM top) GROUP BY 1, 2),
+grid AS (SELECT b.beat, t.primary_type, coalesce(bt.c, 0) AS c
+         FROM (SELECT DISTINCT beat FROM bt) b CROSS JOIN top t LEFT JOIN bt USING (beat, primary_type)),
+sh AS (SELECT beat, primary_type, c / sum(c) OVER (PARTITION BY beat) AS share FROM grid),
+pairs AS (SELECT a.primary_type AS type_a, b.primary_type AS type_b, a.share AS x, b.share AS y
+          FROM sh a JOIN sh b ON a.beat = b.beat AND a.primary_type < b.primary_type),
+r AS (SELECT type_a, type_b, CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(y, x) END AS r
+      FROM pairs GROUP BY 1, 2)
+SELECT r.type_a, r.type_b, r.r, abs(r.r) > 0.45 AS strong, ta.n AS n_a, tb.n AS n_b
+FROM r JOIN top ta ON ta.primary_type = r.type_a JOIN top tb ON tb.primary_type = r.type_b""")

@@ -160,10 +160,8 @@ def area_counts(spark, tables_dir, layer: str = "community"):
 
 # ---- reference SQL ---------------------------------------------------------
 # DuckDB statements over the raw tables (views named incident_raw and
-# area_shape) that state what the typing and cleaning jobs return. Tests
-# compare the Spark results with them. Spatial imputation has no SQL
-# counterpart here, so the cleaned view leaves ward, community area and beat
-# as typed; statements over it avoid those columns.
+# area_shape) that state what the typing and cleaning jobs return, including
+# the point-in-polygon imputation. Tests compare the Spark results with them.
 
 def _t(c: str) -> str:
     return f"NULLIF(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
@@ -214,7 +212,66 @@ typed AS (
   FROM incident_raw
 )"""
 
-CLEAN_CTE_SQL = TYPED_CTE_SQL + f""",
+def _contains_duck(polys: str, x: str, y: str) -> str:
+    """DuckDB boolean: point strictly inside a multipolygon (odd crossings over
+    all rings, points on an edge excluded)."""
+    ax, ay = "r[i][1]", "r[i][2]"
+    bx, by = "r[(i % len(r)) + 1][1]", "r[(i % len(r)) + 1][2]"
+    cross = (f"CASE WHEN ({ay} > {y}) <> ({by} > {y}) THEN CASE WHEN {x} < ({bx} - {ax}) * ({y} - {ay}) "
+             f"/ ({by} - {ay}) + {ax} THEN 1 ELSE 0 END ELSE 0 END")
+    edge = (f"CASE WHEN ({bx} - {ax}) * ({y} - {ay}) - ({by} - {ay}) * ({x} - {ax}) = 0 "
+            f"AND {x} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) "
+            f"AND {y} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}) THEN 1 ELSE 0 END")
+
+    def total(term):
+        return (f"coalesce(list_sum([coalesce(list_sum([CASE WHEN len(r) < 2 THEN 0 ELSE "
+                f"coalesce(list_sum([{term} FOR i IN range(1, len(r) + 1)]), 0) END FOR r IN p]), 0) "
+                f"FOR p IN {polys}]), 0)")
+    return f"({total(cross)} % 2 = 1 AND {total(edge)} = 0)"
+
+
+BOUNDARY_CTE_SQL = f"""
+shapes AS (
+  SELECT shape_id, layer, {_int('area_key')} AS area_id, name,
+    CASE json_extract_string(geometry, '$.type')
+      WHEN 'Polygon' THEN [CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])]
+      WHEN 'MultiPolygon' THEN CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]) END AS raw_polys
+  FROM area_shape
+), parts AS (
+  SELECT * EXCLUDE (raw_polys),
+    [q FOR q IN [[r FOR r IN p IF len(r) > 0] FOR p IN raw_polys] IF len(q) > 0] AS polygons
+  FROM shapes
+), feat AS (
+  SELECT shape_id, layer, area_id, name,
+    CAST(row_number() OVER (PARTITION BY layer ORDER BY shape_id) - 1 AS INTEGER) AS feature_pos, polygons
+  FROM parts WHERE area_id IS NOT NULL AND area_id <> 0 AND polygons IS NOT NULL AND len(polygons) > 0
+)"""
+
+
+def _impute_cte(source: str, out: str) -> str:
+    """CTE `out`: rows of `source` with NULL ward, community area and beat
+    filled from the feature (lowest feature_pos) that contains the point."""
+    contains = _contains_duck("f.polygons", "n.longitude", "n.latitude")
+    return f""",
+need_{out} AS (
+  SELECT id, latitude, longitude FROM {source}
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+    AND (ward IS NULL OR community_area IS NULL OR beat IS NULL)
+), hits_{out} AS (
+  SELECT n.id, f.layer, arg_min(f.area_id, f.feature_pos) AS area_id
+  FROM need_{out} n JOIN feat f ON f.layer IN ('ward', 'community', 'beat') AND {contains}
+  GROUP BY n.id, f.layer
+), {out} AS (
+  SELECT s.* REPLACE (
+    CAST(coalesce(s.ward, (SELECT h.area_id FROM hits_{out} h WHERE h.id = s.id AND h.layer = 'ward')) AS INTEGER) AS ward,
+    CAST(coalesce(s.community_area, (SELECT h.area_id FROM hits_{out} h
+                                     WHERE h.id = s.id AND h.layer = 'community')) AS INTEGER) AS community_area,
+    CAST(coalesce(s.beat, (SELECT h.area_id FROM hits_{out} h WHERE h.id = s.id AND h.layer = 'beat')) AS INTEGER) AS beat)
+  FROM {source} s
+)"""
+
+
+CLEAN_CTE_SQL = TYPED_CTE_SQL + "," + BOUNDARY_CTE_SQL + f""",
 per_id AS (
   SELECT * FROM typed
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_on DESC NULLS LAST) = 1
@@ -222,11 +279,11 @@ per_id AS (
   SELECT * FROM per_id
   QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY id, updated_on DESC NULLS LAST) = 1
 ), boxed AS (
-  SELECT * FROM per_case
+  SELECT * REPLACE (coalesce(district, beat // 100) AS district) FROM per_case
   WHERE NOT ((latitude IS NOT NULL AND (latitude = 0 OR latitude NOT BETWEEN 41.60 AND 42.05))
           OR (longitude IS NOT NULL AND (longitude = 0 OR longitude NOT BETWEEN -87.95 AND -87.50)))
-), clean AS (
-  SELECT * REPLACE (coalesce(district, beat // 100) AS district, year(ts) AS year),
+){_impute_cte('boxed', 'located')}, clean AS (
+  SELECT * REPLACE (year(ts) AS year),
     {_category_sql('location_description')} AS location_category,
     coalesce(starts_with(iucr, '9') AND upper(primary_type) = 'HOMICIDE', false) AS code_mismatch,
     quarter(ts) AS quarter, month(ts) AS month, monthname(ts) AS month_name, day(ts) AS day,
@@ -234,7 +291,7 @@ per_id AS (
     isodow(ts) >= 6 AS is_weekend,
     CASE WHEN month(ts) IN (12, 1, 2) THEN 'Winter' WHEN month(ts) IN (3, 4, 5) THEN 'Spring'
          WHEN month(ts) IN (6, 7, 8) THEN 'Summer' WHEN month(ts) IN (9, 10, 11) THEN 'Fall' END AS season
-  FROM boxed
+  FROM located
 )"""
 
 
@@ -324,3 +381,21 @@ def _null_summary_sql() -> str:
 
 
 NULL_SUMMARY_SQL = _null_summary_sql()
+
+
+CLEAN_INCIDENTS_SQL = _over_clean(
+    "SELECT id, case_number, ts, block, iucr, primary_type, description, location_description, arrest, "
+    "domestic, beat, district, ward, community_area, fbi_code, x_coordinate, y_coordinate, year, updated_on, "
+    "latitude, longitude, location, location_category, code_mismatch, quarter, month, month_name, day, hour, "
+    "day_of_week, day_name, is_weekend, season FROM clean")
+
+SPATIAL_IMPUTE_SQL = ("WITH " + TYPED_CTE_SQL + "," + BOUNDARY_CTE_SQL + _impute_cte("typed", "filled")
+                      + "\nSELECT id, latitude, longitude, ward, community_area, beat FROM filled")
+
+BOUNDARY_FEATURES_SQL = "WITH " + BOUNDARY_CTE_SQL + "\nSELECT * FROM feat"
+
+AREA_COUNTS_SQL = _over_clean("""
+SELECT f.layer, f.shape_id, f.area_id, f.name, c.n FROM feat f
+LEFT JOIN (SELECT community_area AS area_id, count(*) AS n FROM clean
+           WHERE community_area IS NOT NULL GROUP BY 1) c ON c.area_id = f.area_id
+WHERE f.layer = 'community'""")

@@ -11,6 +11,10 @@ from sqlcheck import assert_same
 
 CASES = {
     "typed_incidents": (T.typed_incidents, T.TYPED_INCIDENTS_SQL),
+    "clean_incidents": (T.clean_incidents, T.CLEAN_INCIDENTS_SQL),
+    "spatial_impute": (T.spatial_impute, T.SPATIAL_IMPUTE_SQL),
+    "boundary_features": (T.boundary_features, T.BOUNDARY_FEATURES_SQL),
+    "area_counts": (T.area_counts, T.AREA_COUNTS_SQL),
     "drop_unlocated": (T.drop_unlocated, T.DROP_UNLOCATED_SQL),
     "dedup_first_case": (T.dedup_first_case, T.DEDUP_FIRST_CASE_SQL),
     "parse_timestamps": (T.parse_timestamps, T.PARSE_TIMESTAMPS_SQL),
@@ -48,6 +52,9 @@ CASES = {
     "keep_top_categories": (D.keep_top_categories, D.KEEP_TOP_CATEGORIES_SQL),
     "top_values": (D.top_values, D.TOP_VALUES_SQL),
     "temporal_split": (D.temporal_split, D.TEMPORAL_SPLIT_SQL),
+    "hotspot_label": (D.hotspot_label, D.HOTSPOT_LABEL_SQL),
+    "extreme_groups": (D.extreme_groups, D.EXTREME_GROUPS_SQL),
+    "type_colocation": (D.type_colocation, D.TYPE_COLOCATION_SQL),
     "standard_scale": (D.standard_scale, D.STANDARD_SCALE_SQL),
     "minmax_profile": (D.minmax_profile, D.MINMAX_PROFILE_SQL),
     "holiday_flag": (T.holiday_flag, D.HOLIDAY_FLAG_SQL),
