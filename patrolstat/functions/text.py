@@ -48,27 +48,25 @@ def nan_to_null(c) -> Column:
 def parse_timestamp(c) -> Column:
     """Zone-less timestamp from 'M/d/yyyy h:mm:ss AM' or ISO 'yyyy-MM-dd[T ]HH:mm:ss'.
 
-    The fields are pulled out with regular expressions and assembled with
-    `try_make_timestamp_ntz`, so impossible dates (February 30), hours (25) or
-    minutes give NULL and the session time zone never shifts a value.
+    The text is checked against each layout once, split into its fields and
+    assembled with `try_make_timestamp_ntz`, so impossible dates (February
+    30), hours (25) or minutes give NULL and the session time zone never
+    shifts a value.
     """
     s = clean_text(c)
+    us = F.split(s, "[/: ]")
+    iso = F.split(s, "[-T: ]")
 
-    def us(i):
-        return F.regexp_extract(s, _US_TS, i)
+    def part(arr, i, t="string"):
+        return F.try_element_at(arr, F.lit(i + 1)).try_cast(t)
 
-    def iso(i):
-        return F.regexp_extract(s, _ISO_TS, i)
-
-    h12 = us(4).cast("int")
-    pm = F.upper(us(7)) == "PM"
+    h12 = part(us, 3, "int")
+    pm = F.upper(part(us, 6)) == "PM"
     hour = F.when((h12 >= 1) & (h12 <= 12), F.pmod(h12, F.lit(12)) + F.when(pm, 12).otherwise(0))
-    us_ts = F.try_make_timestamp_ntz(
-        us(3).cast("int"), us(1).cast("int"), us(2).cast("int"),
-        hour, us(5).cast("int"), us(6).cast("decimal(8,6)"))
-    iso_ts = F.try_make_timestamp_ntz(
-        iso(1).cast("int"), iso(2).cast("int"), iso(3).cast("int"),
-        iso(4).cast("int"), iso(5).cast("int"), iso(6).cast("decimal(8,6)"))
+    us_ts = F.try_make_timestamp_ntz(part(us, 2, "int"), part(us, 0, "int"), part(us, 1, "int"), hour,
+                                     part(us, 4, "int"), part(us, 5, "decimal(8,6)"))
+    iso_ts = F.try_make_timestamp_ntz(part(iso, 0, "int"), part(iso, 1, "int"), part(iso, 2, "int"),
+                                      part(iso, 3, "int"), part(iso, 4, "int"), part(iso, 5, "decimal(8,6)"))
     return (F.when(s.rlike(_US_TS), us_ts)
             .when(s.rlike(_ISO_TS), iso_ts)
             .cast("timestamp_ntz"))

@@ -86,7 +86,7 @@ def sample_rows(df: DataFrame, n: int, seed: int = 42, key: str = "id") -> DataF
 
 
 def order_threshold(df: DataFrame, rank: int, ts: str = "ts", key: str = "id",
-                    n_rows: int | None = None) -> dict | None:
+                    n_rows: int | None = None, tie: str | None = None) -> dict | None:
     """The row at 1-based position `rank` in the order (ts NULLs last, ts, key, row hash).
 
     Found by counting rows per bucket over a shrinking candidate set: NULL or
@@ -120,7 +120,7 @@ def order_threshold(df: DataFrame, rank: int, ts: str = "ts", key: str = "id",
         else:
             return None
         cand = cand.where(bucket.isNull() if chosen is None else bucket == F.lit(chosen))
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    h = F.col(tie) if tie else F.xxhash64(*[F.col(c) for c in df.columns])
     rows = (cand.select(t.alias("_t"), k.alias("_k"), h.alias("_h"))
             .orderBy(F.col("_t").asc_nulls_last(), F.col("_k").asc_nulls_last(), "_h")
             .limit(remaining).collect())
@@ -151,8 +151,15 @@ def temporal_split(df: DataFrame, frac: float = 0.8, ts: str = "ts", key: str =
     'train' and the rest as 'test'. Fails unless 0 < frac < 1."""
     if not 0 < frac < 1:
         raise ValueError("frac must lie strictly between 0 and 1")
-    n = df.count()
+    # the threshold search makes several passes over the order columns only;
+    # store that narrow projection once in the shared checkpoint folder
+    from patrolstat.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    narrow = df.select(F.col(ts).alias("_t"), F.col(key).alias("_k"), h.alias("_h")).checkpoint(eager=True)
+    n = narrow.count()
     k = int(n * frac)
-    thr = order_threshold(df, k, ts, key, n_rows=n)
+    thr = order_threshold(narrow, k, "_t", "_k", n_rows=n, tie="_h")
     cond = at_or_before(thr, df.columns, ts, key)
     return df.withColumn(out, F.when(cond, "train").otherwise("test"))
