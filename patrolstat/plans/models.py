@@ -20,7 +20,7 @@ from patrolstat.operators import models as M
 from patrolstat.operators import series as TS
 from patrolstat.operators.ranking import keep_top_categories, temporal_split
 from patrolstat.functions.lookup import severity_rank_expr
-from patrolstat.plans.tables import clean
+from patrolstat.plans.tables import _over_clean, clean
 
 
 def _flag01(c: str):
@@ -305,3 +305,23 @@ def smote_oversample(spark, tables_dir, k: int = 5, seed: int = 42):
     c = prepared(spark, tables_dir)
     fm = _matrix(c, "arrest", ARREST_NUMERIC, CODES, "fill").where(F.col("split") == "train").drop("split")
     return smote(M.materialise(fm), k, seed)
+
+
+# ---- reference SQL ---------------------------------------------------------
+# DuckDB statements for the encoders, over the raw tables.
+
+ONE_HOT_ENCODE_SQL = _over_clean("""
+, lv AS (SELECT level FROM (SELECT DISTINCT location_category AS level FROM clean
+                            WHERE location_category IS NOT NULL)
+         ORDER BY level OFFSET 1)
+SELECT c.id, lv.level, CAST(CASE WHEN c.location_category = lv.level THEN 1 ELSE 0 END AS INTEGER) AS value
+FROM clean c CROSS JOIN lv""")
+
+ORDINAL_ENCODE_SQL = _over_clean("""
+, ordered AS (SELECT *, row_number() OVER (ORDER BY ts NULLS LAST, id) AS pos, count(*) OVER () AS total
+              FROM clean),
+train AS (SELECT * FROM ordered WHERE pos <= floor(0.8 * total)),
+lv AS (SELECT level, CAST(dense_rank() OVER (ORDER BY level) - 1 AS INTEGER) AS code
+       FROM (SELECT DISTINCT coalesce(primary_type, 'nan') AS level FROM train))
+SELECT c.id, c.primary_type, coalesce(lv.code, -1) AS code
+FROM clean c LEFT JOIN lv ON coalesce(c.primary_type, 'nan') = lv.level""")

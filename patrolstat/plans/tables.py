@@ -399,3 +399,19 @@ SELECT f.layer, f.shape_id, f.area_id, f.name, c.n FROM feat f
 LEFT JOIN (SELECT community_area AS area_id, count(*) AS n FROM clean
            WHERE community_area IS NOT NULL GROUP BY 1) c ON c.area_id = f.area_id
 WHERE f.layer = 'community'""")
+
+
+def _nullity_correlation_sql() -> str:
+    from itertools import combinations
+
+    from patrolstat.sources.incidents import TYPED_COLUMNS
+    cols = sorted(TYPED_COLUMNS)
+    ind = ", ".join(f"CAST({c} IS NULL AS DOUBLE) AS {c}" for c in cols)
+    arms = " UNION ALL ".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, sum({a}) AS sa, sum({b}) AS sb, count(*) AS n, "
+        f"corr({b}, {a}) AS r FROM i" for a, b in combinations(cols, 2))
+    return _over_typed(f", i AS (SELECT {ind} FROM typed)\nSELECT col_a, col_b, r FROM ({arms}) "
+                       f"WHERE sa > 0 AND sa < n AND sb > 0 AND sb < n")
+
+
+NULLITY_CORRELATION_SQL = _nullity_correlation_sql()

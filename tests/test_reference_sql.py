@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from patrolstat.plans import descriptive as D
+from patrolstat.plans import models as MO
 from patrolstat.plans import series as SE
 from patrolstat.plans import tables as T
 from sqlcheck import assert_same
@@ -55,6 +56,9 @@ CASES = {
     "hotspot_label": (D.hotspot_label, D.HOTSPOT_LABEL_SQL),
     "extreme_groups": (D.extreme_groups, D.EXTREME_GROUPS_SQL),
     "type_colocation": (D.type_colocation, D.TYPE_COLOCATION_SQL),
+    "nullity_correlation": (T.nullity_correlation, T.NULLITY_CORRELATION_SQL),
+    "one_hot_encode": (MO.one_hot_encode, MO.ONE_HOT_ENCODE_SQL),
+    "ordinal_encode": (MO.ordinal_encode, MO.ORDINAL_ENCODE_SQL),
     "standard_scale": (D.standard_scale, D.STANDARD_SCALE_SQL),
     "minmax_profile": (D.minmax_profile, D.MINMAX_PROFILE_SQL),
     "holiday_flag": (T.holiday_flag, D.HOLIDAY_FLAG_SQL),
