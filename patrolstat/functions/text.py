@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_US_TS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
-_ISO_TS = r"^(\d{4})-(\d{1,2})-(\d{1,2})[T ](\d{1,2}):(\d{2}):(\d{2})$"
+# Timestamp layouts of the export (datetime patterns) and the text shape they
+# may take: one- or two-digit fields, a four-digit year, two-digit minutes and
+# seconds, a 12-hour clock with AM/PM or an ISO date with T or a blank.
+_TS_LAYOUTS = ("M/d/yyyy h:mm:ss a", "yyyy-M-d'T'H:mm:ss", "yyyy-M-d H:mm:ss")
+_TS_SHAPE = (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$"
+             r"|^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{2}:\d{2}$")
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 _WHOLE = r"^[+-]?\d+(\.0*)?$"
 _FLAG_TRUE = ("true", "True")
 _FLAG_FALSE = ("false", "False")
@@ -16,12 +21,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white space characters that outer trimming removes (those of the regex class \s).
+_WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def clean_text(c) -> Column:
     """Strip leading and trailing white space (tabs included); empty text is NULL.
 
-    `trim` only removes blanks, so a regular expression does the work.
+    `btrim` with an explicit character set removes tabs and line breaks too,
+    without running a regular expression over every value.
     """
-    s = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    s = F.btrim(_col(c), F.lit(_WHITE_SPACE))
     return F.when(s != "", s)
 
 
@@ -35,8 +45,7 @@ def parse_flag(c, true_tokens=_FLAG_TRUE, false_tokens=_FLAG_FALSE) -> Column:
 def whole_number(c) -> Column:
     """Integer from text such as '0111' or '35.0'; other text is NULL."""
     s = clean_text(c)
-    digits = F.regexp_extract(s, r"^([+-]?\d+)", 1)
-    return F.when(s.rlike(_WHOLE), digits.try_cast("int"))
+    return F.when(s.rlike(_WHOLE), F.substring_index(s, ".", 1).try_cast("int"))
 
 
 def nan_to_null(c) -> Column:
@@ -48,25 +57,17 @@ def nan_to_null(c) -> Column:
 def parse_timestamp(c) -> Column:
     """Zone-less timestamp from 'M/d/yyyy h:mm:ss AM' or ISO 'yyyy-MM-dd[T ]HH:mm:ss'.
 
-    The text is checked against each layout once, split into its fields and
-    assembled with `try_make_timestamp_ntz`, so impossible dates (February
-    30), hours (25) or minutes give NULL and the session time zone never
-    shifts a value.
+    Outer white space is ignored; text of another layout, impossible dates
+    (February 30), hours (25, or 0 on the 12-hour clock) or minutes give
+    NULL. The text is parsed with a fixed zero offset appended and the
+    resulting seconds are added to the zone-less epoch, so the session time
+    zone (daylight saving gaps included) never shifts a value. The layout
+    check keeps field widths as written (one or two digits, four-digit year).
+    The expression stays small, which keeps the projection that types all
+    columns inside one JIT-compiled generated method.
     """
-    s = clean_text(c)
-    us = F.split(s, "[/: ]")
-    iso = F.split(s, "[-T: ]")
-
-    def part(arr, i, t="string"):
-        return F.try_element_at(arr, F.lit(i + 1)).try_cast(t)
-
-    h12 = part(us, 3, "int")
-    pm = F.upper(part(us, 6)) == "PM"
-    hour = F.when((h12 >= 1) & (h12 <= 12), F.pmod(h12, F.lit(12)) + F.when(pm, 12).otherwise(0))
-    us_ts = F.try_make_timestamp_ntz(part(us, 2, "int"), part(us, 0, "int"), part(us, 1, "int"), hour,
-                                     part(us, 4, "int"), part(us, 5, "decimal(8,6)"))
-    iso_ts = F.try_make_timestamp_ntz(part(iso, 0, "int"), part(iso, 1, "int"), part(iso, 2, "int"),
-                                      part(iso, 3, "int"), part(iso, 4, "int"), part(iso, 5, "decimal(8,6)"))
-    return (F.when(s.rlike(_US_TS), us_ts)
-            .when(s.rlike(_ISO_TS), iso_ts)
-            .cast("timestamp_ntz"))
+    s = F.btrim(_col(c), F.lit(_WHITE_SPACE))
+    at_utc = F.concat(s, F.lit(" +00:00"))
+    instant = F.coalesce(*[F.try_to_timestamp(at_utc, F.lit(f"{layout} XXX")) for layout in _TS_LAYOUTS])
+    seconds = F.make_dt_interval(secs=F.unix_seconds(instant).cast("decimal(18,6)"))
+    return F.when(s.rlike(_TS_SHAPE), F.lit(_EPOCH_NTZ).cast("timestamp_ntz") + seconds)

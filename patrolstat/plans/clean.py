@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from patrolstat.operators import cleaning as C
 from patrolstat.operators.spatial import spatial_impute
 from patrolstat.sources.boundaries import boundary_features
-from patrolstat.sources.incidents import TYPED_COLUMNS, typed_incidents
+from patrolstat.sources.incidents import TYPED_COLUMNS, read_raw_parquet, typed_incidents
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def clean_latest_versions(df: DataFrame, features: DataFrame, observations: dict
 
 def load_clean(spark: SparkSession, raw_path: str, shapes_path: str) -> DataFrame:
     """Clean incidents straight from the raw export and the boundary table."""
-    typed = typed_incidents(spark.read.parquet(raw_path))
+    typed = typed_incidents(read_raw_parquet(spark, raw_path))
     feats = boundary_features(spark.read.parquet(shapes_path))
     return clean_incidents(typed, feats)
 
@@ -77,7 +77,7 @@ def run_clean_job(spark: SparkSession, raw_path: str, shapes_path: str, out_path
 
     names = ("input", "per_id", "per_case", "in_box")
     observations = {n: Observation(n) for n in names}
-    typed = typed_incidents(spark.read.parquet(raw_path))
+    typed = typed_incidents(read_raw_parquet(spark, raw_path))
     feats = boundary_features(spark.read.parquet(shapes_path))
     clean = clean_incidents(typed, feats, observations)
     clean.write.mode("overwrite").partitionBy("year").parquet(out_path)
@@ -125,7 +125,7 @@ def run_clean_basic_job(spark: SparkSession, raw_path: str, out_dir: str,
     and log the NULL counts of columns that have NULLs and the location groups."""
     from patrolstat.operators.quality import null_summary
 
-    table = clean_incidents_basic(typed_incidents(spark.read.parquet(raw_path)), train_frac)
+    table = clean_incidents_basic(typed_incidents(read_raw_parquet(spark, raw_path)), train_frac)
     table.write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "cleaned"))
     stored = (spark.read.option("header", True).schema(table.schema)
               .csv(os.path.join(out_dir, "cleaned")))

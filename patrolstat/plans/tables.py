@@ -26,6 +26,7 @@ from patrolstat.operators import spatial as S
 from patrolstat.plans.clean import clean_incidents as _clean
 from patrolstat.plans.clean import clean_incidents_basic as _clean_basic
 from patrolstat.sources.boundaries import boundary_features as _features
+from patrolstat.sources.incidents import read_raw_parquet
 from patrolstat.sources.incidents import typed_incidents as _typed
 
 
@@ -34,7 +35,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def raw(spark: SparkSession, tables_dir: str, name: str = "incident_raw") -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """One raw table of the folder; incident tables are spread over the
+    cores when small, because typing them is per-row text parsing."""
+    if name == "area_shape":
+        return spark.read.parquet(table_path(tables_dir, name))
+    return read_raw_parquet(spark, table_path(tables_dir, name))
 
 
 def typed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,23 @@ def test_parse_timestamp_formats_and_bad_text(spark):
                    None, None, None, None, None, dt.datetime(2020, 12, 31, 23, 59, 59)]
 
 
+def test_parse_timestamp_ignores_session_zone_and_keeps_field_widths(spark):
+    # Wall-clock times that fall in a daylight-saving gap or overlap of the
+    # session zone keep their written value; over-wide fields are rejected.
+    values = ["03/10/2019 02:30:00 AM", "11/03/2019 01:30:00 AM", "2019-03-10T02:30:00",
+              "001/05/2019 01:02:03 PM", "01/05/2019 001:02:03 PM", "2019-01-005T13:02:03",
+              "01/05/2019 00:10:00 AM", "01/05/2019 1:02:03PM", "2019-01-05T13:02"]
+    expected = [dt.datetime(2019, 3, 10, 2, 30), dt.datetime(2019, 11, 3, 1, 30),
+                dt.datetime(2019, 3, 10, 2, 30), None, None, None, None, None, None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("America/Chicago", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert one_col(spark, values, parse_timestamp) == expected, tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_text_numbers_and_flags(spark):
     assert one_col(spark, ["35.0", "0111", "x", "35.5", "", None, " 7 "], whole_number) == [
         35, 111, None, None, None, None, 7]
