@@ -253,17 +253,19 @@ def density_grid(points: DataFrame, box=None, g: int = 400, bandwidth: float = 0
     rx = int(math.ceil(truncate * math.sqrt(a)))
     ry = int(math.ceil(truncate * math.sqrt(c)))
     # kernel offsets in cell units within `truncate` Mahalanobis distance;
-    # their number depends on the bandwidth in cells, not on the data
-    offsets = []
-    for oy in range(-ry, ry + 1):
-        for ox in range(-rx, rx + 1):
-            m2 = (c * ox * ox - 2 * b * ox * oy + a * oy * oy) / det
-            if m2 <= truncate ** 2:
-                offsets.append(F.struct(F.lit(ox).alias("ox"), F.lit(oy).alias("oy"),
-                                        F.lit(math.exp(-0.5 * m2)).alias("w")))
-    kde = (cells.withColumn("_o", F.explode(F.array(*offsets)))
-           .select((F.col("sx") + F.col("_o.ox")).alias("ix"), (F.col("sy") + F.col("_o.oy")).alias("iy"),
-                   (F.col("c") * F.col("_o.w")).alias("v"))
+    # their number depends on the bandwidth in cells, not on the data. The
+    # cell table is small, so adaptive execution would read it in one task;
+    # spreading it over the task slots first spreads the kernel expansion.
+    ox, oy = F.col("ox"), F.col("oy")
+    m2 = (F.lit(c) * ox * ox - F.lit(2 * b) * ox * oy + F.lit(a) * oy * oy) / F.lit(det)
+    slots = spark.sparkContext.defaultParallelism
+    kde = (cells.repartition(slots, "sx", "sy")
+           .withColumn("ox", F.explode(F.sequence(F.lit(-rx), F.lit(rx))))
+           .withColumn("oy", F.explode(F.sequence(F.lit(-ry), F.lit(ry))))
+           .withColumn("m2", m2)
+           .where(F.col("m2") <= truncate ** 2)
+           .select((F.col("sx") + ox).alias("ix"), (F.col("sy") + oy).alias("iy"),
+                   (F.col("c") * F.exp(F.lit(-0.5) * F.col("m2"))).alias("v"))
            .where((F.col("ix") >= 0) & (F.col("ix") < g) & (F.col("iy") >= 0) & (F.col("iy") < g))
            .groupBy("ix", "iy").agg(F.sum("v").alias("v")))
     r = int(math.ceil(truncate * blur_sigma))

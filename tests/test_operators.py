@@ -255,3 +255,69 @@ def test_small_raw_input_is_spread_and_large_is_not(spark, tmp_path):
         assert plain.count() == 5000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def _density_brute_force(pts, box, g, bandwidth, blur_sigma, gamma, truncate):
+    import math
+
+    import numpy as np
+
+    lat_min, lat_max, lon_min, lon_max = box
+    dx, dy = (lon_max - lon_min) / g, (lat_max - lat_min) / g
+    lon = np.array([p[0] for p in pts]); lat = np.array([p[1] for p in pts])
+    counts = np.zeros((g, g))
+    for x, y in zip(lon, lat):
+        i = min(max(math.floor((x - lon_min) / dx), 0), g - 1)
+        j = min(max(math.floor((y - lat_min) / dy), 0), g - 1)
+        counts[i, j] += 1
+    cov = np.cov(lon, lat)
+    f2 = bandwidth ** 2
+    a, b, c = cov[0, 0] * f2 / dx ** 2, cov[0, 1] * f2 / (dx * dy), cov[1, 1] * f2 / dy ** 2
+    det = a * c - b * b
+    kde = np.zeros((g, g))
+    for i in range(g):
+        for j in range(g):
+            for si in range(g):
+                for sj in range(g):
+                    if counts[si, sj]:
+                        ox, oy = i - si, j - sj
+                        m2 = (c * ox * ox - 2 * b * ox * oy + a * oy * oy) / det
+                        if m2 <= truncate ** 2:
+                            kde[i, j] += counts[si, sj] * math.exp(-0.5 * m2)
+    r = math.ceil(truncate * blur_sigma)
+    w = np.array([math.exp(-0.5 * (o / blur_sigma) ** 2) for o in range(-r, r + 1)])
+    w /= w.sum()
+
+    def reflect(k):
+        return -k - 1 if k < 0 else 2 * g - k - 1 if k >= g else k
+
+    def blur(m, axis):
+        out = np.zeros_like(m)
+        for i in range(g):
+            for t, o in zip(w, range(-r, r + 1)):
+                src = reflect(i + o)
+                if axis == 0:
+                    out[i, :] += t * m[src, :]
+                else:
+                    out[:, i] += t * m[:, src]
+        return out
+
+    smooth = blur(blur(kde, 0), 1)
+    return (smooth / smooth.max()) ** gamma
+
+
+def test_density_grid_matches_brute_force(spark):
+    rng = random.Random(11)
+    box = (41.0, 42.0, -88.0, -87.0)
+    # a dense cluster, a spread of background points, a point on the box edge
+    pts = ([(rng.gauss(-87.6, 0.05), rng.gauss(41.7, 0.04)) for _ in range(120)]
+           + [(rng.uniform(-88.0, -87.0), rng.uniform(41.0, 42.0)) for _ in range(60)]
+           + [(-87.0, 42.0)])
+    df = spark.createDataFrame(pts, "longitude double, latitude double")
+    g = 12
+    got = {(r.ix, r.iy): r.density
+           for r in S.density_grid(df, box=box, g=g, bandwidth=0.5, blur_sigma=1.0).collect()}
+    want = _density_brute_force(pts, box, g, 0.5, 1.0, 0.45, 4.0)
+    assert len(got) == g * g
+    for (i, j), v in got.items():
+        assert v == pytest.approx(want[i, j], rel=1e-9, abs=1e-12)
