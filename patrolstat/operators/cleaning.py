@@ -24,28 +24,40 @@ def drop_unlocated(df: DataFrame, columns=("location", "latitude", "longitude"))
     return df.dropna(how="any", subset=cols)
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """Hash of every column: the last tie-break of the deduplicating windows.
+
+    Rows that tie on every ordering key but differ elsewhere (a copy with
+    one field blanked, say) are then resolved the same way on every run and
+    on every retry of a lost task, so a recomputed stage can never keep a
+    different row than the one downstream stages already saw. Exact copies
+    hash alike, so which of them survives does not matter.
+    """
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
 def latest_version_per_id(df: DataFrame, key="id", version="updated_on", tiebreak=()) -> DataFrame:
     """One row per id: the latest `updated_on` (NULL is oldest), then the
-    latest of the `tiebreak` columns (for example the export date);
-    exact copies collapse. Rows still tied are copies, so any one will do;
-    no tie-break over all columns is added, which keeps column pruning
-    working for queries that read only a few columns."""
-    order = [F.col(version).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tiebreak]
+    latest of the `tiebreak` columns (for example the export date), then the
+    row hash (see `_row_hash`); exact copies collapse."""
+    order = ([F.col(version).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tiebreak]
+             + [_row_hash(df)])
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def dedup_first_case(df: DataFrame, key="case_number", order_by=("id",),
                      version="updated_on") -> DataFrame:
-    """Keep the first row per case number: lowest id, then the latest version.
+    """Keep the first row per case number: lowest id, then the latest version,
+    then the row hash (see `_row_hash`).
 
     All NULL case numbers form one group that keeps one row, as a pandas
-    `drop_duplicates` would. Rows still tied share id and version and are
-    copies of one record.
+    `drop_duplicates` would.
     """
     order = [F.col(c).asc_nulls_last() for c in order_by]
     if version in df.columns:
         order.append(F.col(version).desc_nulls_last())
+    order.append(_row_hash(df))
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 

@@ -163,13 +163,15 @@ def area_profile(incidents: DataFrame, features: DataFrame, layer: str = "commun
 
     col = LAYER_COLUMNS[layer]
     base = incidents.where(F.col(col).isNotNull()).withColumn("area_id", F.col(col))
-    per_type = base.where(F.col("primary_type").isNotNull()).groupBy("area_id", "primary_type").agg(
-        F.count(F.lit(1)).alias("_tn"))
-    top = per_type.groupBy("area_id").agg(
+    # one aggregate over the incidents; both summaries read its small result
+    groups = base.groupBy("area_id", "primary_type").agg(
+        F.count(F.lit(1)).alias("_tn"), F.sum(F.col("arrest").cast("int")).alias("_as"),
+        F.count("arrest").alias("_ac"))
+    top = groups.where(F.col("primary_type").isNotNull()).groupBy("area_id").agg(
         F.min_by("primary_type", F.struct((-F.col("_tn")).alias("k"), F.col("primary_type").alias("t")))
         .alias("top_type"))
-    stats = base.groupBy("area_id").agg(F.count(F.lit(1)).alias("n"),
-                                        F.round(F.avg(F.col("arrest").cast("int")), 3).alias("arrest_rate"))
+    stats = groups.groupBy("area_id").agg(
+        F.sum("_tn").alias("n"), F.round(F.try_divide(F.sum("_as"), F.sum("_ac")), 3).alias("arrest_rate"))
     feats = features.where(F.col("layer") == layer)
     centres = boundary_centroids(feats).select("shape_id", "center_lon", "center_lat")
     out = (feats.select("shape_id", "area_id", "name").join(centres, "shape_id")

@@ -321,3 +321,25 @@ def test_density_grid_matches_brute_force(spark):
     assert len(got) == g * g
     for (i, j), v in got.items():
         assert v == pytest.approx(want[i, j], rel=1e-9, abs=1e-12)
+
+
+def test_dedup_ties_resolve_the_same_way_under_any_partitioning(spark):
+    # made-up versions: id 1 has two rows with one export time that differ
+    # only in a blanked case number; case C9 has two ids
+    rows = [(1, "C1", "2020-01-01 00:00:00", "A"), (1, None, "2020-01-01 00:00:00", "A"),
+            (1, "C1", "2019-01-01 00:00:00", "B"), (2, "C9", None, "X"), (2, "C9", None, "Y"),
+            (3, "C9", "2021-01-01 00:00:00", "Z")]
+    base = spark.createDataFrame(rows, "id long, case_number string, u string, t string").select(
+        "id", "case_number", F.col("u").cast("timestamp_ntz").alias("updated_on"), "t")
+    seen = set()
+    for n in (1, 3, 7):
+        df = base.repartition(n)
+        per_id = C.latest_version_per_id(df)
+        per_case = C.dedup_first_case(per_id)
+        seen.add((tuple(sorted(map(tuple, per_id.collect()), key=str)),
+                  tuple(sorted(map(tuple, per_case.collect()), key=str))))
+    assert len(seen) == 1
+    per_id, per_case = seen.pop()
+    assert len(per_id) == 3 and {r[0] for r in per_id} == {1, 2, 3}
+    assert [r[3] for r in per_id if r[0] == 1] == ["A"]
+    assert len(per_case) == 2 and {r[0] for r in per_case if r[1] == "C9"} == {2}
