@@ -21,6 +21,7 @@ from patrolstat.operators.ranking import (
     attach_scalar, keep_top_categories, top_k, top_values_list, value_counts,
 )
 from patrolstat.presets import DAY_NAMES
+from patrolstat.session import materialise
 
 
 def _all() -> Window:
@@ -337,6 +338,9 @@ def yoy_change(df: DataFrame, k_types: int = 15, keep: int = 8) -> DataFrame:
     base = df.where(F.col("primary_type").isNotNull() & F.col("year").isNotNull())
     yt = base.groupBy("year", "primary_type").agg(F.count(F.lit(1)).alias("n"))
     yt = yt.withColumn("_max", F.max("year").over(_all())).where("year < _max").drop("_max")
+    # years x types is small and read by every step below: store it once so
+    # the incidents are aggregated in one pass, not once per step
+    yt = materialise(yt)
     totals = yt.groupBy("primary_type").agg(F.sum("n").alias("n"))
     # at most k_types names: the grid is the observed years times this short list
     types = [r["primary_type"] for r in top_k(totals, "primary_type", k_types).collect()]

@@ -23,7 +23,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patrolstat.session import scratch_path
+from patrolstat.session import materialise, scratch_path
 
 
 # Tree ensembles grow many nodes per pass over the data when given more
@@ -82,12 +82,6 @@ def to_vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("features"))
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    from patrolstat.session import checkpoint_dir
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
 
 def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
     from patrolstat.operators.features import class_weights

@@ -53,7 +53,7 @@ def run_map_feeds(spark, tables_dir, out_dir: str | None = None, g: int = 400) -
     layer, point layers and the density raster) into a new folder and
     return (table, rows, path). The analysis table is checkpointed once and
     shared by all outputs."""
-    from patrolstat.operators.models import materialise
+    from patrolstat.session import materialise
 
     out_dir = out_dir or scratch_path(spark, "map_feeds", uuid.uuid4().hex)
     inc = materialise(clean(spark, tables_dir))

@@ -10,7 +10,7 @@ from patrolstat.operators import describe as D
 from patrolstat.operators import quality as Q
 from patrolstat.operators import ranking as R
 from patrolstat.operators import series as TS
-from patrolstat.operators.models import materialise
+from patrolstat.session import materialise
 from patrolstat.operators.spatial import area_counts
 from patrolstat.plans.tables import clean, features
 from patrolstat.session import scratch_path
