@@ -225,12 +225,14 @@ def type_colocation(df: DataFrame, k: int = 8, strong: float = 0.45) -> DataFram
     correlations of all type pairs are one aggregation over those rows.
     """
     base = df.where(F.col("beat").isNotNull() & F.col("primary_type").isNotNull())
-    top = (top_k(value_counts(base, "primary_type"), "primary_type", k).collect())
+    # beats x types is small and read twice below: aggregate once, store it
+    bt = materialise(base.groupBy("beat", "primary_type").agg(F.count(F.lit(1)).alias("n")))
+    top = top_k(bt.groupBy("primary_type").agg(F.sum("n").alias("n")), "primary_type", k).collect()
     types = [r["primary_type"] for r in top]
     totals = {r["primary_type"]: r["n"] for r in top}
     names = {t: f"t{i}" for i, t in enumerate(types)}
-    grid = (base.where(F.col("primary_type").isin(*types))
-            .groupBy("beat").pivot("primary_type", types).agg(F.count(F.lit(1))).fillna(0))
+    grid = (bt.where(F.col("primary_type").isin(*types))
+            .groupBy("beat").pivot("primary_type", types).agg(F.sum("n")).fillna(0))
     grid = grid.select("beat", *[F.col(f"`{t}`").alias(names[t]) for t in types])
     total = sum((F.col(names[t]) for t in types), F.lit(0))
     shares = grid.select(*[(F.col(names[t]) / total).alias(names[t]) for t in types])
@@ -363,14 +365,17 @@ def stacked_bands(df: DataFrame, k: int = 6) -> DataFrame:
     order from a baseline of minus half the month's total."""
     base = df.where(F.col("ts").isNotNull() & F.col("primary_type").isNotNull())
     base = base.withColumn("month_start", F.trunc(F.to_date("ts"), "month"))
+    # months x types is small and read by every step below: aggregate the
+    # incidents once and store the result
+    mt = materialise(base.groupBy("month_start", "primary_type").agg(F.count(F.lit(1)).alias("n")))
+    totals = mt.groupBy("primary_type").agg(F.sum("n").alias("n"))
     # at most k names, in frequency order
-    types = top_values_list(base, "primary_type", k)
+    types = [r["primary_type"] for r in top_k(totals, "primary_type", k).collect()]
     ranks = F.array(*[F.struct(F.lit(t).alias("primary_type"), F.lit(i + 1).alias("_rank"))
                       for i, t in enumerate(types)]) if types else F.array().cast(
         "array<struct<primary_type:string,_rank:int>>")
-    months = base.select("month_start").distinct()
-    counts = (base.where(F.col("primary_type").isin(*types))
-              .groupBy("month_start", "primary_type").agg(F.count(F.lit(1)).alias("n")))
+    months = mt.select("month_start").distinct()
+    counts = mt.where(F.col("primary_type").isin(*types))
     grid = months.withColumn("_t", F.explode(ranks)).select("month_start", "_t.primary_type", "_t._rank")
     full = grid.join(counts, ["month_start", "primary_type"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
     wm = Window.partitionBy("month_start")
