@@ -107,7 +107,7 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     picks = np.random.default_rng(0)
     keys = [F.xxhash64(F.lit(band), *(F.substring("fingerprint", 2 * int(i) + 1, 2) for i in picks.choice(cells, sampled, replace=False)))
             for band in range(bands)]
-    members = firsts.select("id", F.explode(F.array(*keys)).alias("bucket"))
+    members = firsts.select("id", F.explode(F.array(*keys)).alias("bucket"), F.col("fingerprint").alias("place"))
     notes = firsts.select("id", "fingerprint")
 
     def alike(pairs: DataFrame) -> DataFrame:

@@ -1,17 +1,16 @@
 """Groups of alike items from hash buckets, without comparing all pairs of a bucket.
 
-Each round, every bucket elects one pivot and compares it with the members of
-other groups. The pivot then leaves the bucket: it has met all that remain.
-A bucket is done when its members share one group. So no link is lost, a
-bucket of true copies ends after one round whatever its size, and the pairs
-of a round never outnumber the rows of the buckets.
+Members of a bucket meet its smallest id and a few neighbours in an order that
+puts likely copies side by side. Small buckets are thereby compared in full. In
+a large one the number of pairs stays in proportion to its members, and as each
+item is in many buckets, each with an order of its own, it meets many others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patrolstat.session import stored
@@ -36,28 +35,14 @@ def components(edges: DataFrame) -> DataFrame:
             return roots
 
 
-def link(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Group the ids of `members` (bucket, id); returns (id, root) for each id that is alike to another.
+def link(members: DataFrame, alike: Callable[[DataFrame], DataFrame], neighbours: int = 4) -> DataFrame:
+    """Group the ids of `members` (bucket, id, place); returns (id, root) for each id that is alike to another.
 
-    `alike` gets pairs (a, b) and returns those that hold. Two ids come into
-    one group if a chain of such pairs connects them, each pair within a bucket.
+    `alike` gets pairs (a, b) and returns those that hold; ids come into one group if a chain of such pairs connects
+    them. In each bucket, an id meets the smallest one and the next `neighbours` in the order of `place`.
     """
-    members = stored(members)
-    edges = roots = None
-    while True:
-        if roots is None:
-            now = members.withColumn("root", F.col("id"))
-        else:
-            now = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        groups = now.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min("id").alias("id"))
-        pivots = groups.groupBy("bucket").agg(F.min(F.struct("n", "id", "root")).alias("pivot"), F.count("*").alias("groups")) \
-            .where("groups > 1").select("bucket", F.col("pivot.id").alias("pivot"), F.col("pivot.root").alias("pivot_root"))
-        left = stored(now.join(pivots, "bucket").where("id <> pivot"))
-        if left.isEmpty():
-            return roots if roots is not None else members.select("id", F.col("id").alias("root")).limit(0)
-        pairs = left.where("root <> pivot_root").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-        found = stored(alike(pairs.distinct()))
-        edges = found if edges is None else edges.union(found)
-        if not found.isEmpty():
-            roots = components(edges)
-        members = left.select("bucket", "id")
+    row = Window.partitionBy("bucket").orderBy("place", "id")
+    met = F.array(F.min("id").over(Window.partitionBy("bucket")), *(F.lead("id", k).over(row) for k in range(1, neighbours + 1)))
+    pairs = members.withColumn("met", met).select("id", F.explode("met").alias("other")).where("id <> other") \
+        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return components(alike(pairs))

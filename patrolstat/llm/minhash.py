@@ -111,19 +111,24 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
             value = np.zeros((len(points), bands), dtype=np.uint64)
             for k in range(rows):
                 value = mix(value * np.uint64(0x9E3779B97F4A7C15) + points[:, k::rows] + np.arange(1, bands + 1, dtype=np.uint64))
+            # a band's members are put in the order of the eight registers that follow it, a byte of each
+            notes = (mix(points) & np.uint64(255)).astype(np.uint8)
+            places = np.stack([np.roll(notes, -(band + 1) * rows, axis=1)[:, :8] for band in range(bands)], axis=1)
+            pairs = pa.StructArray.from_arrays([pa.array(value.ravel().view(np.int64)),
+                                                pa.array(np.ascontiguousarray(places).view(">i8").astype(np.int64).ravel())], ["bucket", "place"])
             offsets = np.arange(0, value.size + 1, bands, dtype=np.int32)
-            buckets = pa.ListArray.from_arrays(offsets, pa.array(value.ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("digest"), buckets], ["id", "digest", "buckets"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("digest"), pa.ListArray.from_arrays(offsets, pairs)],
+                                             ["id", "digest", "buckets"])
 
     kind = known.schema["id"].dataType.simpleString()
     marked = stored(known.select("id", "text", F.unhex(F.md5("text")).alias("digest"))
-                    .mapInArrow(banded, f"id {kind}, digest binary, buckets array<bigint>"))
+                    .mapInArrow(banded, f"id {kind}, digest binary, buckets array<struct<bucket:bigint,place:bigint>>"))
     firsts = stored(marked.groupBy("digest").agg(F.min(F.struct("id", "buckets")).alias("first"))
                     .select("digest", "first.*"))
 
-    members = firsts.select("id", F.explode("buckets").alias("bucket"))
+    members = firsts.select("id", F.inline("buckets"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(shared, "bucket").select("bucket", "id"))
+    members = stored(members.join(shared, "bucket").select("bucket", "id", "place"))
     bodies = stored(known.join(members.select("id").distinct(), "id").groupBy("id", "text").agg(F.lit(1)).select("id", "text"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
