@@ -142,8 +142,16 @@ def repeated_strings(parts: list[bytes], width: int) -> list[tuple[int, int, int
             for run in np.split(again, breaks) if len(run)]
 
 
-def _settled(rows: Iterator[tuple[int, int, int, bytes]], width: int) -> Iterator[tuple[int, int, int]]:
-    """(key, start, end) of repeats, from (anchor, key, start, stretch) in the order of anchor and occurrence."""
+def _in_text(anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """A number for each pair of anchor and text."""
+    return mix(anchor + doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _settled(rows: Iterator[tuple[int, int, int, int, bytes | None]], width: int) -> Iterator[tuple[int, int, int]]:
+    """(key, start, end) of repeats, from (anchor, key, start, end, stretch) in the order of anchor and occurrence.
+
+    Rows without a stretch are known repeats and pass through.
+    """
     known: dict[bytes, tuple[int, int]] = {}
     block: list[tuple[int, int, bytes]] = []
     size, current = 0, None
@@ -153,7 +161,10 @@ def _settled(rows: Iterator[tuple[int, int, int, bytes]], width: int) -> Iterato
             key, begin, _ = block[at]
             yield key, begin + start, begin + end
 
-    for anchor, key, start, stretch in rows:
+    for anchor, key, start, end, stretch in rows:
+        if stretch is None:
+            yield key, start, end
+            continue
         if anchor != current:
             if len(known) > 1:
                 block += [(*where, text) for text, where in known.items()]
@@ -162,10 +173,9 @@ def _settled(rows: Iterator[tuple[int, int, int, bytes]], width: int) -> Iterato
                 yield from finish()
                 block, size = [], 0
             known, current = {}, anchor
-        if stretch in known:
-            yield key, start, start + len(stretch)
-        else:
-            known[stretch] = (key, start)
+        # a repeated row brings the same occurrence again
+        if known.setdefault(stretch, (key, start)) != (key, start):
+            yield key, start, end
     if len(known) > 1:
         block += [(*where, text) for text, where in known.items()]
     yield from finish()
@@ -185,25 +195,41 @@ def drop_repeated_strings(docs: DataFrame, *, id_column: str = "doc_id", text_co
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            value, doc, start, length = anchors(*utf8(batch.column("text")), width)
-            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), batch.column("key").take(pa.array(doc)),
-                                              pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32))],
-                                             ["anchor", "key", "start", "length"])
+            value, doc, _, _ = anchors(*utf8(batch.column("text")), width)
+            _, first, times = np.unique(_in_text(value, doc), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(value[first].view(np.int64)), batch.column("key").take(pa.array(doc[first])),
+                                              pa.array(times > 1)], ["anchor", "key", "often"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            parts, texts_ = batch.column("parts"), batch.column("text").to_pylist()
-            flat, row = parts.flatten(), np.repeat(np.arange(len(parts)), parts.value_lengths())
-            start, length = flat.field("start").to_numpy(), flat.field("length").to_numpy()
-            text = [texts_[r][s:s + n] for r, s, n in zip(row.tolist(), start.tolist(), length.tolist())]
-            where = pa.array(row)
-            yield pa.RecordBatch.from_arrays([flat.field("anchor"), batch.column("id").take(where), batch.column("key").take(where),
-                                              flat.field("start"), pa.array(text, pa.binary())], ["anchor", "id", "key", "start", "stretch"])
+            value, doc, start, length = anchors(*utf8(batch.column("text")), width)
+            wanted, texts_ = batch.column("anchors"), batch.column("text").to_pylist()
+            row = np.repeat(np.arange(len(wanted)), wanted.value_lengths())
+            shared = np.isin(_in_text(value, doc), _in_text(wanted.flatten().to_numpy().view(np.uint64), row))
+            out, seen, last = [], {}, -1
+            for anchor, at, begin, size in zip(*(x[shared].tolist() for x in (value.view(np.int64), doc, start, length))):
+                if at != last:
+                    seen, last = {}, at
+                text = texts_[at][begin:begin + size]
+                if text not in seen:
+                    seen[text] = True
+                    out.append([anchor, at, begin, begin + size, text])
+                # a stretch that the same text holds before is a repeat whatever other texts say
+                elif out[-1][4] is None and out[-1][1] == at and begin <= out[-1][3]:
+                    out[-1][3] = begin + size
+                else:
+                    out.append([begin, at, begin, begin + size, None])
+            if out:
+                anchor, at, begin, end, text = zip(*out)
+                where = pa.array(at)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), batch.column("id").take(where), batch.column("key").take(where),
+                                                  pa.array(begin, pa.int32()), pa.array(end, pa.int32()), pa.array(text, pa.binary())],
+                                                 ["anchor", "id", "key", "start", "end", "stretch"])
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
-                yield from zip(*(batch.column(c).to_pylist() for c in ("anchor", "key", "start", "stretch")))
+                yield from zip(*(batch.column(c).to_pylist() for c in ("anchor", "key", "start", "end", "stretch")))
 
         found = []
         for row in _settled(rows(), width):
@@ -235,12 +261,12 @@ def drop_repeated_strings(docs: DataFrame, *, id_column: str = "doc_id", text_co
                  pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["id", "kept", "n_bytes", "removed"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    listing = texts.select("key", "text").mapInArrow(listed, "anchor bigint, key bigint, start int, length int")
-    shared = listing.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    wanted = shared.groupBy("key").agg(F.collect_set(F.struct("anchor", "start", "length")).alias("parts"))
-    around = texts.dropDuplicates(["key"]).join(wanted, "key").select("id", "key", "text", "parts") \
-        .mapInArrow(stretches, f"anchor bigint, id {kind}, key bigint, start int, stretch binary")
-    spans = around.repartition("anchor").sortWithinPartitions("anchor", "id", "key", "start").select("anchor", "key", "start", "stretch") \
+    listing = texts.select("key", "text").mapInArrow(listed, "anchor bigint, key bigint, often boolean")
+    shared = listing.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("often or n > 1")
+    wanted = shared.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+    around = texts.join(wanted, "key").select("id", "key", "text", "anchors") \
+        .mapInArrow(stretches, f"anchor bigint, id {kind}, key bigint, start int, end int, stretch binary")
+    spans = around.repartition("anchor").sortWithinPartitions("anchor", "id", "key", "start").select("anchor", "key", "start", "end", "stretch") \
         .mapInArrow(repeats, "key bigint, start bigint, end bigint") \
         .groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(spans, "key", "left").select("id", "text", "spans") \
