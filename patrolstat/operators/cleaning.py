@@ -24,6 +24,16 @@ def drop_unlocated(df: DataFrame, columns=("location", "latitude", "longitude"))
     return df.dropna(how="any", subset=cols)
 
 
+#: Column with a row hash made before the windows; see `with_row_hash`.
+ROW_HASH = "_row_hash"
+
+
+def with_row_hash(df: DataFrame) -> DataFrame:
+    """Adds the row hash as a column, so that the windows that follow need no
+    other column for it and shuffle only what the query asks for."""
+    return df.withColumn(ROW_HASH, _row_hash(df))
+
+
 def _row_hash(df: DataFrame) -> Column:
     """Hash of every column: the last tie-break of the deduplicating windows.
 
@@ -33,7 +43,7 @@ def _row_hash(df: DataFrame) -> Column:
     different row than the one downstream stages already saw. Exact copies
     hash alike, so which of them survives does not matter.
     """
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+    return F.col(ROW_HASH) if ROW_HASH in df.columns else F.xxhash64(*[F.col(c) for c in df.columns])
 
 
 def latest_version_per_id(df: DataFrame, key="id", version="updated_on", tiebreak=()) -> DataFrame:

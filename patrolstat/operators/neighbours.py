@@ -21,7 +21,7 @@ def _cells(cols, h):
 
 
 def knn(points: DataFrame, key: str, features, k: int = 5, cell: float = 0.5,
-        exclude_self: bool = True, max_rounds: int = 40, grid_dims: int = 3,
+        exclude_self: bool = True, grid_dims: int = 3,
         candidates: DataFrame | None = None) -> DataFrame:
     """(key, neighbour, dist, rank) for the k nearest points of every point,
     Euclidean distance over all features, ties by neighbour key ascending.
@@ -52,7 +52,7 @@ def knn(points: DataFrame, key: str, features, k: int = 5, cell: float = 0.5,
     pending = pts
     results = None
     h = cell
-    for _ in range(max_rounds):
+    while True:
         last = h > extent
         cand = pool.select(F.col("_k").alias("_n"), *[F.col(c).alias(f"_n{c}") for c in fcols],
                            *[x.alias(f"_c{i}") for i, x in enumerate(_cells(gcols, h))])

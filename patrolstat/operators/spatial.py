@@ -202,8 +202,9 @@ def hexbin_counts(points: DataFrame, nx: int = 55, lon: str = "longitude", lat:
     p = attach_scalar(points.select(lon, lat), ext)
     sx = (F.col("_x1") - F.col("_x0")) / nx
     sy = (F.col("_y1") - F.col("_y0")) / ny
-    x = (F.col(lon) - F.col("_x0")) / sx
-    y = (F.col(lat) - F.col("_y0")) / sy
+    # without any extent in a direction, all points lie in its first cell
+    x = F.when(sx > 0, (F.col(lon) - F.col("_x0")) / F.nullif(sx, F.lit(0.0))).otherwise(0.0)
+    y = F.when(sy > 0, (F.col(lat) - F.col("_y0")) / F.nullif(sy, F.lit(0.0))).otherwise(0.0)
     p = p.select("_x0", "_y0", sx.alias("_sx"), sy.alias("_sy"), x.alias("_x"), y.alias("_y"))
     ix1, iy1 = F.bround("_x", 0), F.bround("_y", 0)
     ix2, iy2 = F.floor("_x"), F.floor("_y")
@@ -250,8 +251,11 @@ def density_grid(points: DataFrame, box=None, g: int = 400, bandwidth: float = 0
     cov = points.agg(F.var_samp(lon).alias("vxx"), F.var_samp(lat).alias("vyy"),
                      F.covar_samp(lon, lat).alias("vxy")).first()
     f2 = bandwidth ** 2
-    a, b, c = cov["vxx"] * f2 / dx ** 2, cov["vxy"] * f2 / (dx * dy), cov["vyy"] * f2 / dy ** 2
+    a, b, c = ((cov[v] or 0.0) * f2 / s for v, s in (("vxx", dx ** 2), ("vxy", dx * dy), ("vyy", dy ** 2)))
     det = a * c - b * b
+    if not det > 1e-12 * max(a * c, 1e-12):
+        # a single point, or points on a line, have no spread in some direction: a round kernel of one cell
+        a, b, c, det = 1.0, 0.0, 1.0, 1.0
     rx = int(math.ceil(truncate * math.sqrt(a)))
     ry = int(math.ceil(truncate * math.sqrt(c)))
     # kernel offsets in cell units within `truncate` Mahalanobis distance;

@@ -35,13 +35,13 @@ def clean_incidents(typed: DataFrame, features: DataFrame, observations: dict |
     """Full cleaning of typed incidents.
 
     Latest version per id; lowest id per case number (NULL case numbers are
-    one group); cleaner box (missing coordinates stay); district from beat;
-    ward, community area and beat from the containing boundary; location
+    one group); cleaner box (missing coordinates stay); ward, community area
+    and beat from the containing boundary, then district from beat; location
     category, code-mismatch flag and calendar columns (year from ts).
     Running it on its own output changes nothing.
     """
     obs = observations or {}
-    df = _count(typed.select(*TYPED_COLUMNS), obs.get("input"))
+    df = C.with_row_hash(_count(typed.select(*TYPED_COLUMNS), obs.get("input")))
     df = _count(C.latest_version_per_id(df), obs.get("per_id"))
     return clean_latest_versions(df, features, obs)
 
@@ -50,10 +50,11 @@ def clean_latest_versions(df: DataFrame, features: DataFrame, observations: dict
     """The cleaning steps after the per-id reduction: lowest id per case,
     box filter, imputation and enrichment. Takes one typed row per id."""
     obs = observations or {}
-    df = _count(C.dedup_first_case(df.select(*TYPED_COLUMNS)), obs.get("per_case"))
+    kept = [c for c in df.columns if c in (*TYPED_COLUMNS, C.ROW_HASH)]
+    df = _count(C.dedup_first_case(df.select(*kept)), obs.get("per_case"))
     df = _count(C.filter_city_box(df, "cleaner"), obs.get("in_box"))
-    df = C.impute_district(df)
     df = spatial_impute(df, features)
+    df = C.impute_district(df)
     df = C.add_location_category(df)
     df = C.add_code_mismatch(df)
     df = C.add_calendar(df)

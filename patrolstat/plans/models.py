@@ -35,9 +35,13 @@ def prepared(spark, tables_dir) -> DataFrame:
     return M.materialise(temporal_split(c, 0.8))
 
 
-def _matrix(c: DataFrame, target: str, numeric, categorical, mode="drop"):
+def _matrix(c: DataFrame, target: str, numeric, categorical, mode="drop", keep=()):
+    """Features of all labelled rows. Training rows with a NULL feature are dropped; other rows keep it as 0, so
+    that every one of them gets a prediction."""
     train_rows = c.where(F.col("split") == "train")
-    return FE.feature_matrix(c, target, numeric, categorical, mode, fit_rows=train_rows, keep=("split",))
+    parts = [FE.feature_matrix(rows, target, numeric, categorical, how, fit_rows=train_rows, keep=("split", *keep))
+             for rows, how in ((train_rows, mode), (c.where(F.col("split") != "train"), "fill"))]
+    return parts[0].unionByName(parts[1])
 
 
 def _binary(c: DataFrame, target: str, numeric, categorical, preset: str, scale=False, weighted=True):
@@ -102,10 +106,9 @@ def _multiclass(c: DataFrame, label_col: str, numeric, categorical, preset: str)
     c = c.where(F.col(label_col).isNotNull())
     train_rows = c.where(F.col("split") == "train")
     idx = StringIndexer(inputCol=label_col, outputCol="_label_idx", stringOrderType="alphabetAsc",
-                        handleInvalid="skip").fit(train_rows)
+                        handleInvalid="keep").fit(train_rows)
     c = idx.transform(c)
-    fm = M.to_vectors(FE.feature_matrix(c, "_label_idx", numeric, categorical, "drop",
-                                        fit_rows=train_rows, keep=("split", label_col)))
+    fm = M.to_vectors(_matrix(c, "_label_idx", numeric, categorical, keep=(label_col,)))
     train = M.balanced_weights(fm.where(F.col("split") == "train"))
     model = M.fit(M.materialise(train), M.classifier(preset, "weight"))
     out = model.transform(fm.where(F.col("split") == "test"))
@@ -202,8 +205,12 @@ def feature_importance(spark, tables_dir, top_n: int = 20):
 
 def batch_score(spark, tables_dir):
     """Fit the arrest forest, save it, reload it and score every row with
-    complete features; the reloaded model's scores are returned."""
-    model, fm, _ = arrest_model(spark, tables_dir, "forest")
+    complete features, whether its arrest flag is known or not; the reloaded
+    model's scores are returned."""
+    c = prepared(spark, tables_dir)
+    model, _, _ = _binary(c, "arrest", ARREST_NUMERIC, CODES, "forest")
+    fm = M.to_vectors(FE.feature_matrix(c.withColumn("_known", F.lit(True)), "_known", ARREST_NUMERIC, CODES, "drop",
+                                        fit_rows=c.where(F.col("split") == "train")))
     path = M.save(model, spark, "arrest_classifier")
     reloaded = M.load(path)
     scored = reloaded.transform(fm)

@@ -93,41 +93,11 @@ def classical_decompose(spark, tables_dir, model: str = "additive"):
     return G.classical_decompose(monthly_district_series(spark, tables_dir), model=model)
 
 
-def stl_decompose(spark, tables_dir):
-    from patrolstat.operators import grouped as G
-    return G.stl_decompose(monthly_district_series(spark, tables_dir))
-
-
 def pacf(spark, tables_dir, max_lag: int = 36):
     from patrolstat.operators import grouped as G
     return G.pacf(monthly_district_series(spark, tables_dir), max_lag=max_lag)
 
 
-def adf_test(spark, tables_dir):
-    from patrolstat.operators import grouped as G
-    return G.adf_test(monthly_district_series(spark, tables_dir))
-
-
-def sarima_forecast(spark, tables_dir):
-    from patrolstat.operators import grouped as G
-    return G.sarima_forecast(monthly_district_series(spark, tables_dir))
-
-
-def auto_sarima(spark, tables_dir):
-    from patrolstat.operators import grouped as G
-    return G.auto_sarima(monthly_district_series(spark, tables_dir))
-
-
-def forecast_backtest(spark, tables_dir):
-    from patrolstat.operators import grouped as G
-    return G.forecast_backtest(monthly_district_series(spark, tables_dir))
-
-
-def district_forecast_suite(spark, tables_dir):
-    from patrolstat.operators import grouped as G
-    return G.forecast_suite(monthly_district_series(spark, tables_dir))
-
-
 # ---- reference SQL ---------------------------------------------------------
 # DuckDB statements over the raw tables for the series and scoring jobs.
 

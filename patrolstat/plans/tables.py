@@ -10,6 +10,7 @@ scheduler or notebook calls; the operators they compose live in
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from patrolstat.operators import cleaning as C
 from patrolstat.operators import quality as Q
 from patrolstat.operators import spatial as S
 from patrolstat.plans.clean import clean_incidents as _clean
-from patrolstat.plans.clean import clean_incidents_basic as _clean_basic
+from patrolstat.plans.clean import read_clean_table, run_clean_basic_job, run_clean_job
+from patrolstat.session import scratch_path
 from patrolstat.sources.boundaries import boundary_features as _features
 from patrolstat.sources.incidents import read_raw_parquet
 from patrolstat.sources.incidents import typed_incidents as _typed
@@ -35,8 +37,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def raw(spark: SparkSession, tables_dir: str, name: str = "incident_raw") -> DataFrame:
-    """One raw table of the folder; incident tables are spread over the
-    cores when small, because typing them is per-row text parsing."""
+    """One raw table of the folder."""
     if name == "area_shape":
         return spark.read.parquet(table_path(tables_dir, name))
     return read_raw_parquet(spark, table_path(tables_dir, name))
@@ -62,13 +63,17 @@ def typed_incidents(spark, tables_dir):
 
 
 def clean_incidents(spark, tables_dir):
-    """The analysis table: deduplicated, boxed, imputed and enriched."""
-    return clean(spark, tables_dir)
+    """Store the analysis table by year, with a report of its NULLs, and return what was stored."""
+    out = scratch_path(spark, "clean_incidents", uuid.uuid4().hex)
+    run_clean_job(spark, table_path(tables_dir, "incident_raw"), table_path(tables_dir, "area_shape"),
+                  f"{out}/table", f"{out}/null_report")
+    return read_clean_table(spark, f"{out}/table")
 
 
 def clean_incidents_basic(spark, tables_dir):
-    """The lighter script cleaning with its train/test split column."""
-    return _clean_basic(typed(spark, tables_dir))
+    """Store the lighter cleaning and its train and test parts as CSV, and return the stored table."""
+    return run_clean_basic_job(spark, table_path(tables_dir, "incident_raw"),
+                               scratch_path(spark, "clean_incidents_basic", uuid.uuid4().hex))
 
 
 def drop_unlocated(spark, tables_dir):
@@ -284,11 +289,11 @@ per_id AS (
   SELECT * FROM per_id
   QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY id, updated_on DESC NULLS LAST) = 1
 ), boxed AS (
-  SELECT * REPLACE (coalesce(district, beat // 100) AS district) FROM per_case
+  SELECT * FROM per_case
   WHERE NOT ((latitude IS NOT NULL AND (latitude = 0 OR latitude NOT BETWEEN 41.60 AND 42.05))
           OR (longitude IS NOT NULL AND (longitude = 0 OR longitude NOT BETWEEN -87.95 AND -87.50)))
 ){_impute_cte('boxed', 'located')}, clean AS (
-  SELECT * REPLACE (year(ts) AS year),
+  SELECT * REPLACE (year(ts) AS year, coalesce(district, beat // 100) AS district),
     {_category_sql('location_description')} AS location_category,
     coalesce(starts_with(iucr, '9') AND upper(primary_type) = 'HOMICIDE', false) AS code_mismatch,
     quarter(ts) AS quarter, month(ts) AS month, monthname(ts) AS month_name, day(ts) AS day,

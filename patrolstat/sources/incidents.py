@@ -87,13 +87,13 @@ def typed_incidents(raw: DataFrame, keep=()) -> DataFrame:
         return F.col(name) if name in have else F.lit(None).cast("string")
 
     exprs = {
-        "id": src("id").cast("bigint"),
+        "id": src("id").try_cast("bigint"),
         "ts": parse_timestamp(src("date")),
         "arrest": parse_flag(src("arrest")),
         "domestic": parse_flag(src("domestic")),
         "updated_on": parse_timestamp(src("updated_on")),
-        "latitude": nan_to_null(src("latitude").cast("double")),
-        "longitude": nan_to_null(src("longitude").cast("double")),
+        "latitude": nan_to_null(src("latitude").try_cast("double")),
+        "longitude": nan_to_null(src("longitude").try_cast("double")),
     }
     for c in TEXT_COLUMNS:
         exprs[c] = clean_text(src(c).cast("string"))
@@ -102,42 +102,9 @@ def typed_incidents(raw: DataFrame, keep=()) -> DataFrame:
     return raw.select(*[exprs[c].cast(TYPED_SCHEMA[c].dataType).alias(c) for c in TYPED_COLUMNS], *keep)
 
 
-def _bytes(setting: str) -> int:
-    """A Spark byte-size setting such as '134217728b' or '128m' in bytes."""
-    m = re.fullmatch(r"\s*(\d+(?:\.\d+)?)\s*([kmgt]?)b?\s*", setting.lower())
-    scale = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    return int(float(m.group(1)) * scale[m.group(2)])
-
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files below `path`, from the file listing only
-    (the binary-file source reads no content unless that column is used)."""
-    row = spark.read.format("binaryFile").load(path).agg(F.sum("length").alias("b")).first()
-    return int(row["b"] or 0)
-
-
-def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Spread a small scan over all task slots before per-row text parsing.
-
-    Parquet is split by row group, so an export that arrives as one file
-    with one row group is typed by a single task however many cores there
-    are. When the whole input is smaller than one scan split per core, its
-    rows are dealt round-robin to `defaultParallelism` partitions (a shuffle
-    bounded by that size). Larger inputs already yield at least one split
-    per core and are returned unchanged, so they are never reshuffled.
-    """
-    slots = spark.sparkContext.defaultParallelism
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    if input_bytes(spark, path) < split * slots:
-        return df.repartition(slots)
-    return df
-
-
-def read_raw_parquet(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """The raw export stored as Parquet (text columns, double coordinates),
-    spread over the cores when it is small (see `spread_small_input`)."""
-    df = spark.read.parquet(path)
-    return spread_small_input(spark, df, path) if spread else df
+def read_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The raw export stored as Parquet (text columns, double coordinates)."""
+    return spark.read.parquet(path)
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:

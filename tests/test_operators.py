@@ -238,25 +238,6 @@ def rows_of(rows, label):
     return [{"features": f} for _, f, lab in rows if lab == label]
 
 
-def test_small_raw_input_is_spread_and_large_is_not(spark, tmp_path):
-    from patrolstat.sources.incidents import read_raw_parquet
-
-    path = str(tmp_path / "raw.parquet")
-    spark.range(0, 5000).selectExpr("id", "cast(id AS string) AS date").coalesce(1).write.parquet(path)
-    slots = spark.sparkContext.defaultParallelism
-    spread = read_raw_parquet(spark, path)
-    assert spread.rdd.getNumPartitions() == slots
-    assert sorted(r["id"] for r in spread.collect()) == list(range(5000))
-    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    try:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "16b")
-        plain = read_raw_parquet(spark, path)
-        assert "RoundRobinPartitioning" not in plain._jdf.queryExecution().executedPlan().toString()
-        assert plain.count() == 5000
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-
-
 def _density_brute_force(pts, box, g, bandwidth, blur_sigma, gamma, truncate):
     import math
 
