@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patrolstat.session import stored
+
 #: Running sums go over this many slices, so that no source, however large, has to be summed in one task.
 _SLICES = 4096
 
@@ -48,9 +50,9 @@ def served(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "te
            weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3, seed: int = 0) -> DataFrame:
     """`docs` with `_size`, `_source_size`, `_target` and `_finish`, the finish time of each time the row is served.
 
-    Rows without words have no finish times.
+    Rows without words have no finish times. A column `_size` that is already there is taken as it is.
     """
-    rows = docs.withColumn("_size", n_words(F.col(text_column))) \
+    rows = (docs if "_size" in docs.columns else docs.withColumn("_size", n_words(F.col(text_column)))) \
         .withColumn("_turn", F.xxhash64(F.lit(seed), F.col(id_column), "_size")).withColumn("_slice", F.pmod("_turn", F.lit(_SLICES)))
     slices = rows.groupBy(F.col(source_column).alias("source"), "_slice").agg(F.sum("_size").alias("slice_size"))
     totals = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
@@ -81,21 +83,27 @@ def last_finish(timed: DataFrame) -> float:
     return inside.where(F.col("until") <= budget).agg(F.max("finish")).first()[0] or edge["part"] / _SLICES
 
 
-def mix(docs: DataFrame, **options) -> DataFrame:
+def sized(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    """Id, source and size of every row, stored, so that texts are read once and not in each step of the plan."""
+    return stored(docs.select(id_column, source_column, n_words(F.col(text_column)).alias("_size")))
+
+
+def mix(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **options) -> DataFrame:
     """The mixed corpus: rows of `docs` in the order of their finish times, repeated as often as they are served.
 
     All sources, NULL included, take part; rows without words are left out. The
     columns are those of `docs`. Options are those of `served`.
     """
-    timed = served(docs, **options)
-    end = last_finish(timed)
+    options |= {"id_column": id_column, "source_column": source_column}
+    end = last_finish(served(sized(docs, id_column, text_column, source_column), **options))
+    timed = served(docs, text_column=text_column, **options)
     return timed.select(*(F.col(f"`{c}`") for c in docs.columns), F.explode("_finish").alias("_at")).where(F.col("_at") <= end) \
         .repartitionByRange("_at").sortWithinPartitions("_at").drop("_at")
 
 
-def taken(docs: DataFrame, *, id_column: str = "doc_id", source_column: str = "source", **options) -> DataFrame:
+def taken(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **options) -> DataFrame:
     """How much of each document the mix takes: id, size, source_size, target and `taken`, in words, repeats counted."""
-    timed = served(docs, id_column=id_column, source_column=source_column, **options)
+    timed = served(sized(docs, id_column, text_column, source_column), id_column=id_column, source_column=source_column, **options)
     timed = timed.select(id_column, "_size", "_source_size", "_target", "_finish")
     end = last_finish(timed)
     times = F.size(F.filter("_finish", lambda t: t <= end))
