@@ -130,6 +130,24 @@ def test_roc_auc_ties_half(spark):
     assert E.roc_auc(df).first()["auc"] == pytest.approx(0.875)
 
 
+def test_roc_auc_matches_all_pairs(spark):
+    rng = random.Random(3)
+    rows = [(rng.randrange(3), [rng.randrange(40) / 40, rng.random(), rng.random() ** 2]) for _ in range(900)]
+
+    def brute(positive, at):
+        pos = [s[at] for y, s in rows if y == positive]
+        neg = [s[at] for y, s in rows if y != positive]
+        return sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+
+    df = spark.createDataFrame(rows + [(None, [0.1, 0.2, 0.3])], "label int, scores array<double>").repartition(5)
+    for at in (0, 1):
+        got = E.roc_auc(df.withColumn("score", F.col("scores")[at])).first()
+        assert got["auc"] == pytest.approx(brute(1, at)) and got["n_pos"] + got["n_neg"] == 900
+    got = E.roc_auc_one_vs_rest(df).first()
+    assert got["n_classes"] == 3 and got["auc"] == pytest.approx(sum(brute(k, k) for k in range(3)) / 3)
+    assert tuple(E.roc_auc(df.limit(0).withColumn("score", F.lit(0.5))).first()) == (None, 0, 0)
+
+
 def test_classification_report_zero_denominator(spark):
     pred = spark.createDataFrame([(True, False), (True, False), (False, False)], "label boolean, prediction boolean")
     rep = {r["class"]: r for r in E.classification_report(E.confusion_matrix(pred, classes=(False, True))).collect()}
