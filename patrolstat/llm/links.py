@@ -1,9 +1,10 @@
 """Groups of alike items from hash buckets, without comparing all pairs of a bucket.
 
-Members of a bucket meet its smallest id and a few neighbours in an order that
-puts likely copies side by side. Small buckets are thereby compared in full. In
-a large one the number of pairs stays in proportion to its members, and as each
-item is in many buckets, each with an order of its own, it meets many others.
+Members of a bucket meet its smallest id first. Those that are not grouped by
+that then meet a few neighbours of other groups, in an order that puts likely
+copies side by side. Small buckets are thereby compared in full. In a large one
+the number of pairs stays in proportion to its members, and as each item is in
+many buckets, each with an order of its own, it meets many others.
 """
 
 from __future__ import annotations
@@ -39,10 +40,16 @@ def link(members: DataFrame, alike: Callable[[DataFrame], DataFrame], neighbours
     """Group the ids of `members` (bucket, id, place); returns (id, root) for each id that is alike to another.
 
     `alike` gets pairs (a, b) and returns those that hold; ids come into one group if a chain of such pairs connects
-    them. In each bucket, an id meets the smallest one and the next `neighbours` in the order of `place`.
+    them. In each bucket, an id meets the smallest one, and then those of the next `neighbours` in the order of `place`
+    that are not in its group yet.
     """
+    def pairs(met: DataFrame) -> DataFrame:
+        return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+    least = F.min("id").over(Window.partitionBy("bucket"))
+    near = stored(alike(pairs(members.withColumn("other", least).where("id <> other"))))
+    grouped = members.join(components(near), "id", "left").withColumn("root", F.coalesce("root", "id"))
     row = Window.partitionBy("bucket").orderBy("place", "id")
-    met = F.array(F.min("id").over(Window.partitionBy("bucket")), *(F.lead("id", k).over(row) for k in range(1, neighbours + 1)))
-    pairs = members.withColumn("met", met).select("id", F.explode("met").alias("other")).where("id <> other") \
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    return components(alike(pairs))
+    after = F.array(*(F.lead(F.struct(F.col("id").alias("other"), F.col("root").alias("other_root")), k).over(row) for k in range(1, neighbours + 1)))
+    apart = grouped.withColumn("after", after).select("id", "root", F.inline("after")).where("root <> other_root")
+    return components(near.union(alike(pairs(apart))))
