@@ -12,6 +12,7 @@ equal length.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -59,6 +60,7 @@ def pieces(docs: DataFrame, vocabulary: str, *, id_column: str = "doc_id", text_
     names = [id_column, "piece", "start", "length", "ids_crc32"] + ["ids"] * ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; waiting threads would take it from others
         encoder, end = WordEncoder(vocabulary), np.array([end_id], dtype="<u4").tobytes()
         for batch in slices(batches, "_text"):
             rows = []
