@@ -27,6 +27,7 @@ from patrolstat.llm.text import slices
 from patrolstat.session import stored
 
 _SLICES = 1024
+_MARK = "\x01"
 
 
 class WordEncoder:
@@ -34,18 +35,33 @@ class WordEncoder:
 
     The vocabulary never joins characters across white space, so a text's ids are
     those of its words in a row. Words are encoded once and kept, up to a limit.
+    New words are encoded many at a time, with a control character between them
+    whose id shows where each ends.
     """
 
     def __init__(self, vocabulary: str, most_words: int = 1_000_000):
         self.tokenizer, self.known, self.most_words = Tokenizer.from_str(vocabulary), {}, most_words
+        self.mark = self._ids([_MARK])[0]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        parts = [words[at:at + 256] for at in range(0, len(words), 256)]
+        for part, ids in zip(parts, self._ids([f" {_MARK} ".join([w.decode() for w in part]) for part in parts])):
+            marks = np.flatnonzero(ids == self.mark[0])
+            if len(self.mark) == 1 and len(marks) == len(part) - 1:
+                starts, ends = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), 4 * len(ids)]
+                code = ids.tobytes()
+                self.known.update((w, code[start:end]) for w, start, end in zip(part, starts, ends))
+            else:  # a word holds the control character itself
+                self.known.update((w, one.tobytes()) for w, one in zip(part, self._ids([w.decode() for w in part])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.encode().split() for text in texts]
         if len(self.known) > self.most_words:
             self.known = {}
-        new = list({word for words in split for word in words if word not in self.known})
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded))
+        self._learn(list({word for words in split for word in words if word not in self.known}))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -125,32 +141,32 @@ def configurations(histogram: dict[int, int], capacity: int, unit: int = 16) ->
     size = -(-np.arange(capacity + 1) // unit)
     demand = np.bincount(size, weights=left, minlength=-(-capacity // unit) + 1)
     plan = sorted(((sum(c.values()), sorted(c.items(), reverse=True), int(times)) for c, times in fractional_cover(demand)), reverse=True)
-    out = []
-
-    def longest(most: int, least: int, taken: Counter) -> int:
-        """The longest length within the bounds of which some are left beside those taken, or 0."""
-        for length in np.flatnonzero(left[least:most + 1])[::-1] + least:
-            if left[length] > taken[int(length)]:
-                return int(length)
-        return 0
+    out, free = [], left > 0
 
     def use(sizes: list[tuple[int, int]], times: int) -> int:
         taken, room = Counter(), capacity
+
+        def take(most: int, least: int) -> int:
+            """Takes the longest free length within the bounds; 0 if there is none."""
+            length = most - int(free[least:most + 1][::-1].argmax()) if least <= most else 0
+            if not free[length]:
+                return 0
+            taken[length] += 1
+            free[length] = left[length] > taken[length]
+            return length
+
         for s, n in sizes:
             for _ in range(n):
-                if length := longest(min(room, s * unit), (s - 1) * unit + 1, taken):
-                    taken[length] += 1
-                    room -= length
-        while room and (length := longest(room, 1, taken)):
-            taken[length] += 1
+                room -= take(min(room, s * unit), (s - 1) * unit + 1)
+        while room and (length := take(room, 1)):
             room -= length
-        if not taken:
-            return 0
-        times = min(times, min(int(left[length]) // n for length, n in taken.items()))
-        for length, n in taken.items():
-            left[length] -= times * n
-        out.append((taken, times))
-        return times
+        if taken:
+            times = min(times, min(int(left[length]) // n for length, n in taken.items()))
+            for length, n in taken.items():
+                left[length] -= times * n
+                free[length] = left[length] > 0
+            out.append((taken, times))
+        return times if taken else 0
 
     for _, sizes, times in plan:
         while times > 0 and (done := use(sizes, times)):
