@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from patrolstat.operators import describe as D
 from patrolstat.operators import evaluation as E
 from patrolstat.operators import series as TS
+from patrolstat.operators.ranking import keep_top_categories
 from patrolstat.plans.tables import _over_clean as _clean_sql
 from patrolstat.plans.tables import clean
 
@@ -20,6 +21,17 @@ def monthly_district_series(spark, tables_dir):
     return TS.resample_counts(clean(spark, tables_dir), ("district",), "month")
 
 
+def beat_type_series(spark, tables_dir):
+    """Monthly counts of every pair of beat and incident type, the input of models over thousands of keys."""
+    return TS.resample_counts(clean(spark, tables_dir), ("beat", "primary_type"), "month")
+
+
+def multiclass_auc(spark, tables_dir, k: int = 10):
+    """How well a beat's mix of incident types tells each of the k most frequent types from the rest."""
+    rows = keep_top_categories(clean(spark, tables_dir).select("beat", "primary_type"), "primary_type", k)
+    return E.group_share_auc(rows.where("beat is not null"), "primary_type", "beat")
+
+
 def lag_features(spark, tables_dir, lags=(1, 2, 3, 12)):
     panel = D.district_month_panel(clean(spark, tables_dir))
     out = TS.lag_features(panel, lags=lags)
@@ -180,3 +192,22 @@ SELECT CASE WHEN count(*) FILTER (WHERE label) > 0 AND count(*) FILTER (WHERE NO
             / (count(*) FILTER (WHERE label) * count(*) FILTER (WHERE NOT label)) END AS auc,
   count(*) FILTER (WHERE label) AS n_pos, count(*) FILTER (WHERE NOT label) AS n_neg
 FROM r""")
+
+BEAT_TYPE_SERIES_SQL = _clean_sql("""
+, counts AS (SELECT beat, primary_type, date_trunc('month', ts)::DATE AS period, count(*) AS n FROM clean
+  WHERE ts IS NOT NULL AND beat IS NOT NULL AND primary_type IS NOT NULL GROUP BY ALL),
+spine AS (SELECT beat, primary_type, unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH))::DATE AS period
+  FROM counts GROUP BY beat, primary_type)
+SELECT beat, primary_type, period, coalesce(n, 0)::DOUBLE AS y FROM spine LEFT JOIN counts USING (beat, primary_type, period)""")
+
+MULTICLASS_AUC_SQL = _clean_sql("""
+, top AS (SELECT primary_type FROM clean WHERE primary_type IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, primary_type LIMIT 10),
+counts AS (SELECT beat, primary_type, count(*) AS n FROM clean SEMI JOIN top USING (primary_type) WHERE beat IS NOT NULL GROUP BY ALL),
+scored AS (SELECT t.primary_type AS label, coalesce(c.n, 0) AS pos, b.n - coalesce(c.n, 0) AS neg, coalesce(c.n, 0) / b.n AS s
+  FROM (SELECT DISTINCT primary_type FROM counts) t CROSS JOIN (SELECT beat, sum(n) AS n FROM counts GROUP BY 1) b
+  LEFT JOIN counts c ON c.beat = b.beat AND c.primary_type = t.primary_type),
+sums AS (SELECT a.label, sum(a.pos * b.neg * CASE WHEN a.s > b.s THEN 1 WHEN a.s = b.s THEN 0.5 ELSE 0 END)::DOUBLE AS u
+  FROM scored a JOIN scored b ON a.label = b.label GROUP BY 1),
+auc AS (SELECT label, u / nullif(sum(pos) * sum(neg), 0)::DOUBLE AS auc, sum(pos)::BIGINT AS n_pos, sum(neg)::BIGINT AS n_neg
+  FROM scored JOIN sums USING (label) GROUP BY label, u)
+SELECT * FROM auc UNION ALL SELECT 'macro', avg(auc), NULL, NULL FROM auc""")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from patrolstat.plans import descriptive as D
+from patrolstat.plans import history as H
 from patrolstat.plans import models as MO
 from patrolstat.plans import series as SE
 from patrolstat.plans import tables as T
@@ -70,6 +71,11 @@ CASES = {
     "regression_metrics": (SE.regression_metrics, SE.REGRESSION_METRICS_SQL),
     "confusion_matrix": (SE.confusion_matrix, SE.CONFUSION_MATRIX_SQL),
     "roc_auc": (SE.roc_auc, SE.ROC_AUC_SQL),
+    "multiclass_auc": (SE.multiclass_auc, SE.MULTICLASS_AUC_SQL),
+    "beat_type_series": (SE.beat_type_series, SE.BEAT_TYPE_SERIES_SQL),
+    "soft_duplicates": (H.soft_duplicates, H.SOFT_DUPLICATES_SQL),
+    "prior_activity": (H.prior_activity, H.PRIOR_ACTIVITY_SQL),
+    "space_time_hotspots": (H.space_time_hotspots, H.SPACE_TIME_HOTSPOTS_SQL),
 }
 
 
