@@ -43,7 +43,7 @@ def signatures(doc: np.ndarray, element: np.ndarray, count: np.ndarray, n: int,
         # heights of this range: (lowest, 2 * lowest], or (0, 1] for the first
         width = max(lowest, 1)
         row, time, drawn, block = np.arange(len(doc)), np.zeros(len(doc)), 1, 1
-        base = mix(element + np.uint64(width << 44))
+        base = mix(element + np.uint64(lowest << 44))
         while len(row):
             seed = mix(base[row, None] + np.arange(drawn, drawn + block, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
             gaps = np.log(((seed >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / (registers * width)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from patrolstat.llm.minhash import near_copies, overlap, signed
+from patrolstat.llm.minhash import near_copies, overlap, signatures, signed
 
 
 def bag(text):
@@ -89,3 +89,12 @@ def test_signature_estimates_overlap():
     exact = overlap(pa.array(texts[:1]), pa.array(texts[1:]), 5)[0]
     assert exact == pytest.approx(likeness(*texts))
     assert (a == b).mean() == pytest.approx(exact, abs=0.04)
+
+
+def test_signature_weighs_a_second_occurrence():
+    """Shared elements occur twice and others once: 400 of 500 are shared."""
+    count = np.array([2] * 200 + [1] * 50)
+    one, other = np.arange(250, dtype=np.uint64), np.arange(250, dtype=np.uint64)
+    other[200:] += np.uint64(1000)
+    a, b = (signatures(np.zeros(250, dtype=np.int64), x, count, 1, 8192) for x in (one, other))
+    assert (a == b).mean() == pytest.approx(0.8, abs=0.03)
