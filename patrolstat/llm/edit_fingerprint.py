@@ -115,7 +115,13 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
             .join(notes.select(F.col("id").alias("b"), F.col("fingerprint").alias("other")), "b")
         return both.where(likeness(F.col("one"), F.col("other"), cells=cells) >= threshold).select("a", "b")
 
-    roots = link(members, alike).withColumnRenamed("id", "first")
+    def blocks(ids: DataFrame) -> DataFrame:
+        """Buckets by blocks of cells: one block more than alike fingerprints have differing cells, so that one is equal."""
+        edges = np.linspace(0, cells, min(cells, int((1 - threshold) * cells + 1e-6) + 1) + 1).astype(int).tolist()
+        parts = [F.xxhash64(F.lit(begin), F.substring("fingerprint", 2 * begin + 1, 2 * (end - begin))) for begin, end in zip(edges, edges[1:])]
+        return notes.join(ids, "id").select(F.explode(F.array(*parts)).alias("bucket"), "id", F.lit(True).alias("leads"))
+
+    roots = link(members, alike, blocks).withColumnRenamed("id", "first")
     groups = firsts.join(roots, firsts["id"] == roots["first"], "left").select("fingerprint", F.coalesce("root", "id").alias("group_id"))
     named = marked.join(groups, "fingerprint", "left")
     joined = named.groupBy("id").agg(F.min("group_id").alias("group_id"))

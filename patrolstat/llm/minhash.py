@@ -23,6 +23,8 @@ from patrolstat.llm.text import mix, shingles, slices
 from patrolstat.session import stored
 
 _LOW = np.uint64((1 << 44) - 1)
+#: Texts among which frequent shingles are looked for, and how many of these are told apart.
+_SAMPLE, _COMMON = 20_000, 1 << 19
 
 
 def bags(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,6 +90,32 @@ def overlap(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
     return np.where(total > 0, shared / np.maximum(total - shared, 1), 1.0)
 
 
+def rare_parts(texts: pa.Array, size: int, threshold: float, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text number and hash of the rarest shingles of each text, so many that texts with an `overlap` of `threshold` share one.
+
+    The shorter of two such texts shares one of its very rarest, which the third array marks: the lengths being alike,
+    more of it must be in the other text.
+
+    Each occurrence of a shingle counts as one of its own. Those in `common` (the most frequent first) come last.
+    """
+    doc, element, count = bags(texts, size)
+    known = np.argsort(common)
+    place = np.searchsorted(common, element, sorter=known)
+    place = known[np.minimum(place, len(common) - 1)] if len(common) else np.zeros(len(element), dtype=np.int64)
+    rank = np.where(common[place] == element, len(common) - place, 0) if len(common) else place
+    order = np.lexsort((element, rank, doc))
+    doc, element, count = (np.repeat(x[order], count[order]) for x in (doc, element, count))
+    new = np.ones(len(doc), dtype=bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (element[1:] != element[:-1])
+    at = np.arange(len(doc))
+    time = at - np.maximum.accumulate(np.where(new, at, 0))
+    total = np.bincount(doc, minlength=len(texts))
+    most, fewest = (total - np.ceil(share * total - 1e-6).astype(np.int64) + 1 for share in (threshold, 2 * threshold / (1 + threshold)))
+    place = at - (np.cumsum(total) - total)[doc]
+    first = place < most[doc]
+    return doc[first], mix(element[first] + (time[first].astype(np.uint64) << np.uint64(44))), (place < fewest[doc])[first]
+
+
 def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5,
                 threshold: float = 0.8, bands: int = 16, rows: int = 4) -> DataFrame:
     """One row per document: its id, `group_id` (the smallest id of its group of near copies) and `kept` (true for that one).
@@ -141,7 +169,29 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
             .join(bodies.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
         return texts.select("a", "b", "text", "other").mapInArrow(compared, f"a {kind}, b {kind}").distinct()
 
-    roots = link(members, alike)
+    def rare(ids: DataFrame) -> DataFrame:
+        """Buckets of texts that share a rare shingle. What is rare comes from a sample; any order finds all pairs."""
+        texts = stored(bodies.join(ids, "id"))
+        part = min(1.0, _SAMPLE / max(texts.count(), 1))
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text"):
+                element, n = np.unique(bags(batch.column("text"), shingle)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(element.view(np.int64)), pa.array(n)], ["element", "n"])
+
+        often = texts.sample(part, seed=1).select("text").mapInArrow(listed, "element bigint, n bigint") \
+            .groupBy("element").agg(F.sum("n").alias("n")).where("n > 2").orderBy(F.desc("n"), "element").limit(_COMMON).select("element")
+        common = often.toArrow().column("element").to_numpy().view(np.uint64)
+
+        def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text"):
+                doc, key, leads = rare_parts(batch.column("text"), shingle, threshold, common)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("id").take(pa.array(doc)), pa.array(leads)],
+                                                 ["bucket", "id", "leads"])
+
+        return texts.select("id", "text").mapInArrow(keyed, f"bucket bigint, id {kind}, leads boolean")
+
+    roots = link(members, alike, rare)
     exact = marked.select("id", "digest").join(firsts.select("digest", F.col("id").alias("first")), "digest")
     groups = exact.join(roots.withColumnRenamed("id", "first"), "first", "left") \
         .groupBy("id").agg(F.min(F.coalesce("root", "first")).alias("group_id"))

@@ -98,3 +98,15 @@ def test_signature_weighs_a_second_occurrence():
     other[200:] += np.uint64(1000)
     a, b = (signatures(np.zeros(250, dtype=np.int64), x, count, 1, 8192) for x in (one, other))
     assert (a == b).mean() == pytest.approx(0.8, abs=0.03)
+
+
+def test_pairs_in_a_large_family_are_found(spark):
+    """Invented texts with one long common part: all are alike to about 0.7, and only partners to 0.8 or more."""
+    common = " ".join(f"form{i}" for i in range(300))
+    rows = []
+    for k in range(1500):
+        own = [f"own{k % 1400}x{i}" for i in range(25)] + [f"end{k}x{i}" for i in range(35)]
+        rows.append((k, f"{common} {' '.join(own)}"))
+    assert likeness(rows[0][1], rows[1][1]) < 0.75 and likeness(rows[0][1], rows[1400][1]) > 0.8
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.group_id for r in got.collect()} == {k: k % 1400 for k in range(1500)}
