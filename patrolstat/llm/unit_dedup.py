@@ -1,9 +1,10 @@
 """Removing passages that earlier documents already hold, by hashes of lines and sentences.
 
-The units compared are short runs of whole sentences within a document: from
-each sentence on, as many as it takes to reach a few words. A line end closes a
-sentence too. So a repeated passage is found wherever it stands in a line,
-while short phrases that occur everywhere by chance stay.
+The units compared are whole lines of any length, and short runs of whole
+sentences within a document: from each sentence on, and up to each sentence, as
+many as it takes to reach a few words. A line end closes a sentence too. So a
+repeated passage is found wherever it stands in a line, to its first and last
+sentence, while short phrases that occur within lines by chance stay.
 """
 
 from __future__ import annotations
@@ -22,26 +23,37 @@ _BORDER = re.compile(r"(?<=[.!?])[ \t]+|\s*\n\s*")
 
 
 def units(text: str, least_words: int) -> Iterator[tuple[bytes, int, int]]:
-    """Digest, start and end (in characters) of each unit of at least `least_words` words. Case and spacing don't count."""
-    starts, ends, said = [], [], []
-    at = 0
+    """Digest, start and end (in characters) of each line, and of each run of sentences that just reaches `least_words` words.
+
+    Case and spacing don't count.
+    """
+    starts, ends, said, counts = [], [], [], []
+    runs: set[tuple[int, int]] = set()
+    at = line = 0
     for border in [*_BORDER.finditer(text), None]:
         end = border.start() if border else len(text)
         if words := text[at:end].lower().split():
             starts.append(at)
             ends.append(end)
-            said.append(words)
+            said.append(" ".join(words))
+            counts.append(len(words))
+        if line < len(said) and (border is None or "\n" in border[0]):
+            runs.add((line, len(said)))
+            line = len(said)
         at = border.end() if border else end
-    last, count = 0, 0
-    for first in range(len(said)):
-        while count < least_words and last < len(said):
-            count += len(said[last])
-            last += 1
-        if count < least_words:
-            return
-        unit = " ".join([" ".join(words) for words in said[first:last]])
+    first = count = 0
+    for last, added in enumerate(counts, 1):
+        count += added
+        while count - counts[first] >= least_words:
+            if count - added < least_words:
+                runs.add((first, last))
+            count -= counts[first]
+            first += 1
+        if count >= least_words:
+            runs.add((first, last))
+    for first, last in runs:
+        unit = " ".join(said[first:last])
         yield blake2b(unit.encode("utf-8", "surrogatepass"), digest_size=16).digest(), starts[first], ends[last - 1]
-        count -= len(said[first])
 
 
 def cut_out(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:

@@ -67,5 +67,15 @@ def test_passages_leave_later_documents(spark):
     assert drop_repeats(docs.limit(0)).columns == ["doc_id", "text", "start", "removed"]
 
 
+def test_short_lines_and_last_sentences_leave_too(spark):
+    """Invented texts whose repeated parts are shorter than a run of sentences, or end in a short sentence."""
+    whole = "This sentence alone has more than eight words in it. So it ends."
+    texts = [f"{whole}\nShare this page\n这是一个没有空格的句子", whole, "Something new\nshare this  page\nAnother new line\n这是一个没有空格的句子",
+             f"New words come first. {whole} Then others follow here."]
+    rows = drop_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {r.doc_id: r.text.split() for r in rows}
+    assert got == {0: texts[0].split(), 1: [], 2: "Something new Another new line".split(), 3: "New words come first. Then others follow here.".split()}
+
+
 def test_cut_out_merges_spans():
     assert cut_out("ab cd ef gh", [(3, 5), (6, 8), (6, 7)]) == ("ab  gh", [(3, 8)])
