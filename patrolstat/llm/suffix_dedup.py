@@ -7,7 +7,9 @@ the others, the stretches of text around them are brought together, and equal
 stretches are recognised as a whole. The rest goes into suffix arrays, built in
 two stages: only suffixes smaller than their successor are sorted directly, the
 others follow from a scan of the buckets of first bytes. Neighbours with a
-common prefix of 100 bytes are repeats.
+common prefix of 100 bytes are repeats. Around frequent anchors, each string of
+the different stretches is compared by its digest instead, so that no task has
+to hold all that surrounds one anchor.
 """
 
 from __future__ import annotations
@@ -142,16 +144,25 @@ def repeated_strings(parts: list[bytes], width: int) -> list[tuple[int, int, int
             for run in np.split(again, breaks) if len(run)]
 
 
+def _number(digest: bytes) -> int:
+    return int.from_bytes(digest[:8], "little", signed=True)
+
+
 def _in_text(anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """A number for each pair of anchor and text."""
     return mix(anchor + doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _settled(rows: Iterator[tuple[int, int, int, int, bytes | None]], width: int) -> Iterator[tuple[int, int, int]]:
-    """(key, start, end) of repeats, from (anchor, key, start, end, stretch) in the order of anchor and occurrence.
+def _settled(rows: Iterator[tuple], width: int) -> Iterator[tuple]:
+    """(anchor, id, key, start, end, stretch, frequent) of repeats, from such rows in the order of anchor and occurrence.
 
-    Rows without a stretch are known repeats and pass through.
+    Rows without a stretch are known repeats and pass through; so are all rows returned, but for the strings of
+    `frequent` stretches. Those have their stretch for an anchor: the first of equal ones is returned as a row for each
+    of its strings, with the digest in place of the stretch, to be settled once more.
     """
+    def repeat(key: int, start: int, end: int) -> tuple:
+        return start, None, key, start, end, None, False
+
     known: dict[bytes, tuple[int, int]] = {}
     block: list[tuple[int, int, bytes]] = []
     size, current = 0, None
@@ -159,11 +170,11 @@ def _settled(rows: Iterator[tuple[int, int, int, int, bytes | None]], width: int
     def finish() -> Iterator[tuple[int, int, int]]:
         for at, start, end in repeated_strings([x[2] for x in block], width) if block else []:
             key, begin, _ = block[at]
-            yield key, begin + start, begin + end
+            yield repeat(key, begin + start, begin + end)
 
-    for anchor, key, start, end, stretch in rows:
+    for anchor, id_, key, start, end, stretch, frequent in rows:
         if stretch is None:
-            yield key, start, end
+            yield repeat(key, start, end)
             continue
         if anchor != current:
             if len(known) > 1:
@@ -173,9 +184,14 @@ def _settled(rows: Iterator[tuple[int, int, int, int, bytes | None]], width: int
                 yield from finish()
                 block, size = [], 0
             known, current = {}, anchor
+        new = stretch not in known
         # a repeated row brings the same occurrence again
         if known.setdefault(stretch, (key, start)) != (key, start):
-            yield key, start, end
+            yield repeat(key, start, end)
+        elif frequent and new:
+            for at in range(len(stretch) - width + 1):
+                digest = hashlib.blake2b(stretch[at:at + width], digest_size=16).digest()
+                yield _number(digest), id_, key, start + at, start + at + width, digest, False
     if len(known) > 1:
         block += [(*where, text) for text, where in known.items()]
     yield from finish()
@@ -193,52 +209,62 @@ def drop_repeated_strings(docs: DataFrame, *, id_column: str = "doc_id", text_co
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text")) \
         .withColumn("key", F.xxhash64("id", "text"))
 
+    names = ["anchor", "id", "key", "start", "end", "stretch", "frequent"]
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             value, doc, _, _ = anchors(*utf8(batch.column("text")), width)
             _, first, times = np.unique(_in_text(value, doc), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(value[first].view(np.int64)), batch.column("key").take(pa.array(doc[first])),
-                                              pa.array(times > 1)], ["anchor", "key", "often"])
+                                              pa.array(times)], ["anchor", "key", "times"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             value, doc, start, length = anchors(*utf8(batch.column("text")), width)
             wanted, texts_ = batch.column("anchors"), batch.column("text").to_pylist()
             row = np.repeat(np.arange(len(wanted)), wanted.value_lengths())
-            shared = np.isin(_in_text(value, doc), _in_text(wanted.flatten().to_numpy().view(np.uint64), row))
+            here = _in_text(value, doc)
+            shared = np.isin(here, _in_text(wanted.flatten().to_numpy().view(np.uint64), row))
+            many = batch.column("frequent")
+            row = np.repeat(np.arange(len(many)), many.value_lengths())
+            frequent = np.isin(here, _in_text(many.flatten().to_numpy().view(np.uint64), row))
             out, seen, last = [], {}, -1
-            for anchor, at, begin, size in zip(*(x[shared].tolist() for x in (value.view(np.int64), doc, start, length))):
+            for anchor, at, begin, size, often in zip(*(x[shared].tolist() for x in (value.view(np.int64), doc, start, length, frequent))):
                 if at != last:
                     seen, last = {}, at
                 text = texts_[at][begin:begin + size]
                 if text not in seen:
                     seen[text] = True
-                    out.append([anchor, at, begin, begin + size, text])
+                    if often:
+                        anchor = _number(hashlib.blake2b(text, digest_size=8).digest())
+                    out.append([anchor, at, begin, begin + size, text, often])
                 # a stretch that the same text holds before is a repeat whatever other texts say
                 elif out[-1][4] is None and out[-1][1] == at and begin <= out[-1][3]:
                     out[-1][3] = begin + size
                 else:
-                    out.append([begin, at, begin, begin + size, None])
+                    out.append([begin, at, begin, begin + size, None, False])
             if out:
-                anchor, at, begin, end, text = zip(*out)
+                anchor, at, begin, end, text, often = zip(*out)
                 where = pa.array(at)
                 yield pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), batch.column("id").take(where), batch.column("key").take(where),
-                                                  pa.array(begin, pa.int32()), pa.array(end, pa.int32()), pa.array(text, pa.binary())],
-                                                 ["anchor", "id", "key", "start", "end", "stretch"])
+                                                  pa.array(begin, pa.int32()), pa.array(end, pa.int32()), pa.array(text, pa.binary()), pa.array(often)], names)
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = []
+
         def rows():
             for batch in batches:
-                yield from zip(*(batch.column(c).to_pylist() for c in ("anchor", "key", "start", "end", "stretch")))
+                types[:] = batch.schema.types
+                yield from zip(*(batch.column(c).to_pylist() for c in names))
 
         found = []
         for row in _settled(rows(), width):
             found.append(row)
             if len(found) == 50_000:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], ["key", "start", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), types)], names)
                 found = []
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], ["key", "start", "end"])
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), types)], names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -261,14 +287,16 @@ def drop_repeated_strings(docs: DataFrame, *, id_column: str = "doc_id", text_co
                  pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["id", "kept", "n_bytes", "removed"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    listing = texts.select("key", "text").mapInArrow(listed, "anchor bigint, key bigint, often boolean")
-    shared = listing.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("often or n > 1")
-    wanted = shared.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    around = texts.join(wanted, "key").select("id", "key", "text", "anchors") \
-        .mapInArrow(stretches, f"anchor bigint, id {kind}, key bigint, start int, end int, stretch binary")
-    spans = around.repartition("anchor").sortWithinPartitions("anchor", "id", "key", "start").select("anchor", "key", "start", "end", "stretch") \
-        .mapInArrow(repeats, "key bigint, start bigint, end bigint") \
-        .groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    fields = f"anchor bigint, id {kind}, key bigint, start int, end int, stretch binary, frequent boolean"
+    listing = texts.select("key", "text").mapInArrow(listed, "anchor bigint, key bigint, times bigint")
+    shared = listing.withColumn("n", F.sum("times").over(Window.partitionBy("anchor"))).where("n > 1")
+    frequent = F.when(F.col("n") > _BLOCK // (2 * width), F.col("anchor"))
+    wanted = shared.groupBy("key").agg(F.collect_set("anchor").alias("anchors"), F.collect_set(frequent).alias("frequent"))
+    around = texts.join(wanted, "key").select("id", "key", "text", "anchors", "frequent").mapInArrow(stretches, fields)
+    # the second time settles the strings around frequent anchors
+    for _ in range(2):
+        around = around.repartition("anchor").sortWithinPartitions("anchor", "id", "key", "start").mapInArrow(repeats, fields)
+    spans = around.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(spans, "key", "left").select("id", "text", "spans") \
         .mapInArrow(cut, f"id {kind}, kept binary, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>") \
         .withColumnRenamed("id", id_column)

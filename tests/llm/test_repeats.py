@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from patrolstat.llm import suffix_dedup
 from patrolstat.llm.suffix_dedup import drop_repeated_strings, suffix_order
 from patrolstat.llm.unit_dedup import cut_out, drop_repeats
 
@@ -40,6 +41,25 @@ def test_repeated_strings_equal_brute_force(spark):
         assert all(a.end < b.start for a, b in zip(r.removed, r.removed[1:]))
 
 
+def test_strings_around_frequent_anchors_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_BLOCK", 400)
+    texts = made_up_texts()
+    rows = drop_repeated_strings(spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rows} == dict(enumerate(brute(texts, 100)))
+
+
+def test_a_frequent_anchor_is_not_gathered():
+    """Different stretches around one anchor leave one by one, before the next is read."""
+    read = []
+
+    def rows():
+        for k in range(1000):
+            read.append(k)
+            yield k, k, k, 0, 100, b"%0100d" % k, True
+
+    assert [(row[1], len(read)) for row in suffix_dedup._settled(rows(), 100)] == [(k, k + 1) for k in range(1000)]
+
+
 def test_repeated_rows_share_one_result(spark):
     docs = spark.createDataFrame([(None, "q" * 150), (1, "r" * 99), (1, "r" * 99), (2, None)], "doc_id long, text string")
     assert sorted(len(r.kept) for r in drop_repeated_strings(docs).collect()) == [0, 1, 99, 99]
