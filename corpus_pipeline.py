@@ -40,8 +40,8 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the token pieces of all documents into sequences of 4096 tokens."""
-    return packing.pack(docs, queries.vocabulary())
+    """Packs the token pieces of all documents, with their ids, into sequences of 4096 tokens; `packing.sequences` joins them."""
+    return packing.pack(docs, queries.vocabulary(), ids=True)
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from patrolstat.llm.packing import WordEncoder, configurations, pack, sequences
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -69,3 +70,10 @@ def test_configurations_use_each_length_and_little_space():
 
 def test_no_documents(spark, vocabulary):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0
+
+
+def test_last_stage_of_the_pipeline_gives_whole_sequences(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    result = corpus_pipeline.packed(spark, docs, "")
+    tokens = result.agg({"length": "sum"}).first()[0]
+    assert sum(len(r.ids) for r in sequences(result).collect()) == tokens > 0
