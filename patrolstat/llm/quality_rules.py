@@ -3,7 +3,7 @@
 A few absolute rules drop texts that are too short or mostly repetition. All
 further cutoffs are fences around the usual values of a document's language
 and source, read from quantile sketches. Sketches merge, so a group with few
-documents borrows the sketch of its whole language.
+documents leans on the values of its whole language, less so as it grows.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def judge(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "tex
     eight. A share breaks its rule when it lies more than `fence` times the
     spread between quartiles beyond them, on either side. Quartiles come from
     the documents of the same language and source that passed the base rules;
-    groups of fewer than `enough` use their language. NULL is a language and a
+    they are averaged with those of the whole language, which weigh as much as `enough` documents. NULL is a language and a
     source of its own, and a NULL text has no words. Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("_id"), F.col(lang_column).alias("_lang"), F.col(source_column).alias("_source"),
@@ -49,8 +49,10 @@ def judge(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "tex
     whole = sketches.groupBy("_lang").agg(*(F.kll_merge_agg_double(name, F.lit(sketch_size)).alias(f"all_{name}") for name in _RULES))
     own = sketches.alias("own").join(whole.alias("whole"), F.expr("own._lang <=> whole._lang"))
     quartiles = F.array(F.lit(0.25), F.lit(0.75))
-    fences = own.select("own._lang", "own._source", *(F.kll_sketch_get_quantile_double(
-        F.when(F.col("n") >= enough, F.col(name)).otherwise(F.col(f"all_{name}")), quartiles).alias(f"q_{name}") for name in _RULES))
+    weight = F.col("n") / (F.col("n") + enough)
+    fences = own.select("own._lang", "own._source", *(F.zip_with(
+        F.kll_sketch_get_quantile_double(name, quartiles), F.kll_sketch_get_quantile_double(f"all_{name}", quartiles),
+        lambda mine, all_: weight * mine + (1 - weight) * all_).alias(f"q_{name}") for name in _RULES))
 
     def outside(name: str) -> Column:
         low, high = F.col(f"q_{name}")[0], F.col(f"q_{name}")[1]

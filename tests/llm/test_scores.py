@@ -71,6 +71,16 @@ def test_rules_with_odd_rows(spark):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
+def test_one_more_document_changes_no_verdict(spark):
+    """Invented texts: a small source uses longer words than the rest of its language."""
+    def verdicts(n):
+        rows = [(i, " ".join(f"{chr(97 + k)}" * (4 if i < 1000 else 10) for k in range(24)), "en", "big" if i < 1000 else "small") for i in range(1000 + n)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        return {r.doc_id: r.kept for r in quality_rules.judge(docs).collect() if r.doc_id < 1199}
+
+    assert verdicts(199) == verdicts(200)
+
+
 def fair_targets(sizes, most=3):
     """Targets by repeated resharing."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
