@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder of tables: `documents`, `labels` and `pages`.
+"""Ready-made jobs over a folder of tables: `documents`, `labels`, `benchmark` and `pages`.
 
 Each takes (spark, tables_dir) and runs one operator over a whole table.
 """
@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.llm import classifier, minhash, mixing, packing, quality_rules, suffix_dedup, unit_dedup, warc
+from patrolstat.llm import classifier, minhash, mixing, packing, quality_rules, resampling, set_join, suffix_dedup, unit_dedup, warc
 from patrolstat.session import scratch_path, stored
 
 
@@ -82,3 +82,13 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document, the quality rules it breaks and whether it stays."""
     return quality_rules.judge(_table(spark, tables_dir, "documents"))
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents nearly hold the same three-word shingles, as connected components."""
+    return set_join.near_sets(_table(spark, tables_dir, "documents"))
+
+
+def resembling_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble those of the benchmark texts."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
