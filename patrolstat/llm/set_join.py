@@ -25,6 +25,7 @@ from patrolstat.llm.text import mix, shingles, slices
 from patrolstat.session import stored
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_FEW = 1_000_000
 
 
 def distinct_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +48,7 @@ def size_classes(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np
         low.append(low[-1] * 100 // percent + 1)
     most = np.array(low[1:], dtype=np.int64) - 1
     differ = (100 - percent) * (most + most * 100 // percent) // (100 + percent)
-    spare = np.where(differ > 0, 1 + differ // 8, 0)
+    spare = np.where(differ > 0, 1 + differ // 32, 0)
     return np.array(low[:-1]), np.where(differ > 0, differ + 1 + spare, 0), spare
 
 
@@ -118,10 +119,12 @@ def near_sets(docs: DataFrame, *, id_column: str = "doc_id", text_column: str =
     members = filled.join(firsts.select(*same, F.col("first").alias("id")), [*same, "id"], "left_semi").select("id", F.explode("parts").alias("part"))
     shared = members.groupBy("part").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("part", "least")
     stars = members.join(shared, "part").where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
-    clusters = components(stars)
+    clusters = stored(components(stars).select("id", F.col("root").alias("cluster")))
+    # so few ids fit any executor; beyond that the texts are shuffled
+    clusters = F.broadcast(clusters) if clusters.count() <= _FEW else clusters
 
     copies = firsts.groupBy(F.col("first").alias("id")).agg(F.sum("copies").alias("copies"))
-    sets = docs.join(clusters.select("id", F.col("root").alias("cluster")), "id").join(copies, "id").distinct()
+    sets = docs.join(clusters, "id").join(copies, "id").distinct()
     linked = linked_sets(sets, lambda texts: distinct_shingles(texts, shingle), percent)
 
     classes = filled.join(firsts, same).join(linked.select(F.col("id").alias("first"), "root", "links"), "first", "left")
