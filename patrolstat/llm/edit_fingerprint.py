@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patrolstat.llm.links import link
+from patrolstat.llm.links import clusters
+from patrolstat.llm.set_blocks import linked_sets
 from patrolstat.llm.text import mix, slices
+from patrolstat.session import stored
 
 #: Characters fall into this many classes; the note 64 stands for "no character".
 _CLASSES = 64
@@ -94,35 +96,36 @@ def likeness(one: Column, other: Column, *, cells: int = 64) -> Column:
     return sum(same[1:], same[0]) / F.lit(float(cells))
 
 
-def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.8,
-                cells: int = 64, bands: int = 16, sampled: int = 6) -> DataFrame:
-    """Groups of documents with a small edit distance: id, fingerprint and `group_id`, the smallest id of the group.
+def groups(marked: DataFrame, *, id_column: str = "doc_id", threshold: float = 0.8, cells: int = 64, bands: int = 16,
+           sampled: int = 6) -> DataFrame:
+    """Each id of `marked` (id, fingerprint), and `group_id`: the smallest id of its group of alike fingerprints.
 
-    Each band compares a sample of `sampled` cells; documents that agree in a band are verified on the whole
-    fingerprint. Documents with equal fingerprints stand for one from the start. A NULL id has group NULL; rows that
-    repeat an id link the groups of their texts. Other columns are ignored.
+    Each band compares a sample of `sampled` cells; documents that a chain of equal bands connects are verified on the
+    whole fingerprint, of which at least the share `threshold` must agree. Documents with equal fingerprints stand for one
+    from the start. A NULL id has group NULL; rows that repeat an id link the groups of their texts.
     """
-    marked = with_fingerprints(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("_text")), {"_text": "fingerprint"}, cells=cells)
-    firsts = marked.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id"))
+    marked = marked.select(F.col(id_column).alias("id"), "fingerprint").where("id is not null")
+    firsts = marked.groupBy("fingerprint").agg(F.min("id").alias("id"))
     picks = np.random.default_rng(0)
     keys = [F.xxhash64(F.lit(band), *(F.substring("fingerprint", 2 * int(i) + 1, 2) for i in picks.choice(cells, sampled, replace=False)))
             for band in range(bands)]
-    members = firsts.select("id", F.explode(F.array(*keys)).alias("bucket"), F.col("fingerprint").alias("place"))
-    notes = firsts.select("id", "fingerprint")
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(notes.select(F.col("id").alias("a"), F.col("fingerprint").alias("one")), "a") \
-            .join(notes.select(F.col("id").alias("b"), F.col("fingerprint").alias("other")), "b")
-        return both.where(likeness(F.col("one"), F.col("other"), cells=cells) >= threshold).select("a", "b")
-
-    def blocks(ids: DataFrame) -> DataFrame:
-        """Buckets by blocks of cells: one block more than alike fingerprints have differing cells, so that one is equal."""
-        edges = np.linspace(0, cells, min(cells, int((1 - threshold) * cells + 1e-6) + 1) + 1).astype(int).tolist()
-        parts = [F.xxhash64(F.lit(begin), F.substring("fingerprint", 2 * begin + 1, 2 * (end - begin))) for begin, end in zip(edges, edges[1:])]
-        return notes.join(ids, "id").select(F.explode(F.array(*parts)).alias("bucket"), "id", F.lit(True).alias("leads"))
-
-    roots = link(members, alike, blocks).withColumnRenamed("id", "first")
-    groups = firsts.join(roots, firsts["id"] == roots["first"], "left").select("fingerprint", F.coalesce("root", "id").alias("group_id"))
-    named = marked.join(groups, "fingerprint", "left")
-    joined = named.groupBy("id").agg(F.min("group_id").alias("group_id"))
-    return marked.join(joined, "id", "left").select(F.col("id").alias(id_column), "fingerprint", "group_id")
+    near = clusters(firsts.select("id", F.explode(F.array(*keys)).alias("bucket")))
+
+    def told(notes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each cell of a fingerprint as a token: its place and what it says."""
+        cell = np.frombuffer(bytes.fromhex("".join(notes.to_pylist())), dtype=np.uint8).astype(np.uint64)
+        at = np.arange(len(cell))
+        return at // cells, cell + (at % cells << 8).astype(np.uint64)
+
+    # two fingerprints with this many equal cells share so many percent of all that either says
+    equal = int(np.ceil(threshold * cells - 1e-6))
+    sets = firsts.select("id", F.col("fingerprint").alias("text"), F.lit(1).cast("bigint").alias("copies")).join(near, "id")
+    roots = linked_sets(sets, told, 100 * equal // (2 * cells - equal)).select(F.col("id").alias("first"), "root")
+    named = firsts.join(roots, firsts["id"] == roots["first"], "left").select("fingerprint", F.coalesce("root", "id").alias("group_id"))
+    return marked.join(named, "fingerprint").groupBy(F.col("id").alias(id_column)).agg(F.min("group_id").alias("group_id"))
+
+
+def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", cells: int = 64, **options) -> DataFrame:
+    """The id, fingerprint and `group_id` of all documents; takes the options of `groups`. Other columns are ignored."""
+    marked = stored(with_fingerprints(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("_text")), {"_text": "fingerprint"}, cells=cells))
+    return marked.join(groups(marked, id_column="id", cells=cells, **options), "id", "left").withColumnRenamed("id", id_column)

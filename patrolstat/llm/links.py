@@ -1,24 +1,15 @@
-"""Groups of alike items from hash buckets, without comparing all pairs of a bucket.
-
-Members of a bucket meet its smallest id first. Those that are not grouped by
-that then meet a few neighbours of other groups, in an order that puts likely
-copies side by side. Small buckets are thereby compared in full. Members of
-large ones that still hold several groups are put into finer buckets, in which
-every two alike items share one that at least one of them leads. There, a few
-pivots a round meet the members of other groups and leave, until one group or no
-leader remains. So no link is lost, and the pairs of a round stay in proportion
-to the rows of the buckets.
-"""
+"""Groups of ids that links or shared buckets connect."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patrolstat.session import stored
 
+#: So many rows of an id and a number fit any executor.
+FEW = 1_000_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """The smallest id (`root`) that each `id` reaches over `edges` (a, b); ids without edges have no row.
@@ -39,60 +30,13 @@ def components(edges: DataFrame) -> DataFrame:
             return roots
 
 
-def _mixed(members: DataFrame, roots: DataFrame, least: int = 2) -> DataFrame:
-    """The `members` (bucket, id, leads) and their root, of buckets with `least` rows or more, several groups and a leader."""
-    now = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    several = now.groupBy("bucket").agg(F.min("root").alias("one"), F.max("root").alias("other"), F.count("*").alias("n"),
-                                             F.max("leads").alias("led")) \
-        .where((F.col("one") != F.col("other")) & (F.col("n") >= least) & F.col("led")).select("bucket")
-    return now.join(several, "bucket").select("bucket", "id", "leads", "root")
-
-
-def link(members: DataFrame, alike: Callable[[DataFrame], DataFrame], finer: Callable[[DataFrame], DataFrame],
-         neighbours: int = 4) -> DataFrame:
-    """Group the ids of `members` (bucket, id, place); returns (id, root) for each id that is alike to another.
+def clusters(members: DataFrame) -> DataFrame:
+    """The ids of `members` (id, bucket) that share a bucket with another, and `cluster`: equal if a chain of buckets connects them.
 
-    `alike` gets pairs (a, b) and returns those that hold; ids come into one group if a chain of such pairs connects
-    them, each pair within a bucket. In each bucket, an id meets the smallest one, and then those of the next
-    `neighbours` in the order of `place` that are not in its group yet. `finer` gets the ids for which that is not
-    enough and returns buckets (bucket, id, leads) of them. Any two alike ids must share one that one of them leads.
+    Each member meets the smallest id of its bucket only, so crowded buckets cost no more than others. The result is
+    marked for broadcasting if it has few rows; otherwise joins with it shuffle.
     """
-    def pairs(met: DataFrame) -> DataFrame:
-        return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-
-    least = F.min("id").over(Window.partitionBy("bucket"))
-    near = stored(alike(pairs(members.withColumn("other", least).where("id <> other"))))
-    grouped = members.join(components(near), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    row = Window.partitionBy("bucket").orderBy("place", "id")
-    after = F.array(*(F.lead(F.struct(F.col("id").alias("other"), F.col("root").alias("other_root")), k).over(row) for k in range(1, neighbours + 1)))
-    apart = grouped.withColumn("after", after).select("id", "root", F.inline("after")).where("root <> other_root")
-    near = stored(near.union(alike(pairs(apart))))
-    roots = components(near)
-
-    open_ = stored(_mixed(members.select("bucket", "id", F.lit(True).alias("leads")), roots, neighbours + 2).select("id").distinct())
-    if open_.isEmpty():
-        return roots
-    left, rows = stored(finer(open_)), 0
-    while True:
-        left = stored(_mixed(left, roots))
-        n = left.count()
-        if not n:
-            return roots
-        rows = rows or neighbours * n
-        # a bucket is done when all leaders have been pivots, or all members outside its largest group: whichever are fewer
-        sizes = left.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.count_if("leads").alias("leaders"))
-        few = sizes.groupBy("bucket").agg((F.sum("leaders") <= F.sum("n") - F.max("n")).alias("few"))
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("few") & ~F.col("leads"), "n", "root", "id"))
-        pivots = left.join(sizes, ["bucket", "root"]).join(few, "bucket").withColumn("turn", turn).where(F.col("turn") <= rows // n) \
-            .groupBy("bucket").agg(F.collect_list(F.struct(F.col("id").alias("other"), F.col("root").alias("other_root"),
-                                                           F.col("leads").alias("other_leads"))).alias("pivots"))
-        met = stored(left.join(pivots, "bucket"))
-        others = F.filter("pivots", lambda pivot: (pivot["other_root"] != F.col("root")) & (pivot["other_leads"] | F.col("leads")))
-        found = stored(alike(pairs(met.select("id", F.inline(others)))))
-        if found.isEmpty():
-            # no groups have merged, so waiting for that saves no pairs
-            rows *= 2
-        else:
-            near = near.union(found)
-            roots = components(near)
-        left = met.where(~F.exists("pivots", lambda pivot: pivot["other"] == F.col("id"))).select("bucket", "id", "leads")
+    shared = members.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    stars = members.join(shared.select("bucket", "least"), "bucket").where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b"))
+    found = stored(components(stars.distinct()).select("id", F.col("root").alias("cluster")))
+    return F.broadcast(found) if found.count() <= FEW else found

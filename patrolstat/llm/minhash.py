@@ -18,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patrolstat.llm.links import link
+from patrolstat.llm.links import clusters
+from patrolstat.llm.set_blocks import linked_sets
 from patrolstat.llm.text import mix, shingles, slices
 from patrolstat.session import stored
 
 _LOW = np.uint64((1 << 44) - 1)
-#: Texts among which frequent shingles are looked for, and how many of these are told apart.
-_SAMPLE, _COMMON = 20_000, 1 << 19
 
 
 def bags(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,60 +76,31 @@ def signed(texts: pa.Array, size: int, registers: int) -> np.ndarray:
     return out.astype(np.float32)
 
 
-def overlap(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
-    """Weighted Jaccard likeness of the shingle bags of each row's two texts; two empty bags are alike."""
-    (doc, element, count), (other_doc, other, other_count) = bags(left, size), bags(right, size)
-    key = np.concatenate([(doc << 44) | element.astype(np.int64), (other_doc << 44) | other.astype(np.int64)])
-    both = np.concatenate([count, other_count])
-    order = np.argsort(key, kind="stable")
-    key, both = key[order], both[order]
-    twin = np.flatnonzero(key[1:] == key[:-1])
-    shared = np.bincount(key[twin] >> 44, weights=np.minimum(both[twin], both[twin + 1]), minlength=len(left))
-    total = np.bincount(doc, weights=count, minlength=len(left)) + np.bincount(other_doc, weights=other_count, minlength=len(left))
-    return np.where(total > 0, shared / np.maximum(total - shared, 1), 1.0)
-
-
-def rare_parts(texts: pa.Array, size: int, threshold: float, common: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text number and hash of the rarest shingles of each text, so many that texts with an `overlap` of `threshold` share one.
-
-    The shorter of two such texts shares one of its very rarest, which the third array marks: the lengths being alike,
-    more of it must be in the other text.
-
-    Each occurrence of a shingle counts as one of its own. Those in `common` (the most frequent first) come last.
-    """
+def occurrences(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of each occurrence of a shingle. The n-th one of a text only equals the n-th one of another."""
     doc, element, count = bags(texts, size)
-    known = np.argsort(common)
-    place = np.searchsorted(common, element, sorter=known)
-    place = known[np.minimum(place, len(common) - 1)] if len(common) else np.zeros(len(element), dtype=np.int64)
-    rank = np.where(common[place] == element, len(common) - place, 0) if len(common) else place
-    order = np.lexsort((element, rank, doc))
-    doc, element, count = (np.repeat(x[order], count[order]) for x in (doc, element, count))
-    new = np.ones(len(doc), dtype=bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (element[1:] != element[:-1])
-    at = np.arange(len(doc))
-    time = at - np.maximum.accumulate(np.where(new, at, 0))
-    total = np.bincount(doc, minlength=len(texts))
-    most, fewest = (total - np.ceil(share * total - 1e-6).astype(np.int64) + 1 for share in (threshold, 2 * threshold / (1 + threshold)))
-    place = at - (np.cumsum(total) - total)[doc]
-    first = place < most[doc]
-    return doc[first], mix(element[first] + (time[first].astype(np.uint64) << np.uint64(44))), (place < fewest[doc])[first]
+    doc, element = np.repeat(doc, count), np.repeat(element, count)
+    nth = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
+    return doc, mix(element + (nth.astype(np.uint64) << np.uint64(44)))
 
 
 def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5,
-                threshold: float = 0.8, bands: int = 16, rows: int = 4) -> DataFrame:
+                percent: int = 80, bands: int = 16, rows: int = 4) -> DataFrame:
     """One row per document: its id, `group_id` (the smallest id of its group of near copies) and `kept` (true for that one).
 
     Documents are in one group when a chain of pairs, each with an overlap of
-    `threshold` or more, connects them. With 16 bands of 4 registers a pair at
-    0.8 meets in a band with a probability of 0.9998. Exact copies are grouped
-    first and stand for one document from then on, so their number costs nothing.
+    `percent` percent or more, connects them. With 16 bands of 4 registers a pair
+    at 80 percent meets in a band with a probability of 0.9998. Documents that a
+    chain of equal bands connects are all compared. Exact copies are grouped first
+    and stand for one document from then on, so their number costs nothing.
 
     Texts without words, NULL included, are copies of one another. A NULL id has
     group NULL and is kept. Rows that
     repeat an id with another text each count; the id then links their groups.
     Other columns are ignored.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    said = F.when(F.col(text_column).rlike(r"[^\x20\x09-\x0D]"), F.col(text_column)).otherwise(F.lit(""))
+    docs = docs.select(F.col(id_column).alias("id"), said.alias("text"))
     known = docs.where("id is not null")
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,61 +109,20 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
             value = np.zeros((len(points), bands), dtype=np.uint64)
             for k in range(rows):
                 value = mix(value * np.uint64(0x9E3779B97F4A7C15) + points[:, k::rows] + np.arange(1, bands + 1, dtype=np.uint64))
-            # a band's members are put in the order of the eight registers that follow it, a byte of each
-            notes = (mix(points) & np.uint64(255)).astype(np.uint8)
-            places = np.stack([np.roll(notes, -(band + 1) * rows, axis=1)[:, :8] for band in range(bands)], axis=1)
-            pairs = pa.StructArray.from_arrays([pa.array(value.ravel().view(np.int64)),
-                                                pa.array(np.ascontiguousarray(places).view(">i8").astype(np.int64).ravel())], ["bucket", "place"])
             offsets = np.arange(0, value.size + 1, bands, dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("digest"), pa.ListArray.from_arrays(offsets, pairs)],
-                                             ["id", "digest", "buckets"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("digest"),
+                                              pa.ListArray.from_arrays(offsets, pa.array(value.ravel().view(np.int64)))], ["id", "digest", "buckets"])
 
     kind = known.schema["id"].dataType.simpleString()
     marked = stored(known.select("id", "text", F.unhex(F.md5("text")).alias("digest"))
-                    .mapInArrow(banded, f"id {kind}, digest binary, buckets array<struct<bucket:bigint,place:bigint>>"))
-    firsts = stored(marked.groupBy("digest").agg(F.min(F.struct("id", "buckets")).alias("first"))
-                    .select("digest", "first.*"))
-
-    members = firsts.select("id", F.inline("buckets"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(shared, "bucket").select("bucket", "id", "place"))
-    bodies = stored(known.join(members.select("id").distinct(), "id").groupBy("id", "text").agg(F.lit(1)).select("id", "text"))
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            alike = overlap(batch.column("text"), batch.column("other"), shingle) >= threshold
-            yield batch.select(["a", "b"]).filter(pa.array(alike))
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        texts = pairs.join(bodies.withColumnRenamed("id", "a"), "a") \
-            .join(bodies.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
-        return texts.select("a", "b", "text", "other").mapInArrow(compared, f"a {kind}, b {kind}").distinct()
-
-    def rare(ids: DataFrame) -> DataFrame:
-        """Buckets of texts that share a rare shingle. What is rare comes from a sample; any order finds all pairs."""
-        texts = stored(bodies.join(ids, "id"))
-        part = min(1.0, _SAMPLE / max(texts.count(), 1))
-
-        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                element, n = np.unique(bags(batch.column("text"), shingle)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(element.view(np.int64)), pa.array(n)], ["element", "n"])
-
-        often = texts.sample(part, seed=1).select("text").mapInArrow(listed, "element bigint, n bigint") \
-            .groupBy("element").agg(F.sum("n").alias("n")).where("n > 2").orderBy(F.desc("n"), "element").limit(_COMMON).select("element")
-        common = often.toArrow().column("element").to_numpy().view(np.uint64)
-
-        def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                doc, key, leads = rare_parts(batch.column("text"), shingle, threshold, common)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("id").take(pa.array(doc)), pa.array(leads)],
-                                                 ["bucket", "id", "leads"])
+                    .mapInArrow(banded, f"id {kind}, digest binary, buckets array<bigint>"))
+    firsts = stored(marked.groupBy("digest").agg(F.min(F.struct("id", "buckets")).alias("first")).select("digest", "first.*"))
 
-        return texts.select("id", "text").mapInArrow(keyed, f"bucket bigint, id {kind}, leads boolean")
+    near = clusters(firsts.select("id", F.explode("buckets").alias("bucket")))
+    sets = known.join(near, "id").distinct().withColumn("copies", F.lit(1).cast("bigint"))
+    roots = linked_sets(sets, lambda texts: occurrences(texts, shingle), percent).select(F.col("id").alias("first"), "root")
 
-    roots = link(members, alike, rare)
     exact = marked.select("id", "digest").join(firsts.select("digest", F.col("id").alias("first")), "digest")
-    groups = exact.join(roots.withColumnRenamed("id", "first"), "first", "left") \
-        .groupBy("id").agg(F.min(F.coalesce("root", "first")).alias("group_id"))
+    groups = exact.join(roots, "first", "left").groupBy("id").agg(F.min(F.coalesce("root", "first")).alias("group_id"))
     return docs.select("id").join(groups, "id", "left").select(
         F.col("id").alias(id_column), "group_id", F.coalesce(F.col("id") == F.col("group_id"), F.lit(True)).alias("kept"))

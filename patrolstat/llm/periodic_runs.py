@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patrolstat.llm.links import FEW
 from patrolstat.llm.text import slices, utf8, words
 from patrolstat.session import stored
 
@@ -209,8 +210,7 @@ def collapse_runs(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
     runs = stored(_runs(texts.select("id", "mark", "text"), least, width, spread))
     lists = runs.groupBy(F.col("id").alias("run_id"), F.col("mark").alias("run_mark")) \
         .agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
-    # so few runs fit any executor; beyond that the texts are shuffled
-    lists = F.broadcast(lists) if runs.count() <= 1_000_000 else lists
+    lists = F.broadcast(lists) if runs.count() <= FEW else lists
     marked = texts.join(lists, F.col("id").eqNullSafe(F.col("run_id")) & (F.col("mark") == F.col("run_mark")), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

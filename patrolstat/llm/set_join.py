@@ -19,13 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patrolstat.llm.links import components
+from patrolstat.llm.links import clusters
 from patrolstat.llm.set_blocks import linked_sets
 from patrolstat.llm.text import mix, shingles, slices
 from patrolstat.session import stored
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_FEW = 1_000_000
 
 
 def distinct_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,15 +115,11 @@ def near_sets(docs: DataFrame, *, id_column: str = "doc_id", text_column: str =
     filled = marked.where("n > 0 and id is not null")
     firsts = stored(filled.groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("copies")))
 
-    members = filled.join(firsts.select(*same, F.col("first").alias("id")), [*same, "id"], "left_semi").select("id", F.explode("parts").alias("part"))
-    shared = members.groupBy("part").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("part", "least")
-    stars = members.join(shared, "part").where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
-    clusters = stored(components(stars).select("id", F.col("root").alias("cluster")))
-    # so few ids fit any executor; beyond that the texts are shuffled
-    clusters = F.broadcast(clusters) if clusters.count() <= _FEW else clusters
+    distinct = filled.join(firsts.select(*same, F.col("first").alias("id")), [*same, "id"], "left_semi")
+    near = clusters(distinct.select("id", F.explode("parts").alias("bucket")))
 
     copies = firsts.groupBy(F.col("first").alias("id")).agg(F.sum("copies").alias("copies"))
-    sets = docs.join(clusters, "id").join(copies, "id").distinct()
+    sets = docs.join(near, "id").join(copies, "id").distinct()
     linked = linked_sets(sets, lambda texts: distinct_shingles(texts, shingle), percent)
 
     classes = filled.join(firsts, same).join(linked.select(F.col("id").alias("first"), "root", "links"), "first", "left")

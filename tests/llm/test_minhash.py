@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from patrolstat.llm.minhash import near_copies, overlap, signatures, signed
+from patrolstat.llm.minhash import near_copies, signatures, signed
 
 
 def bag(text):
@@ -86,9 +86,7 @@ def test_signature_estimates_overlap():
     base = [f"t{i} " * (1 + i % 3) for i in range(300)]
     texts = ["".join(base), "".join(base[:250]) + "other words here " * 20]
     a, b = signed(pa.array(texts[:1]), 5, 4096), signed(pa.array(texts[1:]), 5, 4096)
-    exact = overlap(pa.array(texts[:1]), pa.array(texts[1:]), 5)[0]
-    assert exact == pytest.approx(likeness(*texts))
-    assert (a == b).mean() == pytest.approx(exact, abs=0.04)
+    assert (a == b).mean() == pytest.approx(likeness(*texts), abs=0.04)
 
 
 def test_signature_weighs_a_second_occurrence():
