@@ -94,11 +94,12 @@ def mix(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
     All sources, NULL included, take part; rows without words are left out. The
     columns are those of `docs`. Options are those of `served`.
     """
-    options |= {"id_column": id_column, "source_column": source_column}
-    end = last_finish(served(sized(docs, id_column, text_column, source_column), **options))
-    timed = served(docs, text_column=text_column, **options)
-    return timed.select(*(F.col(f"`{c}`") for c in docs.columns), F.explode("_finish").alias("_at")).where(F.col("_at") <= end) \
-        .repartitionByRange("_at").sortWithinPartitions("_at").drop("_at")
+    rows = docs.select(F.col(id_column).alias("_id"), F.col(source_column).alias("_source"), n_words(F.col(text_column)).alias("_size"),
+                       F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+    options |= {"id_column": "_id", "source_column": "_source"}
+    end = last_finish(served(stored(rows.drop("_row")), **options))
+    return served(rows, **options).select("_row", F.explode("_finish").alias("_at")).where(F.col("_at") <= end) \
+        .repartitionByRange("_at").sortWithinPartitions("_at").select("_row.*")
 
 
 def taken(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **options) -> DataFrame:

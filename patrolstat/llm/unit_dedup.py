@@ -16,6 +16,7 @@ from hashlib import blake2b
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from patrolstat.llm.text import slices
 
@@ -76,7 +77,8 @@ def drop_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
 
     Of all occurrences of a unit, the one with the smallest document id, then the first in the text, stays. Where a
     text repeats itself without a break, the first round stays. NULL texts stay NULL. Rows without an id keep their
-    text and don't count as occurrences; rows that repeat an id are cut at the same places. All columns are kept.
+    text and don't count as occurrences; rows that repeat an id are cut at the same places. All columns are
+    kept, but for one named `removed`.
     """
     kind = docs.schema[id_column].dataType.simpleString()
 
@@ -97,13 +99,17 @@ def drop_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     spans = again.select("id", F.when(overlapping, F.col("first.end")).otherwise(F.col("start")).alias("start"), "end") \
         .where("start < end").groupBy(F.col("id").alias("_cut_id")).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
 
-    @F.udf("text string, removed array<struct<start:int,end:int>>", useArrow=True)
-    def cut(text, spans):
-        return cut_out(text or "", [(s["start"], s["end"]) for s in spans or []])
+    names = [c for c in docs.columns if c != "removed"]
+    removed = StructField("removed", spans.schema["_spans"].dataType)
 
-    marked = docs.join(spans, docs[id_column] == F.col("_cut_id"), "left")
-    done = F.when(F.col("_spans").isNotNull() & F.col(text_column).isNotNull(), cut(text_column, "_spans"))
-    return marked.withColumn("_done", done).select(
-        *(F.when(F.col("_done").isNotNull(), F.col("_done.text")).otherwise(F.col(text_column)).alias(c) if c == text_column
-          else docs[c] for c in docs.columns),
-        F.coalesce("_done.removed", F.array().cast("array<struct<start:int,end:int>>")).alias("removed"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_column):
+            texts, found = batch.column(text_column).to_pylist(), batch.column("_spans").to_pylist()
+            done = [cut_out(text, [(s["start"], s["end"]) for s in spans]) if spans and text else (text, []) for text, spans in zip(texts, found)]
+            text, gone = zip(*done)
+            columns = [pa.array(text, batch.column(c).type) if c == text_column else batch.column(c) for c in names]
+            gone = pa.array([[{"start": start, "end": end} for start, end in one] for one in gone], batch.column("_spans").type)
+            yield pa.RecordBatch.from_arrays([*columns, gone], [*names, "removed"])
+
+    marked = docs.select(*names).join(spans, F.col(id_column) == F.col("_cut_id"), "left").drop("_cut_id")
+    return marked.mapInArrow(cut, StructType([*docs.select(*names).schema.fields, removed]))
