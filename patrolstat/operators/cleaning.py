@@ -24,34 +24,34 @@ def drop_unlocated(df: DataFrame, columns=("location", "latitude", "longitude"))
     return df.dropna(how="any", subset=cols)
 
 
-#: Column with a row hash made before the windows; see `with_row_hash`.
-ROW_HASH = "_row_hash"
+#: Column that settles ties between rows: the place in the export, or else a row hash.
+TIE = "_tie"
 
 
-def with_row_hash(df: DataFrame) -> DataFrame:
-    """Adds the row hash as a column, so that the windows that follow need no
-    other column for it and shuffle only what the query asks for."""
-    return df.withColumn(ROW_HASH, _row_hash(df))
+def with_tie(df: DataFrame) -> DataFrame:
+    """Adds the tie-break column if there is none, so that the windows that
+    follow need no other column for it and shuffle only what the query asks for."""
+    return df.withColumn(TIE, _tie(df))
 
 
-def _row_hash(df: DataFrame) -> Column:
-    """Hash of every column: the last tie-break of the deduplicating windows.
+def _tie(df: DataFrame) -> Column:
+    """The last tie-break of the deduplicating windows.
 
     Rows that tie on every ordering key but differ elsewhere (a copy with
-    one field blanked, say) are then resolved the same way on every run and
-    on every retry of a lost task, so a recomputed stage can never keep a
-    different row than the one downstream stages already saw. Exact copies
-    hash alike, so which of them survives does not matter.
+    one field blanked, say) are resolved by their place in the export, which
+    `sources.incidents.load_typed` adds. Without it a hash of every column
+    decides. Either way a recomputed stage can never keep a different row than
+    the one downstream stages already saw.
     """
-    return F.col(ROW_HASH) if ROW_HASH in df.columns else F.xxhash64(*[F.col(c) for c in df.columns])
+    return F.col(TIE) if TIE in df.columns else F.xxhash64(*[F.col(c) for c in df.columns])
 
 
 def latest_version_per_id(df: DataFrame, key="id", version="updated_on", tiebreak=()) -> DataFrame:
     """One row per id: the latest `updated_on` (NULL is oldest), then the
     latest of the `tiebreak` columns (for example the export date), then the
-    row hash (see `_row_hash`); exact copies collapse."""
+    place in the export (see `_tie`); exact copies collapse."""
     order = ([F.col(version).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tiebreak]
-             + [_row_hash(df)])
+             + [_tie(df)])
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
@@ -59,7 +59,7 @@ def latest_version_per_id(df: DataFrame, key="id", version="updated_on", tiebrea
 def dedup_first_case(df: DataFrame, key="case_number", order_by=("id",),
                      version="updated_on") -> DataFrame:
     """Keep the first row per case number: lowest id, then the latest version,
-    then the row hash (see `_row_hash`).
+    then the place in the export (see `_tie`).
 
     All NULL case numbers form one group that keeps one row, as a pandas
     `drop_duplicates` would.
@@ -67,7 +67,7 @@ def dedup_first_case(df: DataFrame, key="case_number", order_by=("id",),
     order = [F.col(c).asc_nulls_last() for c in order_by]
     if version in df.columns:
         order.append(F.col(version).desc_nulls_last())
-    order.append(_row_hash(df))
+    order.append(_tie(df))
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 

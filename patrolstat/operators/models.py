@@ -43,6 +43,8 @@ def classifier(preset: str, weight_col: str | None = "weight", seed: int = 42):
         return LogisticRegression(maxIter=1000, **w)
     if preset == "boosting":
         return GBTClassifier(maxIter=300, maxDepth=6, stepSize=0.05, seed=seed, **w)
+    if preset == "boosting_small":
+        return GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=seed, **w)
     if preset == "domestic_boosting":
         return GBTClassifier(maxIter=200, maxDepth=5, stepSize=0.05, seed=seed, **w)
     if preset == "hotspot_forest":
@@ -64,6 +66,8 @@ def regressor(preset: str, n_train: int | None = None, label_std: float | None =
     standardisation in MLlib's parameterisation."""
     if preset == "boosting":
         return GBTRegressor(maxIter=100, seed=seed)
+    if preset == "boosting_small":
+        return GBTRegressor(maxIter=30, maxDepth=4, stepSize=0.15, seed=seed)
     if preset == "hour_boosting":
         return GBTRegressor(maxIter=200, maxDepth=5, stepSize=0.05, seed=seed)
     if preset == "lag_boosting":

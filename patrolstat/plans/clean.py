@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from patrolstat.operators import cleaning as C
 from patrolstat.operators.spatial import spatial_impute
 from patrolstat.sources.boundaries import boundary_features
-from patrolstat.sources.incidents import TYPED_COLUMNS, read_raw_parquet, typed_incidents
+from patrolstat.sources.incidents import TYPED_COLUMNS, load_typed
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def clean_incidents(typed: DataFrame, features: DataFrame, observations: dict |
     Running it on its own output changes nothing.
     """
     obs = observations or {}
-    df = C.with_row_hash(_count(typed.select(*TYPED_COLUMNS), obs.get("input")))
+    df = C.with_tie(_count(typed.select(*(c for c in typed.columns if c in (*TYPED_COLUMNS, C.TIE))), obs.get("input")))
     df = _count(C.latest_version_per_id(df), obs.get("per_id"))
     return clean_latest_versions(df, features, obs)
 
@@ -50,7 +50,7 @@ def clean_latest_versions(df: DataFrame, features: DataFrame, observations: dict
     """The cleaning steps after the per-id reduction: lowest id per case,
     box filter, imputation and enrichment. Takes one typed row per id."""
     obs = observations or {}
-    kept = [c for c in df.columns if c in (*TYPED_COLUMNS, C.ROW_HASH)]
+    kept = [c for c in df.columns if c in (*TYPED_COLUMNS, C.TIE)]
     df = _count(C.dedup_first_case(df.select(*kept)), obs.get("per_case"))
     df = _count(C.filter_city_box(df, "cleaner"), obs.get("in_box"))
     df = spatial_impute(df, features)
@@ -63,7 +63,7 @@ def clean_latest_versions(df: DataFrame, features: DataFrame, observations: dict
 
 def load_clean(spark: SparkSession, raw_path: str, shapes_path: str) -> DataFrame:
     """Clean incidents straight from the raw export and the boundary table."""
-    typed = typed_incidents(read_raw_parquet(spark, raw_path))
+    typed = load_typed(spark, raw_path)
     feats = boundary_features(spark.read.parquet(shapes_path))
     return clean_incidents(typed, feats)
 
@@ -78,7 +78,7 @@ def run_clean_job(spark: SparkSession, raw_path: str, shapes_path: str, out_path
 
     names = ("input", "per_id", "per_case", "in_box")
     observations = {n: Observation(n) for n in names}
-    typed = typed_incidents(read_raw_parquet(spark, raw_path))
+    typed = load_typed(spark, raw_path)
     feats = boundary_features(spark.read.parquet(shapes_path))
     clean = clean_incidents(typed, feats, observations)
     clean.write.mode("overwrite").partitionBy("year").parquet(out_path)
@@ -126,7 +126,7 @@ def run_clean_basic_job(spark: SparkSession, raw_path: str, out_dir: str,
     and log the NULL counts of columns that have NULLs and the location groups."""
     from patrolstat.operators.quality import null_summary
 
-    table = clean_incidents_basic(typed_incidents(read_raw_parquet(spark, raw_path)), train_frac)
+    table = clean_incidents_basic(load_typed(spark, raw_path), train_frac)
     table.write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "cleaned"))
     stored = (spark.read.option("header", True).schema(table.schema)
               .csv(os.path.join(out_dir, "cleaned")))

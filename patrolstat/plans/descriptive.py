@@ -8,6 +8,7 @@ from patrolstat.operators import describe as D
 from patrolstat.operators import ranking as R
 from patrolstat.operators.describe import CORRELATION_COLUMNS
 from patrolstat.plans.tables import SEVERITY_TIER_SQL, _over_clean, clean
+from patrolstat.session import stored
 
 
 def annual_counts(spark, tables_dir, drop_last: bool = False):
@@ -137,7 +138,8 @@ def top_values(spark, tables_dir, column: str = "primary_type", k: int | None =
 
 
 def temporal_split(spark, tables_dir, frac: float = 0.8):
-    return R.temporal_split(clean(spark, tables_dir), frac).select("id", "ts", "split")
+    """Which incidents are the earliest `frac` of all; the cleaned times are stored once, as the search reads them several times."""
+    return R.temporal_split(stored(clean(spark, tables_dir).select("id", "ts")), frac)
 
 
 def sample_rows(spark, tables_dir, n: int = 1000, seed: int = 42):

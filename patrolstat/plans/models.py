@@ -8,6 +8,8 @@ MLlib preset on the executors and returns the scored test rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from patrolstat.operators import evaluation as E
 from patrolstat.operators import features as FE
 from patrolstat.operators import models as M
 from patrolstat.operators import series as TS
+from patrolstat.operators.cleaning import segment_flags
 from patrolstat.operators.ranking import keep_top_categories, temporal_split
 from patrolstat.functions.lookup import severity_rank_expr
 from patrolstat.plans.tables import _over_clean, clean
@@ -44,22 +47,44 @@ def _matrix(c: DataFrame, target: str, numeric, categorical, mode="drop", keep=(
     return parts[0].unionByName(parts[1])
 
 
-def _binary(c: DataFrame, target: str, numeric, categorical, preset: str, scale=False, weighted=True):
-    fm = M.to_vectors(_matrix(c, target, numeric, categorical))
-    train = fm.where(F.col("split") == "train")
-    if weighted:
-        train = M.balanced_weights(train)
-    model = M.fit(M.materialise(train), M.classifier(preset, "weight" if weighted else None), scale=scale)
-    return model, fm, M.score_binary(model, fm.where(F.col("split") == "test"))
+class BinaryTask(NamedTuple):
+    """What a two-class task predicts from the prepared analysis table, and how."""
+
+    target: str
+    numeric: tuple[str, ...]
+    categorical: tuple[str, ...]
+    preset: str
+    labelled: Callable[[DataFrame], DataFrame] = lambda c: c
+    weighted: bool = True
 
 
 ARREST_NUMERIC = ("hour", "month", "day_of_week", "district", "community_area", "latitude", "longitude")
 CODES = ("primary_type", "location_category")
 
+BINARY_TASKS = {
+    "arrest_classifier": BinaryTask("arrest", ARREST_NUMERIC, CODES, "forest"),
+    "domestic_classifier": BinaryTask("domestic", ARREST_NUMERIC, CODES, "domestic_boosting"),
+    "hotspot_classifier": BinaryTask("is_hotspot", ("hour", "month", "day_of_week", "district", "latitude", "longitude"),
+                                     ("primary_type",), "hotspot_forest", D.hotspot_label),
+    "night_classifier": BinaryTask("is_night", ("month", "day_of_week", "district", "latitude", "longitude", "arrest_i", "domestic_i"),
+                                   CODES, "night_logistic", segment_flags, weighted=False),
+}
+
+
+def fit_binary(c: DataFrame, task: BinaryTask, preset: str | None = None):
+    """The fitted model of a task, its feature table and the scored test rows. The feature table is stored, so that
+    neither fitting nor scoring repeats the joins behind it."""
+    preset = preset or task.preset
+    fm = M.materialise(M.to_vectors(_matrix(task.labelled(c), task.target, task.numeric, task.categorical)))
+    train = fm.where(F.col("split") == "train")
+    if task.weighted:
+        train = M.materialise(M.balanced_weights(train))
+    model = M.fit(train, M.classifier(preset, "weight" if task.weighted else None), scale=preset == "logistic")
+    return model, fm, M.score_binary(model, fm.where(F.col("split") == "test"))
+
 
 def arrest_model(spark, tables_dir, preset: str = "forest"):
-    c = prepared(spark, tables_dir)
-    return _binary(c, "arrest", ARREST_NUMERIC, CODES, preset, scale=preset == "logistic")
+    return fit_binary(prepared(spark, tables_dir), BINARY_TASKS["arrest_classifier"], preset)
 
 
 def arrest_classifier(spark, tables_dir, preset: str = "forest"):
@@ -83,78 +108,79 @@ def binary_metrics(scored: DataFrame) -> DataFrame:
 
 
 def domestic_classifier(spark, tables_dir):
-    c = prepared(spark, tables_dir)
-    return _binary(c, "domestic", ARREST_NUMERIC, CODES, "domestic_boosting")[2]
+    return fit_binary(prepared(spark, tables_dir), BINARY_TASKS["domestic_classifier"])[2]
 
 
-def hotspot_classifier(spark, tables_dir, q: float = 0.80):
-    c = D.hotspot_label(prepared(spark, tables_dir), q)
-    numeric = ("hour", "month", "day_of_week", "district", "latitude", "longitude")
-    return _binary(c, "is_hotspot", numeric, ("primary_type",), "hotspot_forest")[2]
+def hotspot_classifier(spark, tables_dir):
+    return fit_binary(prepared(spark, tables_dir), BINARY_TASKS["hotspot_classifier"])[2]
 
 
 def night_classifier(spark, tables_dir):
-    from patrolstat.operators.cleaning import segment_flags
-    c = segment_flags(prepared(spark, tables_dir))
-    numeric = ("month", "day_of_week", "district", "latitude", "longitude", "arrest_i", "domestic_i")
-    return _binary(c, "is_night", numeric, CODES, "night_logistic", weighted=False)[2]
+    return fit_binary(prepared(spark, tables_dir), BINARY_TASKS["night_classifier"])[2]
 
 
 def _multiclass(c: DataFrame, label_col: str, numeric, categorical, preset: str):
     """Multi-class task: labels indexed in text order on the training rows,
-    balanced weights, predictions mapped back to label text."""
+    balanced weights, predictions mapped back to label text. Returns the model and the scored test rows."""
     c = c.where(F.col(label_col).isNotNull())
     train_rows = c.where(F.col("split") == "train")
     idx = StringIndexer(inputCol=label_col, outputCol="_label_idx", stringOrderType="alphabetAsc",
                         handleInvalid="keep").fit(train_rows)
     c = idx.transform(c)
-    fm = M.to_vectors(_matrix(c, "_label_idx", numeric, categorical, keep=(label_col,)))
+    fm = M.materialise(M.to_vectors(_matrix(c, "_label_idx", numeric, categorical, keep=(label_col,))))
     train = M.balanced_weights(fm.where(F.col("split") == "train"))
     model = M.fit(M.materialise(train), M.classifier(preset, "weight"))
     out = model.transform(fm.where(F.col("split") == "test"))
     back = IndexToString(inputCol="prediction", outputCol="_pred_text", labels=idx.labels)
-    return back.transform(out).select("id", F.col(label_col).alias("label"), F.col("_pred_text").alias("prediction"))
+    return model, back.transform(out).select("id", F.col(label_col).alias("label"), F.col("_pred_text").alias("prediction"))
+
+
+TYPE_NUMERIC = ("hour", "month", "day_of_week", "district", "community_area", "latitude", "longitude", "arrest_i", "domestic_i")
+
 
+def fit_types(c: DataFrame, preset: str = "type_forest", k: int = 10):
+    """The model of the k most frequent incident types, and the scored test rows."""
+    return _multiclass(keep_top_categories(c, "primary_type", k), "primary_type", TYPE_NUMERIC, ("location_category",), preset)
 
-def type_classifier(spark, tables_dir, k: int = 10):
-    c = keep_top_categories(prepared(spark, tables_dir), "primary_type", k)
-    numeric = ("hour", "month", "day_of_week", "district", "community_area", "latitude", "longitude",
-               "arrest_i", "domestic_i")
-    return _multiclass(c, "primary_type", numeric, ("location_category",), "type_forest")
+
+def type_classifier(spark, tables_dir):
+    return fit_types(prepared(spark, tables_dir))[1]
 
 
 def location_classifier(spark, tables_dir):
     c = prepared(spark, tables_dir).where(F.col("location_category") != "UNKNOWN")
     numeric = ("hour", "month", "day_of_week", "district", "latitude", "longitude", "arrest_i", "domestic_i")
-    return _multiclass(c, "location_category", numeric, ("primary_type",), "location_forest")
+    return _multiclass(c, "location_category", numeric, ("primary_type",), "location_forest")[1]
 
 
 def season_classifier(spark, tables_dir):
     numeric = ("hour", "day_of_week", "district", "latitude", "longitude", "arrest_i", "domestic_i")
-    return _multiclass(prepared(spark, tables_dir), "season", numeric, CODES, "season_tree")
+    return _multiclass(prepared(spark, tables_dir), "season", numeric, CODES, "season_tree")[1]
 
 
-def _regress(c: DataFrame, target: str, numeric, categorical, preset: str, key: str = "id"):
-    fm = _matrix(c, target, numeric, categorical)
-    if key != "id":
-        fm = fm.withColumnRenamed("id", key)
-    fm = M.to_vectors(fm)
-    train = M.materialise(fm.where(F.col("split") == "train"))
+def fit_regression(c: DataFrame, target: str, numeric, categorical, preset: str):
+    """The fitted model and the scored test rows (id, actual, prediction)."""
+    fm = M.materialise(M.to_vectors(_matrix(c, target, numeric, categorical)))
+    train = fm.where(F.col("split") == "train")
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("s")).first()
     model = M.fit(train, M.regressor(preset, stats["n"], stats["s"]))
-    return M.score_regression(model, fm.where(F.col("split") == "test"), key)
+    return model, M.score_regression(model, fm.where(F.col("split") == "test"))
+
+
+SEVERITY_NUMERIC = ("hour", "month", "day_of_week", "district", "arrest_i", "domestic_i")
+DAILY_NUMERIC = ("month", "day_of_week", "year", "weekend_i")
+LAG_NUMERIC = ("lag_1", "lag_7", "lag_14", "lag_30", "roll_7", "roll_30", "day_of_week", "month", "year")
 
 
 def severity_regressor(spark, tables_dir):
     c = prepared(spark, tables_dir).withColumn("severity_rank", severity_rank_expr())
-    numeric = ("hour", "month", "day_of_week", "district", "arrest_i", "domestic_i")
-    return _regress(c, "severity_rank", numeric, (), "ridge")
+    return fit_regression(c, "severity_rank", SEVERITY_NUMERIC, (), "ridge")[1]
 
 
 def hour_regressor(spark, tables_dir):
     c = prepared(spark, tables_dir).withColumn("hour_target", F.col("hour"))
     numeric = ("month", "day_of_week", "district", "latitude", "longitude", "arrest_i", "domestic_i")
-    return _regress(c, "hour_target", numeric, CODES, "hour_boosting")
+    return fit_regression(c, "hour_target", numeric, CODES, "hour_boosting")[1]
 
 
 def _date_split(daily: DataFrame, frac: float = 0.8) -> DataFrame:
@@ -162,19 +188,29 @@ def _date_split(daily: DataFrame, frac: float = 0.8) -> DataFrame:
     return temporal_split(d, frac, ts="_ts", key="id").drop("_ts")
 
 
+def split_days(c: DataFrame) -> DataFrame:
+    """Daily counts with their calendar features, the earliest 80% of the dates marked for training."""
+    return M.materialise(_date_split(D.daily_counts(c)).withColumn("weekend_i", F.col("is_weekend").cast("int")))
+
+
+def split_lags(c: DataFrame) -> DataFrame:
+    """Daily counts with lagged counts, the earliest 80% of the rows marked for training."""
+    return M.materialise(_date_split(M.materialise(TS.daily_forecast_features(D.daily_counts(c))).withColumnRenamed("y", "n_target")))
+
+
+def _dated(scored: DataFrame) -> DataFrame:
+    return scored.select(F.date_from_unix_date(F.col("id").cast("int")).alias("date"), "actual", "prediction")
+
+
 def daily_count_regressor(spark, tables_dir, preset: str = "boosting"):
-    daily = M.materialise(D.daily_counts(clean(spark, tables_dir)))
-    d = _date_split(daily).withColumn("weekend_i", F.col("is_weekend").cast("int"))
-    out = _regress(d, "n", ("month", "day_of_week", "year", "weekend_i"), (), preset)
-    return out.select(F.date_from_unix_date(F.col("id").cast("int")).alias("date"), "actual", "prediction")
+    return _dated(fit_regression(split_days(clean(spark, tables_dir)), "n", DAILY_NUMERIC, (), preset)[1])
 
 
 def daily_lag_forecast(spark, tables_dir):
-    feats = M.materialise(TS.daily_forecast_features(D.daily_counts(clean(spark, tables_dir))))
-    d = _date_split(feats.withColumnRenamed("y", "n_target"))
-    numeric = ("lag_1", "lag_7", "lag_14", "lag_30", "roll_7", "roll_30", "day_of_week", "month", "year")
-    out = _regress(d, "n_target", numeric, (), "lag_boosting")
-    return out.select(F.date_from_unix_date(F.col("id").cast("int")).alias("date"), "actual", "prediction")
+    """Each day's count from earlier counts; the test MAE and R squared are written to the shared folder."""
+    scored = M.materialise(_dated(fit_regression(split_lags(clean(spark, tables_dir)), "n_target", LAG_NUMERIC, (), "lag_boosting")[1]))
+    M.write_metrics(E.regression_metrics(scored).select("n", "mae", "r2"), spark, "daily_lag_forecast")
+    return scored
 
 
 def district_count_regressor(spark, tables_dir, train_share: float = 0.8):
@@ -208,7 +244,7 @@ def batch_score(spark, tables_dir):
     complete features, whether its arrest flag is known or not; the reloaded
     model's scores are returned."""
     c = prepared(spark, tables_dir)
-    model, _, _ = _binary(c, "arrest", ARREST_NUMERIC, CODES, "forest")
+    model, _, _ = fit_binary(c, BINARY_TASKS["arrest_classifier"])
     fm = M.to_vectors(FE.feature_matrix(c.withColumn("_known", F.lit(True)), "_known", ARREST_NUMERIC, CODES, "drop",
                                         fit_rows=c.where(F.col("split") == "train")))
     path = M.save(model, spark, "arrest_classifier")

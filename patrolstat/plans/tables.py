@@ -28,7 +28,7 @@ from patrolstat.plans.clean import clean_incidents as _clean
 from patrolstat.plans.clean import read_clean_table, run_clean_basic_job, run_clean_job
 from patrolstat.session import scratch_path
 from patrolstat.sources.boundaries import boundary_features as _features
-from patrolstat.sources.incidents import read_raw_parquet
+from patrolstat.sources.incidents import load_typed, read_raw_parquet
 from patrolstat.sources.incidents import typed_incidents as _typed
 
 
@@ -52,7 +52,7 @@ def features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(typed(spark, tables_dir), features(spark, tables_dir))
+    return _clean(load_typed(spark, table_path(tables_dir, "incident_raw")), features(spark, tables_dir))
 
 
 # ---- typing and cleaning ---------------------------------------------------
@@ -82,7 +82,7 @@ def drop_unlocated(spark, tables_dir):
 
 
 def dedup_first_case(spark, tables_dir):
-    return C.dedup_first_case(typed(spark, tables_dir)).select(
+    return C.dedup_first_case(load_typed(spark, table_path(tables_dir, "incident_raw"))).select(
         "case_number", "id", "ts", "primary_type", "updated_on")
 
 

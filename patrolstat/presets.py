@@ -12,6 +12,26 @@ REQUIRED_RAW_COLUMNS = (
     "beat", "district", "year", "latitude", "longitude",
 )
 
+# Other headers under which exports deliver a column, the preferred one first.
+COLUMN_ALIASES = {
+    "latitude": ("lat",),
+    "longitude": ("lon", "long"),
+    "primary_type": ("primarytype",),
+    "arrest": ("arrested",),
+    "community_area": ("communityarea",),
+    "district": ("district_num",),
+    "beat": ("beat_num",),
+}
+
+# Names of the area key in published boundary files, by layer, and what else the name of a key may contain.
+BOUNDARY_KEYS = {
+    "district": ("dist_num",),
+    "ward": ("ward",),
+    "community": ("area_numbe", "area_num_1"),
+    "beat": ("beat_num",),
+}
+BOUNDARY_KEY_PARTS = ("district", "ward", "community_area", "beat", "id", "num", "dist", "area")
+
 # Library preset for location groups: the description is trimmed and
 # upper-cased, then looked up here (32 entries, 11 groups); misses are "Other".
 LOCATION_GROUP_LIBRARY = {

@@ -118,5 +118,10 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_typed(spark: SparkSession, path: str) -> DataFrame:
-    """Typed incidents from a raw Parquet export."""
-    return typed_incidents(read_raw_parquet(spark, path))
+    """Typed incidents from a raw Parquet export, each with its place in the export.
+
+    The place (file, then row) settles which of several versions of an incident
+    stays where nothing else does, so reading a few columns is enough to decide.
+    """
+    place = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return typed_incidents(read_raw_parquet(spark, path).select("*", place.alias("_tie")), keep=("_tie",))
