@@ -12,6 +12,7 @@ not replay the cleaning job.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -45,6 +46,8 @@ def classifier(preset: str, weight_col: str | None = "weight", seed: int = 42):
         return GBTClassifier(maxIter=300, maxDepth=6, stepSize=0.05, seed=seed, **w)
     if preset == "boosting_small":
         return GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=seed, **w)
+    if preset == "type_boosting":
+        return GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=seed, **w)
     if preset == "domestic_boosting":
         return GBTClassifier(maxIter=200, maxDepth=5, stepSize=0.05, seed=seed, **w)
     if preset == "hotspot_forest":
@@ -110,6 +113,38 @@ def score_binary(model: PipelineModel, df: DataFrame, key: str = "id") -> DataFr
                       vector_to_array("probability")[1].alias("probability"))
 
 
+class TypeModel:
+    """A model of several classes: either one that knows them all, or a booster for each class against the others."""
+
+    def __init__(self, train: DataFrame, classes: int, preset: str):
+        """Fits `train` (features, label), where labels are 0 to `classes` - 1."""
+        self.classes, self.each = classes, "boosting" in preset
+        if self.each:
+            known = {int(r["label"]) for r in train.select("label").distinct().collect()}
+            with ThreadPoolExecutor(4) as pool:  # a booster is a long row of small jobs
+                self.models = dict(zip(sorted(known), pool.map(
+                    lambda c: fit(train.withColumn("label", (F.col("label") == c).cast("double")), classifier(preset, None)), sorted(known))))
+        else:
+            self.models = {0: fit(train, classifier(preset, None))}
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Adds `scores`, one for each class, and `prediction`, the class with the highest score (the first of equals)."""
+        columns = df.columns
+        for c, model in self.models.items():
+            known = df.columns
+            df = model.transform(df).select(*known, vector_to_array("probability").alias(f"_p{c}"))
+        if self.each:
+            scores = F.array(*(F.col(f"_p{c}")[1] if c in self.models else F.lit(0.0) for c in range(self.classes)))
+        else:
+            scores = F.transform(F.sequence(F.lit(0), F.lit(self.classes - 1)), lambda c: F.coalesce(F.get("_p0", c), F.lit(0.0)))
+        return df.select(*columns, scores.alias("scores")) \
+            .withColumn("prediction", (F.array_position("scores", F.array_max("scores")) - 1).cast("double"))
+
+    def save(self, path: str) -> None:
+        for c, model in self.models.items():
+            model.write().save(f"{path}/{c}")
+
+
 def score_regression(model: PipelineModel, df: DataFrame, key: str = "id") -> DataFrame:
     return model.transform(df).select(key, F.col("label").alias("actual"), F.col("prediction").cast("double"))
 

@@ -21,6 +21,7 @@ from patrolstat.operators import features as FE
 from patrolstat.operators import models as M
 from patrolstat.operators import series as TS
 from patrolstat.operators.cleaning import segment_flags
+from patrolstat.operators.oversample import smote
 from patrolstat.operators.ranking import keep_top_categories, temporal_split
 from patrolstat.functions.lookup import severity_rank_expr
 from patrolstat.plans.tables import _over_clean, clean
@@ -30,11 +31,15 @@ def _flag01(c: str):
     return F.coalesce(F.col(c).cast("int"), F.lit(0)).cast("double")
 
 
+def with_flags(c: DataFrame) -> DataFrame:
+    """Adds the arrest and domestic flags as 0/1, NULL as 0."""
+    return c.withColumns({"arrest_i": _flag01("arrest"), "domestic_i": _flag01("domestic")})
+
+
 def prepared(spark, tables_dir) -> DataFrame:
     """The analysis table with 0/1 flags and the chronological split,
     checkpointed once so every later pass reads stored rows."""
-    c = clean(spark, tables_dir).withColumns({"arrest_i": _flag01("arrest"), "domestic_i": _flag01("domestic")})
-    c = M.materialise(c)
+    c = M.materialise(with_flags(clean(spark, tables_dir)))
     return M.materialise(temporal_split(c, 0.8))
 
 
@@ -254,17 +259,17 @@ def batch_score(spark, tables_dir):
                          M.vector_to_array("probability")[1].alias("probability"))
 
 
-def cross_validate_classifier(spark, tables_dir, preset: str = "forest_small", k: int = 5, seed: int = 42):
-    """Stratified k-fold CV: mean and population std of accuracy, macro F1
-    and AUC over the folds (4 dp)."""
-    c = prepared(spark, tables_dir)
-    fm = FE.feature_matrix(c, "arrest", ARREST_NUMERIC, CODES, "fill")
-    fm = M.materialise(M.to_vectors(FE.assign_folds(fm, k, seed, stratified=True)))
+def cross_validate_classifier(spark, tables_dir, preset: str = "forest_small", k: int = 5, seed: int = 42, oversample: bool = False):
+    """Stratified k-fold CV of the arrest flag over the default feature columns: mean and population std of accuracy,
+    macro F1 and AUC over the folds (4 dp). With `oversample`, synthetic rows made from the training folds alone even
+    out the classes; otherwise weights do."""
+    fm = M.materialise(FE.assign_folds(FE.feature_matrix(prepared(spark, tables_dir), mode="fill"), k, seed, stratified=True))
     per_fold = []
     for f in range(k):
-        train = M.balanced_weights(fm.where(F.col("fold") != f))
-        model = M.fit(train, M.classifier(preset, "weight"), scale=preset == "logistic")
-        m = binary_metrics(M.score_binary(model, fm.where(F.col("fold") == f))).first()
+        train = fm.where(F.col("fold") != f)
+        train = M.materialise(M.to_vectors(smote(train, seed=seed) if oversample else M.balanced_weights(train)))
+        model = M.fit(train, M.classifier(preset, None if oversample else "weight"), scale=preset == "logistic")
+        m = binary_metrics(M.score_binary(model, M.to_vectors(fm.where(F.col("fold") == f)))).first()
         per_fold.append((m["accuracy"], m["f1_macro"], m["auc"]))
     return _summarise(spark, ("accuracy", "f1_macro", "auc"), per_fold, (4, 4, 4))
 
@@ -343,8 +348,6 @@ def knn_beat_classifier(spark, tables_dir, k: int = 5, q: float = 0.75):
 def smote_oversample(spark, tables_dir, k: int = 5, seed: int = 42):
     """The chronological training rows of the arrest feature matrix, with
     each smaller class raised to the largest by SMOTE."""
-    from patrolstat.operators.oversample import smote
-
     c = prepared(spark, tables_dir)
     fm = _matrix(c, "arrest", ARREST_NUMERIC, CODES, "fill").where(F.col("split") == "train").drop("split")
     return smote(M.materialise(fm), k, seed)

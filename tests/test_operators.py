@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -342,3 +343,23 @@ def test_dedup_ties_resolve_the_same_way_under_any_partitioning(spark):
     assert len(per_id) == 3 and {r[0] for r in per_id} == {1, 2, 3}
     assert [r[3] for r in per_id if r[0] == 1] == ["A"]
     assert len(per_case) == 2 and {r[0] for r in per_case if r[1] == "C9"} == {2}
+
+
+def test_smote_cells_follow_the_density(spark):
+    """A dense and a sparse group: neighbours are exact within a cell, cells stay small, and tasks share a large class."""
+    from patrolstat.operators.oversample import halved, nearest, smote
+
+    rng = np.random.default_rng(2)
+    points = np.concatenate([rng.normal(0, 0.01, (3000, 3)), rng.normal(50, 20, (300, 3)), np.zeros((500, 3))])
+    assert max(map(len, halved(points, 100))) <= 100 and sum(map(len, halved(points, 100))) == 3800
+    few = points[::20]
+    apart = ((few[:, None] - few[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(apart, np.inf)
+    assert (np.sort(apart, axis=1)[:, :4] == np.take_along_axis(apart, nearest(few, 4, 1000), axis=1)).all()
+    rows = [(i, [float(x) for x in p], "small") for i, p in enumerate(points)] + [(10_000 + i, [1.0, 2.0, 3.0], "large") for i in range(9000)]
+    fm = spark.createDataFrame(rows, "id long, features array<double>, label string")
+    made = smote(fm, cell=100, room=500).where("synthetic").collect()
+    assert len(made) == 5200 and {r.label for r in made} == {"small"}
+    assert all((np.array(r.features) >= points.min(axis=0)).all() and (np.array(r.features) <= points.max(axis=0)).all() for r in made)
+    dense = [r for r in made if r.id < 3000]
+    assert all(np.abs(r.features).max() < 0.2 for r in dense)
