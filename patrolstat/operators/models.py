@@ -107,10 +107,14 @@ def fit(train: DataFrame, estimator, scale: bool = False) -> PipelineModel:
 
 
 def score_binary(model: PipelineModel, df: DataFrame, key: str = "id") -> DataFrame:
-    """id, label, prediction (0/1) and the probability of class 1."""
+    """id, label, prediction (0/1) and the probability of class 1.
+
+    Scores are stored here and in the other functions that score: an aggregate right above them would have to send the
+    model along with its own plan, which fails at times with "Task not serializable".
+    """
     out = model.transform(df)
-    return out.select(key, "label", F.col("prediction").cast("double"),
-                      vector_to_array("probability")[1].alias("probability"))
+    return materialise(out.select(key, "label", F.col("prediction").cast("double"),
+                                  vector_to_array("probability")[1].alias("probability")))
 
 
 class TypeModel:
@@ -146,7 +150,7 @@ class TypeModel:
 
 
 def score_regression(model: PipelineModel, df: DataFrame, key: str = "id") -> DataFrame:
-    return model.transform(df).select(key, F.col("label").alias("actual"), F.col("prediction").cast("double"))
+    return materialise(model.transform(df).select(key, F.col("label").alias("actual"), F.col("prediction").cast("double")))
 
 
 def save(model: PipelineModel, spark, name: str) -> str:

@@ -97,7 +97,6 @@ def arrest_classifier(spark, tables_dir, preset: str = "forest"):
     test accuracy, macro F1 and AUC are written next to it."""
     model, _, scored = arrest_model(spark, tables_dir, preset)
     M.save(model, spark, "arrest_classifier")
-    scored = M.materialise(scored)
     M.write_metrics(binary_metrics(scored), spark, "arrest_classifier")
     return scored
 
@@ -137,7 +136,7 @@ def _multiclass(c: DataFrame, label_col: str, numeric, categorical, preset: str)
     model = M.fit(M.materialise(train), M.classifier(preset, "weight"))
     out = model.transform(fm.where(F.col("split") == "test"))
     back = IndexToString(inputCol="prediction", outputCol="_pred_text", labels=idx.labels)
-    return model, back.transform(out).select("id", F.col(label_col).alias("label"), F.col("_pred_text").alias("prediction"))
+    return model, M.materialise(back.transform(out).select("id", F.col(label_col).alias("label"), F.col("_pred_text").alias("prediction")))
 
 
 TYPE_NUMERIC = ("hour", "month", "day_of_week", "district", "community_area", "latitude", "longitude", "arrest_i", "domestic_i")
@@ -213,7 +212,7 @@ def daily_count_regressor(spark, tables_dir, preset: str = "boosting"):
 
 def daily_lag_forecast(spark, tables_dir):
     """Each day's count from earlier counts; the test MAE and R squared are written to the shared folder."""
-    scored = M.materialise(_dated(fit_regression(split_lags(clean(spark, tables_dir)), "n_target", LAG_NUMERIC, (), "lag_boosting")[1]))
+    scored = _dated(fit_regression(split_lags(clean(spark, tables_dir)), "n_target", LAG_NUMERIC, (), "lag_boosting")[1])
     M.write_metrics(E.regression_metrics(scored).select("n", "mae", "r2"), spark, "daily_lag_forecast")
     return scored
 
@@ -231,10 +230,10 @@ def district_count_regressor(spark, tables_dir, train_share: float = 0.8):
     fm = M.to_vectors(FE.feature_matrix(d, "n", numeric, (), "drop", keep=("split",)))
     model = M.fit(M.materialise(fm.where(F.col("split") == "train")), M.regressor("forest"))
     ym = F.col("id") % 100000
-    return model.transform(fm.where(F.col("split") == "test")).select(
+    scored = M.score_regression(model, fm.where(F.col("split") == "test"))
+    return scored.select(
         (F.col("id") / 100000).cast("int").alias("district"), (ym / 12).cast("int").alias("year"),
-        (ym % 12 + 1).cast("int").alias("month"), F.col("label").alias("actual"),
-        F.col("prediction").cast("double"))
+        (ym % 12 + 1).cast("int").alias("month"), "actual", "prediction")
 
 
 def feature_importance(spark, tables_dir, top_n: int = 20):
@@ -254,9 +253,7 @@ def batch_score(spark, tables_dir):
                                         fit_rows=c.where(F.col("split") == "train")))
     path = M.save(model, spark, "arrest_classifier")
     reloaded = M.load(path)
-    scored = reloaded.transform(fm)
-    return scored.select("id", F.col("prediction").cast("double"),
-                         M.vector_to_array("probability")[1].alias("probability"))
+    return M.score_binary(reloaded, fm).select("id", "prediction", "probability")
 
 
 def cross_validate_classifier(spark, tables_dir, preset: str = "forest_small", k: int = 5, seed: int = 42, oversample: bool = False):
