@@ -53,12 +53,23 @@ def clean_latest_versions(df: DataFrame, features: DataFrame, observations: dict
     kept = [c for c in df.columns if c in (*TYPED_COLUMNS, C.TIE)]
     df = _count(C.dedup_first_case(df.select(*kept)), obs.get("per_case"))
     df = _count(C.filter_city_box(df, "cleaner"), obs.get("in_box"))
-    df = spatial_impute(df, features)
+    return clean_rows(df, features)
+
+
+def clean_rows(df: DataFrame, features: DataFrame) -> DataFrame:
+    """The steps that look at one row alone: filling in areas and enrichment.
+    Columns that aren't part of the analysis table follow unchanged."""
+    return enrich_rows(spatial_impute(df, features))
+
+
+def enrich_rows(df: DataFrame) -> DataFrame:
+    """Adds district, location category, code mismatch and calendar columns."""
+    more = [c for c in df.columns if c not in (*CLEAN_COLUMNS, C.TIE)]
     df = C.impute_district(df)
     df = C.add_location_category(df)
     df = C.add_code_mismatch(df)
     df = C.add_calendar(df)
-    return df.select(*CLEAN_COLUMNS)
+    return df.select(*CLEAN_COLUMNS, *more)
 
 
 def load_clean(spark: SparkSession, raw_path: str, shapes_path: str) -> DataFrame:

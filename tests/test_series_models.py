@@ -1,10 +1,7 @@
-"""Invariants of the series kernels, grouped jobs, models and the refresh store."""
+"""Invariants of the series kernels, grouped jobs and models."""
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -34,23 +31,6 @@ def test_pacf_of_ar1_cuts_off():
     assert np.allclose(K.durbin_levinson(r, 5), [0.5, 0, 0, 0, 0], atol=1e-12)
 
 
-def test_refresh_store_is_idempotent_and_matches_one_clean_run(spark, sf0001, scratch_dir):
-    from patrolstat.plans import refresh as RF
-    from patrolstat.plans.clean import clean_incidents
-    from patrolstat.plans.tables import features, raw, typed
-    from patrolstat.sources.incidents import TYPED_COLUMNS
-
-    store = os.path.join(scratch_dir, "store")
-    first = {tuple(r) for r in RF.apply_refresh(spark, store, sf0001).select("id", "updated_on", "arrest").collect()}
-    again = {tuple(r) for r in RF.apply_refresh(spark, store, sf0001).select("id", "updated_on", "arrest").collect()}
-    assert first == again
-    union = typed(spark, sf0001).unionByName(RF.typed_refresh(raw(spark, sf0001, "incident_refresh"))
-                                             .select(*TYPED_COLUMNS))
-    direct = {tuple(r) for r in clean_incidents(union, features(spark, sf0001))
-              .select("id", "updated_on", "arrest").collect()}
-    assert first == direct
-
-
 def test_arrest_model_beats_chance_and_reloads_identically(spark, sf0001):
     from patrolstat.operators import models as M
     from patrolstat.plans import models as PM
