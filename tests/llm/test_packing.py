@@ -29,6 +29,16 @@ def test_remembered_words_equal_whole_texts(vocabulary):
         assert np.frombuffer(code, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+def test_variants_of_words_equal_whole_texts(vocabulary):
+    # made-up words: capitals, runs of punctuation, contractions, combining marks, digits, letters without tokens of their own
+    words = ["House", "house", "HOUSE.", "house...", 'house".', "house's,", "IT'S", "H\u0331at", "h\u0331at", "H\u0331.", "\u00c9t\u00e9", "E\u0301te\u0301!",
+             "A1", "a1.", "12,", "...", ".", "\u03a3\u039f\u03a3", "\u1e9e", "\u212a", "\u4e2d\u6587", "\u4e2d\u6587,", "\U0001f600", "a\U0001f600b;", "\x01", "x\x01.", "\u0130."]
+    plain, encoder = Tokenizer.from_str(vocabulary), WordEncoder(vocabulary, most_words=20)
+    for texts in ([" ".join(words)], words, [" ".join(reversed(words))], ["", " "], words):
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(code, "<u4").tolist() for code in encoder.encode(texts)] == expected
+
+
 def test_places_hold_all_tokens_without_gaps(spark, vocabulary):
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(TEXTS)] + [(0, TEXTS[0], 7)], "doc_id long, text string, length int")
     packed = pack(docs, vocabulary, capacity=256, ids=True)
