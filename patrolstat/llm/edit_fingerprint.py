@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patrolstat.llm.links import clusters
-from patrolstat.llm.set_blocks import linked_sets
+from patrolstat.llm.links import components
+from patrolstat.llm.set_blocks import dealt
 from patrolstat.llm.text import mix, slices
 from patrolstat.session import stored
 
@@ -96,31 +96,57 @@ def likeness(one: Column, other: Column, *, cells: int = 64) -> Column:
     return sum(same[1:], same[0]) / F.lit(float(cells))
 
 
-def groups(marked: DataFrame, *, id_column: str = "doc_id", threshold: float = 0.8, cells: int = 64, bands: int = 16,
-           sampled: int = 6) -> DataFrame:
+def linked(cluster: np.ndarray, notes: np.ndarray, equal: int) -> np.ndarray:
+    """For each row, the first row of its cluster that a chain of rows with `equal` or more equal notes leads to.
+
+    Rows of a cluster stand side by side. In each round one row of every cluster is compared with those that no chain has
+    reached yet, so a cluster of near copies is settled after a round or two.
+    """
+    n = len(cluster)
+    first, reached, left = np.arange(n), np.zeros(n, dtype=bool), np.arange(n)
+    while len(left):
+        begin = np.flatnonzero(np.append(True, cluster[left[1:]] != cluster[left[:-1]]))
+        size = np.diff(np.append(begin, len(left)))
+        # rows that are reached go first, so that a chain is followed to its end before the next one starts
+        probe = np.repeat(np.minimum.reduceat(left + n * ~reached[left], begin) % n, size)
+        asked = ~reached[left] & (left != probe)
+        row, by = left[asked], probe[asked]
+        near = np.concatenate([np.count_nonzero(notes[row[i:i + 65536]] == notes[by[i:i + 65536]], axis=1) >= equal
+                               for i in range(0, len(row), 65536)] or [np.zeros(0, dtype=bool)])
+        first[row[near]] = first[by[near]]
+        reached[row[near]] = True
+        open_ = np.repeat(np.logical_or.reduceat(~reached[left] & (left != probe), begin), size)
+        left = left[open_ & (left != probe)]
+    return first
+
+
+def groups(marked: DataFrame, *, id_column: str = "doc_id", threshold: float = 0.8, cells: int = 64) -> DataFrame:
     """Each id of `marked` (id, fingerprint), and `group_id`: the smallest id of its group of alike fingerprints.
 
-    Each band compares a sample of `sampled` cells; documents that a chain of equal bands connects are verified on the
-    whole fingerprint, of which at least the share `threshold` must agree. Documents with equal fingerprints stand for one
-    from the start. A NULL id has group NULL; rows that repeat an id link the groups of their texts.
+    Two fingerprints are alike if at least the share `threshold` of their cells agree. The cells are dealt into one part
+    more than may differ, so alike fingerprints have an equal part; only those that share one are compared. Documents with
+    equal fingerprints stand for one from the start. A NULL id has group NULL; rows that repeat an id link the groups of
+    their texts.
     """
     marked = marked.select(F.col(id_column).alias("id"), "fingerprint").where("id is not null")
-    firsts = marked.groupBy("fingerprint").agg(F.min("id").alias("id"))
-    picks = np.random.default_rng(0)
-    keys = [F.xxhash64(F.lit(band), *(F.substring("fingerprint", 2 * int(i) + 1, 2) for i in picks.choice(cells, sampled, replace=False)))
-            for band in range(bands)]
-    near = clusters(firsts.select("id", F.explode(F.array(*keys)).alias("bucket")))
-
-    def told(notes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each cell of a fingerprint as a token: its place and what it says."""
-        cell = np.frombuffer(bytes.fromhex("".join(notes.to_pylist())), dtype=np.uint8).astype(np.uint64)
-        at = np.arange(len(cell))
-        return at // cells, cell + (at % cells << 8).astype(np.uint64)
-
-    # two fingerprints with this many equal cells share so many percent of all that either says
-    equal = int(np.ceil(threshold * cells - 1e-6))
-    sets = firsts.select("id", F.col("fingerprint").alias("text"), F.lit(1).cast("bigint").alias("copies")).join(near, "id")
-    roots = linked_sets(sets, told, 100 * equal // (2 * cells - equal)).select(F.col("id").alias("first"), "root")
+    firsts = stored(marked.groupBy("fingerprint").agg(F.min("id").alias("id")))
+    equal = max(1, int(np.ceil(threshold * cells - 1e-6)))
+    parts = cells - equal + 1
+    keys = [F.xxhash64(F.lit(part), *(F.substring("fingerprint", 2 * i + 1, 2) for i in range(part, cells, parts))) for part in range(parts)]
+    members = firsts.select("id", F.unhex("fingerprint").alias("text"), F.explode(F.array(*keys)).alias("cluster"))
+    shared = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cluster")
+
+    def compared(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("cluster", "ascending"), ("id", "ascending")]).combine_chunks()
+        notes = np.frombuffer(b"".join(table.column("text").to_pylist()), dtype=np.uint8).reshape(len(table), cells)
+        first = linked(table.column("cluster").to_numpy(), notes, equal)
+        own = np.flatnonzero(first != np.arange(len(table)))
+        ids = table.column("id").combine_chunks()
+        return pa.Table.from_arrays([ids.take(pa.array(own)), ids.take(pa.array(first[own]))], ["a", "b"])
+
+    kind = marked.schema["id"].dataType.simpleString()
+    links = dealt(members.join(shared, "cluster")).groupBy("home", "low", "high").applyInArrow(compared, f"a {kind}, b {kind}")
+    roots = components(links.where("a <> b")).select(F.col("id").alias("first"), "root")
     named = firsts.join(roots, firsts["id"] == roots["first"], "left").select("fingerprint", F.coalesce("root", "id").alias("group_id"))
     return marked.join(named, "fingerprint").groupBy(F.col("id").alias(id_column)).agg(F.min("group_id").alias("group_id"))
 

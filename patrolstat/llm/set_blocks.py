@@ -102,22 +102,28 @@ def joined(labels: np.ndarray, rows: np.ndarray, columns: np.ndarray, links: np.
             labels[np.isin(labels, found)] = found.min()
 
 
-def linked_sets(sets: DataFrame, tokens: Tokens, percent: int, block: int = 1 << 21) -> DataFrame:
-    """Compares `sets` (id, text, copies, cluster) within each cluster; returns (id, root, links).
+def dealt(sets: DataFrame, block: int = 1 << 21) -> DataFrame:
+    """Adds `home`, `low`, `high` and `slot` to `sets` (text, id, cluster): all pairs of a cluster meet in a group of the first three.
 
-    `root` is the smallest id reached over links, and `links` counts the linked texts, each as often as its `copies`.
-    Sets without tokens are linked with nothing. `block` is the number of characters that a task compares with as many.
+    A group holds about `block` characters of many small clusters, or one or two slots of a large cluster.
     """
-    kind = sets.schema["id"].dataType.simpleString()
     sets = stored(sets.withColumn("room", F.length("text") + 1))
     rooms = sets.groupBy("cluster").agg(F.ceil(F.sum("room") / block).cast("int").alias("slots"), F.sum("room").alias("all"))
     bins = max(1, -(-(rooms.where("slots = 1").agg(F.sum("all")).first()[0] or 0) // block))
     slot = F.pmod(F.xxhash64("id"), F.col("slots")).cast("int")
-    dealt = sets.join(rooms.drop("all"), "cluster").withColumn("slot", slot).select(
-        "id", "text", "copies", "slot", F.when(F.col("slots") > 1, F.xxhash64("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins))).alias("home"),
-        F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("other"))
-    dealt = dealt.withColumns({"low": F.least("slot", "other"), "high": F.greatest("slot", "other")})
+    seated = sets.drop("room").join(rooms.drop("all"), "cluster").withColumn("slot", slot).withColumns({
+        "home": F.when(F.col("slots") > 1, F.xxhash64("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins))),
+        "other": F.explode(F.sequence(F.lit(0), F.col("slots") - 1))})
+    return seated.withColumns({"low": F.least("slot", "other"), "high": F.greatest("slot", "other")}).drop("slots", "other")
+
 
+def linked_sets(sets: DataFrame, tokens: Tokens, percent: int, block: int = 1 << 21) -> DataFrame:
+    """Compares `sets` (id, text, copies, cluster) within each cluster; returns (id, root, links).
+
+    `root` is the smallest id reached over links, and `links` counts the linked texts, each as often as its `copies`.
+    Sets without tokens are linked with nothing. `block` is the number of characters that a task compares with as many.
+    """
+    kind = sets.schema["id"].dataType.simpleString()
     def compared(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         low, high, slot = (table.column(c).to_numpy() for c in ("low", "high", "slot"))
@@ -144,7 +150,7 @@ def linked_sets(sets: DataFrame, tokens: Tokens, percent: int, block: int = 1 <<
         roots = ids.take(pa.array([least[label] for label in labels.tolist()]))
         return pa.Table.from_arrays([ids, roots, pa.array(links)], ["id", "near", "links"])
 
-    found = stored(dealt.groupBy("home", "low", "high").applyInArrow(compared, f"id {kind}, near {kind}, links bigint"))
+    found = stored(dealt(sets, block).drop("cluster").groupBy("home", "low", "high").applyInArrow(compared, f"id {kind}, near {kind}, links bigint"))
     roots = components(found.where("id <> near").select(F.col("id").alias("a"), F.col("near").alias("b")))
     return found.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id", "left") \
         .select("id", F.coalesce("root", "id").alias("root"), "links")

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from patrolstat.llm.edit_fingerprint import fingerprints, likeness, near_copies, with_fingerprints
+from patrolstat.llm.edit_fingerprint import fingerprints, groups, likeness, near_copies, with_fingerprints
 
 
 def made_up_texts(n=30, size=900):
@@ -32,3 +32,15 @@ def test_groups_and_odd_rows(spark):
     pair = with_fingerprints(docs.limit(1).selectExpr("doc_id", "text", "'' as other"), {"text": "a", "other": "b"})
     assert pair.select(likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("a"))).first()[:] == (0.0, 1.0)
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_every_pair_at_the_threshold_is_grouped(spark):
+    """Made-up fingerprints: pairs of which 52 of 64 cells agree are grouped, pairs with 51 are not."""
+    rng = np.random.default_rng(5)
+    one = rng.integers(0, 64, (1200, 64), dtype=np.uint8)
+    other = one.copy()
+    for i, row in enumerate(other):
+        row[rng.choice(64, 12 + i % 2, replace=False)] ^= 1
+    rows = [(2 * i + k, row.tobytes().hex()) for k, side in enumerate((one, other)) for i, row in enumerate(side)]
+    got = {r.doc_id: r.group_id for r in groups(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()}
+    assert got == {i: i - i % 2 if i // 2 % 2 == 0 else i for i in range(2400)}
