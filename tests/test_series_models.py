@@ -44,9 +44,9 @@ def test_arrest_model_beats_chance_and_reloads_identically(spark, sf0001):
     assert a == b
 
 
-@pytest.mark.parametrize("name", ["assign_folds"])
+@pytest.mark.parametrize("name", ["ordinal_encode", "assign_folds"])
 def test_the_export_is_cleaned_once(spark, sf0001, name):
-    """The rows are read several times, which must not repeat the cleaning."""
+    """Both read their rows several times, which must not repeat the cleaning."""
     from patrolstat.plans import models as PM
 
     assert not any("incident_raw" in path for path in getattr(PM, name)(spark, sf0001).inputFiles())
