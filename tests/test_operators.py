@@ -363,3 +363,19 @@ def test_smote_cells_follow_the_density(spark):
     assert all((np.array(r.features) >= points.min(axis=0)).all() and (np.array(r.features) <= points.max(axis=0)).all() for r in made)
     dense = [r for r in made if r.id < 3000]
     assert all(np.abs(r.features).max() < 0.2 for r in dense)
+
+
+@pytest.mark.parametrize("attach", [
+    lambda df: FE.class_weights(df), lambda df: FE.ordinal_encode(df, "label", FE.ordinal_levels(df, "label"))])
+def test_weights_and_codes_leave_the_rows_spread_out(spark, attach):
+    """A model fitted on the result must not run in as many tasks as there are classes."""
+    df = spark.range(0, 8000, 1, 8).withColumn("label", (F.col("id") % 2).cast("double")).checkpoint()
+    large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}  # plan as for large tables
+    before = {name: spark.conf.get(name) for name in large}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    try:
+        assert attach(df).checkpoint().select(F.spark_partition_id()).distinct().count() == 8
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
