@@ -46,12 +46,11 @@ def column_audit(df: DataFrame) -> DataFrame:
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("missing"),
         F.count("value").alias("n_distinct"),
+        # ties go to the smallest text; a NULL order leaves the NULLs out
+        F.min_by("value", F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("value")))).alias("top_value"),
     )
-    # most frequent value, ties to the smallest text: order by (n desc, value asc)
-    ranked = counts.where(F.col("value").isNotNull()).groupBy("column_name").agg(
-        F.min_by("value", F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("top_value"))
     type_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c]))])
-    return (per_col.join(ranked, "column_name", "left")
+    return (per_col
             .select("column_name", type_map[F.col("column_name")].alias("data_type"),
                     F.col("missing").cast("bigint"),
                     F.round(100.0 * F.col("missing") / F.col("rows"), 2).alias("missing_pct"),

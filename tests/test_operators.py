@@ -13,6 +13,7 @@ from patrolstat.operators import cleaning as C
 from patrolstat.operators import describe as D
 from patrolstat.operators import evaluation as E
 from patrolstat.operators import features as FE
+from patrolstat.operators import quality as Q
 from patrolstat.operators import ranking as R
 from patrolstat.operators import series as TS
 from patrolstat.operators import spatial as S
@@ -379,3 +380,12 @@ def test_weights_and_codes_leave_the_rows_spread_out(spark, attach):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_column_audit_reads_the_table_once(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    spark.createDataFrame([(1, "b", None), (2, "a", None), (3, None, None)], "id int, kind string, empty string").write.parquet(path)
+    audit = Q.column_audit(spark.read.parquet(path))
+    assert audit._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert {r["column_name"]: (r["missing"], r["n_distinct"], r["top_value"]) for r in audit.collect()} == \
+        {"id": (0, 3, "1"), "kind": (1, 2, "a"), "empty": (3, 0, None)}
