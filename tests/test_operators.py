@@ -17,6 +17,8 @@ from patrolstat.operators import quality as Q
 from patrolstat.operators import ranking as R
 from patrolstat.operators import series as TS
 from patrolstat.operators import spatial as S
+from patrolstat.plans.clean import clean_incidents_basic
+from patrolstat.sources.incidents import load_typed
 
 
 def test_dedup_keeps_lowest_id_and_one_null_case(spark):
@@ -389,3 +391,9 @@ def test_column_audit_reads_the_table_once(spark, scratch_dir):
     assert audit._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
     assert {r["column_name"]: (r["missing"], r["n_distinct"], r["top_value"]) for r in audit.collect()} == \
         {"id": (0, 3, "1"), "kind": (1, 2, "a"), "empty": (3, 0, None)}
+
+
+def test_basic_cleaning_is_done_before_the_split(spark, sf0001):
+    """The search for the split reads its rows several times, which must not repeat the cleaning."""
+    table = clean_incidents_basic(load_typed(spark, f"{sf0001}/incident_raw.parquet"))
+    assert not any("incident_raw" in path for path in table.inputFiles())
