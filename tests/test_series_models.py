@@ -50,3 +50,27 @@ def test_the_export_is_cleaned_once(spark, sf0001, name):
     from patrolstat.plans import models as PM
 
     assert not any("incident_raw" in path for path in getattr(PM, name)(spark, sf0001).inputFiles())
+
+
+class Reached(Exception):
+    """Ends a job at the step that a test looks at."""
+
+
+def reached(monkeypatch, module, name):
+    """Replaces a function by one that keeps its first argument and ends the job."""
+    seen = []
+
+    def stop(df, *args, **kwargs):
+        seen.append(df)
+        raise Reached
+    monkeypatch.setattr(module, name, stop)
+    return seen
+
+
+def test_daily_counts_are_made_once_for_all_folds(spark, sf0001, monkeypatch):
+    from patrolstat.plans import models as PM
+
+    seen = reached(monkeypatch, PM.FE, "assign_folds")
+    with pytest.raises(Reached):
+        PM.cross_validate_regressor(spark, sf0001)
+    assert not any("incident_raw" in path for path in seen[0].inputFiles())
