@@ -74,3 +74,18 @@ def test_daily_counts_are_made_once_for_all_folds(spark, sf0001, monkeypatch):
     with pytest.raises(Reached):
         PM.cross_validate_regressor(spark, sf0001)
     assert not any("incident_raw" in path for path in seen[0].inputFiles())
+
+
+def test_folds_are_trained_on_rows_that_are_spread_out(spark, sf0001, monkeypatch):
+    """Each class has hundreds of rows; they must not lie in one partition per class."""
+    from patrolstat.plans import models as PM
+
+    seen = reached(monkeypatch, PM.M, "fit")
+    monkeypatch.setattr(PM, "prepared", lambda *_: PM.M.materialise(PM.clean(spark, sf0001)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which joins partitions as small as these
+    try:
+        with pytest.raises(Reached):
+            PM.cross_validate_classifier(spark, sf0001)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert seen[0].select(F.spark_partition_id()).distinct().count() == 8
