@@ -44,6 +44,21 @@ def test_arrest_model_beats_chance_and_reloads_identically(spark, sf0001):
     assert a == b
 
 
+@pytest.mark.parametrize("preset", ["night_logistic", "hotspot_forest"])
+def test_models_score_in_a_session_that_observed_rows(spark, preset):
+    from pyspark.sql import Observation
+
+    from patrolstat.operators import models as M
+
+    rows = M.to_vectors(spark.range(200).selectExpr("id", "array(cast(id % 7 as double), cast(id % 2 as double)) as features",
+                                                    "cast(id % 2 as double) as label"))
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 200
+    model = M.fit(rows, M.classifier(preset, None))
+    assert M.score_binary(model, rows).where("prediction = label").count() == 200
+
+
 @pytest.mark.parametrize("name", ["ordinal_encode", "assign_folds"])
 def test_the_export_is_cleaned_once(spark, sf0001, name):
     """Both read their rows several times, which must not repeat the cleaning."""
