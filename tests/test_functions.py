@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from patrolstat.functions.lookup import (
     code_mismatch_expr, location_category_expr, location_group_expr, severity_rank_expr, severity_tier_expr,
 )
 from patrolstat.functions.text import clean_text, parse_flag, parse_timestamp, whole_number
+from patrolstat.sources.incidents import load_typed
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -83,3 +85,10 @@ def test_calendar_and_holidays(spark):
             dt.date(2021, 6, 18), dt.date(2024, 11, 28), dt.date(2024, 5, 27), dt.date(2024, 5, 20)]
     got = one_col(spark, days, holiday_expr, "date")
     assert got == [True, True, True, False, True, True, True, False]
+
+
+def test_typing_all_columns_is_one_method_that_the_jvm_compiles(spark, sf0001, capsys):
+    """The JVM never compiles methods of more than 8,000 bytes, which doubles the time of every job on the export."""
+    load_typed(spark, f"{sf0001}/incident_raw.parquet").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
