@@ -30,13 +30,22 @@ def components(edges: DataFrame) -> DataFrame:
             return roots
 
 
+def spokes(members: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the ids of `members` (id, bucket) just as their shared buckets do.
+
+    An id and the smallest ids of all its buckets meet the smallest of these. So most ids have one link, however many
+    buckets they share, and links between smallest ids are the same for whole crowds.
+    """
+    shared = members.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    met = members.join(shared.select("bucket", "least"), "bucket").groupBy("id").agg(F.min("least").alias("b"), F.collect_set("least").alias("others"))
+    return met.select(F.explode(F.array_union(F.array("id"), "others")).alias("a"), "b").where("a <> b").distinct()
+
+
 def clusters(members: DataFrame) -> DataFrame:
     """The ids of `members` (id, bucket) that share a bucket with another, and `cluster`: equal if a chain of buckets connects them.
 
-    Each member meets the smallest id of its bucket only, so crowded buckets cost no more than others. The result is
-    marked for broadcasting if it has few rows; otherwise joins with it shuffle.
+    Crowded buckets cost no more than others. The result is marked for broadcasting if it has few rows; otherwise joins
+    with it shuffle.
     """
-    shared = members.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    stars = members.join(shared.select("bucket", "least"), "bucket").where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b"))
-    found = stored(components(stars.distinct()).select("id", F.col("root").alias("cluster")))
+    found = stored(components(spokes(members)).select("id", F.col("root").alias("cluster")))
     return F.broadcast(found) if found.count() <= FEW else found
